@@ -9,7 +9,7 @@ whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTES_PER_DAY = 1440
@@ -24,17 +24,20 @@ def _col(c: Column | str) -> Column:
 
 
 def clock_minutes(c: Column | str) -> Column:
-    """Minutes since midnight of a clock text, unwrapped; NULL when malformed."""
+    """Minutes since midnight of a clock text, unwrapped; NULL when malformed.
+
+    One pattern test, then the two digit groups either side of the colon;
+    the casts only run on text the pattern accepted, so they cannot fail.
+    """
     c = _col(c)
-    hours = F.regexp_extract(c, CLOCK_PATTERN, 1).try_cast("int")
-    minutes = F.regexp_extract(c, CLOCK_PATTERN, 2).try_cast("int")
+    hours = F.substring_index(c, ":", 1).cast("int")
+    minutes = F.substring_index(c, ":", -1).cast("int")
     return F.when(c.rlike(CLOCK_PATTERN), hours * 60 + minutes)
 
 
 def clock_hour(c: Column | str) -> Column:
     """Hour of a well-formed clock text (may exceed 23); NULL when malformed."""
-    c = _col(c)
-    return F.when(c.rlike(CLOCK_PATTERN), F.regexp_extract(c, CLOCK_PATTERN, 1).try_cast("int"))
+    return (clock_minutes(c) / 60).cast("int")
 
 
 def departure_minutes(c: Column | str) -> Column:
@@ -43,6 +46,24 @@ def departure_minutes(c: Column | str) -> Column:
     return F.when(m < MINUTES_PER_DAY, m)
 
 
+def with_clock_minutes(
+    df: DataFrame,
+    departure: str = "DepartureTime",
+    arrival: str = "ArrivalTime",
+    dep_out: str = "dep_min",
+    arr_out: str = "arr_min",
+) -> DataFrame:
+    """Add parsed departure minutes (hours 0-23, else NULL) and unwrapped arrival minutes.
+
+    Each clock is parsed once into its own column; later expressions refer
+    to these columns, so the optimizer keeps the parse in one projection
+    instead of repeating it in every expression that uses the minutes.
+    """
+    parsed = df.withColumns({"_dep_raw": clock_minutes(departure), arr_out: clock_minutes(arrival)})
+    raw = F.col("_dep_raw")
+    return parsed.withColumn(dep_out, F.when(raw < MINUTES_PER_DAY, raw)).drop("_dep_raw")
+
+
 def repair_clock(minutes: Column, overflow: str = "wrap") -> Column:
     """Bring an unwrapped clock back into one day.
 
@@ -62,9 +83,12 @@ def elapsed_minutes(start: Column, end: Column) -> Column:
     return F.pmod(end - start, F.lit(MINUTES_PER_DAY))
 
 
+def two_digits(n: Column) -> Column:
+    """A number from 0 to 99 as two digits."""
+    return F.lpad(n.cast("string"), 2, "0")
+
+
 def render_clock(minutes: Column) -> Column:
-    """Render minutes in ``[0, 1440)`` as ``HH:mm``; NULL stays NULL."""
-    return F.when(
-        minutes.isNotNull(),
-        F.format_string("%02d:%02d", F.floor(minutes / 60).cast("int"), F.pmod(minutes, F.lit(60))),
-    )
+    """Render minutes in ``[0, 6000)`` as ``HH:mm``; NULL stays NULL."""
+    hours = F.floor(minutes / 60).cast("int")
+    return F.concat(two_digits(hours), F.lit(":"), two_digits(F.pmod(minutes, F.lit(60))))

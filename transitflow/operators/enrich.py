@@ -14,13 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitflow.functions.clock import (
-    clock_minutes,
-    departure_minutes,
-    elapsed_minutes,
-    render_clock,
-    repair_clock,
-)
+from transitflow.functions.clock import elapsed_minutes, render_clock, repair_clock, with_clock_minutes
 from transitflow.functions.labels import OFF_PEAK, PEAK, delay_category
 
 
@@ -38,12 +32,13 @@ def normalize_clocks(
     one day between the parsed clocks, rendered ``HH:mm``. Malformed text
     becomes NULL.
     """
-    dep = departure_minutes(departure)
-    arr = repair_clock(clock_minutes(arrival), overflow)
+    parsed = with_clock_minutes(df, departure, arrival, "_dep", "_arr")
+    dep, arr = F.col("_dep"), F.col("_arr_wrapped")
+    parsed = parsed.withColumn("_arr_wrapped", repair_clock(F.col("_arr"), overflow))
     cols = {departure: render_clock(dep), arrival: render_clock(arr)}
     if duration:
         cols[duration] = render_clock(elapsed_minutes(dep, arr))
-    return df.withColumns(cols)
+    return parsed.withColumns(cols).drop("_dep", "_arr", "_arr_wrapped")
 
 
 def with_date_parts(df: DataFrame, date: str = "Date") -> DataFrame:

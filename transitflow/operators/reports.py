@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitflow.functions.clock import clock_minutes, departure_minutes, elapsed_minutes
+from transitflow.functions.clock import elapsed_minutes, with_clock_minutes
 from transitflow.functions.labels import DELAY_BANDS, NO_DELAY, delay_category, year_month
 
 STORM_MEAN_DELAY = 25.0
@@ -42,11 +42,6 @@ def _count() -> Column:
     return F.count(F.lit(1))
 
 
-def with_clock_minutes(df: DataFrame) -> DataFrame:
-    """Add ``dep_min`` (departure, hours 0-23) and ``arr_min`` (arrival, unwrapped)."""
-    return df.withColumns({"dep_min": departure_minutes("DepartureTime"), "arr_min": clock_minutes("ArrivalTime")})
-
-
 def nearest_rank_from_histogram(
     hist: DataFrame,
     keys: Sequence[str],
@@ -82,7 +77,8 @@ def delay_percentiles_by_route(trips: DataFrame) -> DataFrame:
 def peak_hour_by_route(trips: DataFrame) -> DataFrame:
     """Per route, the departure hour with the most passengers (earliest on ties) and its share."""
     hourly = (
-        trips.withColumn("hour", (departure_minutes("DepartureTime") / 60).cast("int"))
+        with_clock_minutes(trips)
+        .withColumn("hour", (F.col("dep_min") / 60).cast("int"))
         .where(_nonnull("Route", "Passengers", "hour"))
         .groupBy("Route", "hour")
         .agg(F.sum("Passengers").cast("bigint").alias("passengers"))
@@ -133,9 +129,9 @@ def weather_impact_by_route(trips: DataFrame, threshold: float = STORM_MEAN_DELA
 
 def night_trips(trips: DataFrame, before_hour: int = 5) -> DataFrame:
     """Trips departing before ``before_hour`` per route and mode (NULLs form groups)."""
-    dep = departure_minutes("DepartureTime")
     return (
-        trips.where(dep < before_hour * 60)
+        with_clock_minutes(trips)
+        .where(F.col("dep_min") < before_hour * 60)
         .groupBy("Route", "TransportType")
         .agg(_count().alias("trips"), _sum0("Passengers").alias("passengers"))
     )
@@ -267,7 +263,8 @@ def routes_to_improve(trips: DataFrame, k: int = 10) -> DataFrame:
 def hourly_load(trips: DataFrame) -> DataFrame:
     """Per departure hour: trips, passengers, mean delay, and whether the load reaches the hourly mean."""
     hours = (
-        trips.withColumn("hour", (departure_minutes("DepartureTime") / 60).cast("int"))
+        with_clock_minutes(trips)
+        .withColumn("hour", (F.col("dep_min") / 60).cast("int"))
         .where(F.col("hour").isNotNull())
         .groupBy("hour")
         .agg(_count().alias("trips"), _sum0("Passengers").alias("passengers"), F.avg("Delay").alias("mean_delay"))
@@ -387,9 +384,9 @@ def top_od_pairs_per_route(trips: DataFrame, k: int = 3) -> DataFrame:
 
 def station_hourly_departures(trips: DataFrame) -> DataFrame:
     """Departures and boardings per station and departure hour."""
-    hour = (departure_minutes("DepartureTime") / 60).cast("int")
     return (
-        trips.withColumn("hour", hour)
+        with_clock_minutes(trips)
+        .withColumn("hour", (F.col("dep_min") / 60).cast("int"))
         .where(_nonnull("DepartureStation", "hour"))
         .groupBy("DepartureStation", "hour")
         .agg(_count().alias("trips"), _sum0("Passengers").alias("boardings"))
@@ -451,9 +448,9 @@ def same_station_trips(trips: DataFrame) -> DataFrame:
 
 def clock_overflow_report(trips: DataFrame) -> DataFrame:
     """Arrivals at hour 24 or later per route and hour; the repair rules differ from hour 25."""
-    hour = (clock_minutes("ArrivalTime") / 60).cast("int")
     return (
-        trips.withColumn("arrival_hour", hour)
+        with_clock_minutes(trips)
+        .withColumn("arrival_hour", (F.col("arr_min") / 60).cast("int"))
         .where(F.col("Route").isNotNull() & (F.col("arrival_hour") >= 24))
         .groupBy("Route", "arrival_hour")
         .agg(_count().alias("trips"))

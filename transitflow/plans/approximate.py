@@ -28,3 +28,12 @@ def approx_heavy_od_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_trip_sample(spark: SparkSession, data_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:
     """A reproducible one-percent sample of trips from each route."""
     return A.stratified_sample(tables.trip_records(spark, data_dir), 0.01, seed)
+
+
+APPROX_HEAVY_OD_PAIRS_SQL = """
+WITH p AS (
+  SELECT DepartureStation, ArrivalStation, count(*) AS trips FROM trip_records
+  WHERE DepartureStation IS NOT NULL AND ArrivalStation IS NOT NULL GROUP BY 1, 2
+)
+SELECT * FROM p WHERE trips >= (SELECT sum(trips) FROM p) * 0.0095
+"""

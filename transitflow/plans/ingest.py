@@ -278,7 +278,7 @@ FROM f JOIN m ON f.source_file = m.source_file GROUP BY f.source_file
 """
 
 
-def route_summary_per_file_written(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_route_summary_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route summaries of every raw file, written per batch apart from enriched rows and read back."""
     outputs = IngestOutputs(run_folder(spark, "route_summary_per_file"))
     batches = tables.trips_as_batches(spark, data_dir)

@@ -3,7 +3,7 @@
 Jobs write under a shared root so that every executor sees the same files
 and a lost executor loses nothing. The root is, in order:
 
-1. the session setting ``transitflow.work.dir``;
+1. the session setting ``spark.transitflow.workDir``;
 2. the session setting ``spark.checkpoint.dir``, which names the cluster's
    shared checkpoint folder;
 3. in local mode only, a fresh temporary folder, which is then also set as
@@ -21,7 +21,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-WORK_DIR_SETTING = "transitflow.work.dir"
+WORK_DIR_SETTING = "spark.transitflow.workDir"
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
