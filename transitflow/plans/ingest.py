@@ -33,7 +33,10 @@ from transitflow.operators.zones import next_batch, pending_files
 from transitflow.schema import ENRICHED_EXTRA, LEDGER_SCHEMA, RAW_COLUMNS, SOURCE_COLUMN
 from transitflow.sources import tables
 from transitflow.sources.csv_files import (
+    FEED_CSV,
+    CsvFormat,
     export_csv,
+    read_trips,
     read_export,
     read_monthly,
     write_batches,
@@ -172,6 +175,16 @@ def table_loader(trips: DataFrame) -> BatchLoader:
     return load
 
 
+def file_loader(spark: SparkSession, raw_root: str, fmt: CsvFormat = FEED_CSV) -> BatchLoader:
+    """Load batches by reading the named raw files under ``raw_root``."""
+
+    def load(names: Sequence[str]) -> DataFrame:
+        root = raw_root.rstrip("/")
+        return read_trips(spark, root, paths=[f"{root}/{n}" for n in names], fmt=fmt)
+
+    return load
+
+
 def run_pending(
     spark: SparkSession,
     listing: DataFrame,
