@@ -1,8 +1,7 @@
 """Approximate summaries and reproducible sampling.
 
-- Distinct stations per route: a HyperLogLog++ sketch per route in one
-  pass; routes whose estimate is small are recounted exactly, so small
-  counts are exact and large ones are within the sketch's error.
+- Distinct stations per route: one pass, exact through map-side combined
+  (route, station) pairs, or a HyperLogLog++ sketch per route on request.
 - Delay quantiles: Greenwald-Khanna summaries (``percentile_approx``),
   merged map-side, with rank error bounded by ``1 / accuracy``.
 - Heavy origin-destination pairs: pair counts with map-side combining; the
@@ -20,34 +19,32 @@ from pyspark.sql import functions as F
 
 from transitflow.functions.draws import unit_draw
 
-EXACT_BELOW = 128
-
-
 def route_stations(trips: DataFrame) -> DataFrame:
-    """(Route, station) for each non-NULL station label of a row with a Route."""
-    t = trips.where(F.col("Route").isNotNull())
-    dep = t.select("Route", F.col("DepartureStation").alias("station"))
-    arr = t.select("Route", F.col("ArrivalStation").alias("station"))
-    return dep.unionAll(arr).where(F.col("station").isNotNull())
+    """(Route, station) for each non-NULL station label of a row with a Route; one scan."""
+    stations = F.explode(F.array(F.col("DepartureStation"), F.col("ArrivalStation")))
+    pairs = trips.where(F.col("Route").isNotNull()).select("Route", stations.alias("station"))
+    return pairs.where(F.col("station").isNotNull())
 
 
-def approx_distinct_stations(trips: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct stations per route: sketch estimate, exact where the estimate is small.
+def approx_distinct_stations(trips: DataFrame, sketch: bool = False, rsd: float = 0.01) -> DataFrame:
+    """Distinct stations per route, in one pass over the trips.
 
-    Routes with rows but no station get 0.
+    By default the count is exact: (route, station) pairs are combined
+    map-side, so the shuffle carries at most one row per pair and task, and a
+    second aggregation counts each route's pairs. With ``sketch`` the count
+    is a HyperLogLog++ estimate (relative error ``rsd``) whose state per
+    route is a fixed few kilobytes, for label sets too large to shuffle.
+    Routes with rows but no station label get 0.
     """
-    routes = trips.where(F.col("Route").isNotNull()).select("Route").distinct()
-    pairs = route_stations(trips)
-    estimate = pairs.groupBy("Route").agg(F.approx_count_distinct("station", rsd).alias("estimate"))
-    small = estimate.where(F.col("estimate") < exact_below).select("Route")
-    exact = pairs.join(small, "Route", "left_semi").groupBy("Route").agg(
-        F.count_distinct("station").alias("exact")
-    )
-    return (
-        routes.join(estimate, "Route", "left")
-        .join(exact, "Route", "left")
-        .select("Route", F.coalesce("exact", "estimate", F.lit(0)).cast("bigint").alias("distinct_stations"))
+    routes = trips.where(F.col("Route").isNotNull()).select(
+        "Route", F.explode(F.array(F.col("DepartureStation"), F.col("ArrivalStation"))).alias("station")
     )
+    if sketch:
+        counted = routes.groupBy("Route").agg(F.approx_count_distinct("station", rsd).alias("n"))
+    else:
+        per_pair = routes.select("Route", "station").distinct()
+        counted = per_pair.groupBy("Route").agg(F.count("station").alias("n"))
+    return counted.select("Route", F.col("n").cast("bigint").alias("distinct_stations"))
 
 
 def approx_delay_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -121,18 +121,17 @@ def seasonal_forecast(
     ``start`` are forecast.
     """
     daily = daily_passengers(trips).where(F.col("Date") < F.lit(start))
-    eligible = daily.groupBy("Route").agg(F.count(F.lit(1)).alias("_days")).where(F.col("_days") >= min_history_days)
     window_start = start - dt.timedelta(days=7 * weeks)
-    recent = daily.where(F.col("Date") >= F.lit(window_start)).join(eligible.select("Route"), "Route", "left_semi")
-    profile = recent.groupBy("Route", F.dayofweek("Date").alias("_dow")).agg(
-        (F.sum("passengers") / F.lit(float(weeks))).alias("forecast")
-    )
-    calendar = eligible.select("Route", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("Date"))
-    return (
-        calendar.withColumn("_dow", F.dayofweek("Date"))
-        .join(profile, ["Route", "_dow"], "left")
-        .select("Route", "Date", F.coalesce(F.col("forecast"), F.lit(0.0)).alias("forecast"))
-    )
+    recent = F.col("Date") >= F.lit(window_start)
+    dow = F.dayofweek("Date")
+    # One aggregation per route: history length and the recent total of each weekday.
+    per_route = daily.groupBy("Route").agg(
+        F.count(F.lit(1)).alias("_days"),
+        F.array(*[F.sum(F.when(recent & (dow == d), F.col("passengers")).otherwise(0)) for d in range(1, 8)]).alias("_dow_sums"),
+    ).where(F.col("_days") >= min_history_days)
+    calendar = per_route.select("Route", "_dow_sums", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("Date"))
+    forecast = F.element_at(F.col("_dow_sums"), F.dayofweek("Date")) / F.lit(float(weeks))
+    return calendar.select("Route", "Date", forecast.cast("double").alias("forecast"))
 
 
 # Hours that make up the morning and evening rush, and night service.

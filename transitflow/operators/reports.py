@@ -198,8 +198,9 @@ def route_performance(trips: DataFrame) -> DataFrame:
     """Per route and mode: trips, mean duration, mean and p90 delay, delay-class shares.
 
     One scan feeds a histogram keyed by (Route, TransportType, Delay) that
-    also carries duration sums and counts; every measure, including the exact
-    p90, rolls up from it.
+    also carries duration sums and counts; a running count over each
+    group's distinct delays gives the exact p90, and one final aggregation
+    rolls every measure up from the histogram.
     """
     keys = ["Route", "TransportType"]
     t = with_clock_minutes(trips).where(_nonnull(*keys))
@@ -209,19 +210,22 @@ def route_performance(trips: DataFrame) -> DataFrame:
         F.sum(duration).alias("dur_sum"),
         F.count(duration).alias("dur_n"),
     )
+    known_w = F.when(F.col("Delay").isNotNull(), F.col("w")).otherwise(0)
+    running = Window.partitionBy(*keys).orderBy(F.col("Delay").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    hist = hist.withColumns(
+        {"_run": F.sum(known_w).over(running), "_n_known": F.sum(known_w).over(Window.partitionBy(*keys))}
+    )
     cls = delay_category("Delay")
-    main = hist.groupBy(*keys).agg(
+    reaches_p90 = F.col("Delay").isNotNull() & (F.col("_run") * 100 >= F.col("_n_known") * 90)
+    out = hist.groupBy(*keys).agg(
         F.sum("w").alias("trips"),
         F.try_divide(F.sum("dur_sum"), F.sum("dur_n")).alias("mean_duration_min"),
-        (F.sum(F.col("Delay") * F.col("w")) / F.sum(F.when(F.col("Delay").isNotNull(), F.col("w")))).alias(
-            "mean_delay"
-        ),
+        (F.sum(F.col("Delay") * F.col("w")) / F.sum(F.when(F.col("Delay").isNotNull(), F.col("w")))).alias("mean_delay"),
+        F.min(F.when(reaches_p90, F.col("Delay"))).alias("p90_delay"),
         *[F.sum(F.when(cls == label, F.col("w")).otherwise(0)).alias(f"_n_{i}") for i, (label, _, _) in enumerate(DELAY_BANDS)],
     )
-    p90 = nearest_rank_from_histogram(
-        hist.where(F.col("Delay").isNotNull()), keys, "Delay", "w", {"p90_delay": 90}
-    ).select(*keys, "p90_delay")
-    out = main.join(p90, keys, "left")
     short, medium, long_ = (F.col(f"_n_{i}") / F.col("trips") for i in range(3))
     return out.select(
         *keys,
