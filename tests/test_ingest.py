@@ -207,3 +207,19 @@ def test_retention_refuses_paths_outside_zones(spark, scratch):
     assert roots.allows(scratch + "/lake/raw/x.csv")
     assert not roots.allows(scratch + "/lake/raw/../secret.csv")
     assert not roots.allows("/etc/passwd")
+
+
+def test_dry_run_statuses_and_refusals(spark, scratch):
+    as_of = 1_700_000_000_000
+    rows = [
+        (f"{scratch}/lake/raw/a.csv", "raw", "a.csv", False, 2, as_of - 600_000),
+        (f"{scratch}/lake/archive/old.csv", "archive", "old.csv", False, 2, as_of - 600_000),
+        (f"{scratch}/lake/raw/../escape.csv", "raw", "../escape.csv", False, 2, as_of - 600_000),
+    ]
+    listing = spark.createDataFrame(rows, MANIFEST_SCHEMA)
+    ledger = spark.createDataFrame([("a.csv", 1, 0), ("../escape.csv", 1, 0)], "name string, run_id bigint, processed_ms bigint")
+    roots = RT.ZoneRoots(raw=f"{scratch}/lake/raw", archive=f"{scratch}/lake/archive")
+    _, statuses = RT.sweep(spark, listing, ledger, as_of, roots, scratch + "/sweep")
+    got = {r.name: r.status for r in statuses.collect()}
+    assert got == {"a.csv": "would_archive", "old.csv": "would_purge", "../escape.csv": "refused"}
+    assert os.path.exists(f"{scratch}") and not os.path.exists(f"{scratch}/lake")

@@ -25,7 +25,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitflow.operators.zones import age_minutes, files_of, zone_root
@@ -92,6 +92,15 @@ class ZoneRoots:
         return any(norm.startswith(root.rstrip("/") + "/") for root in (self.raw, self.archive))
 
 
+def _inside_zones(path: Column, roots: ZoneRoots) -> Column:
+    """The same test as :meth:`ZoneRoots.allows`, as a Spark expression."""
+    under = F.lit(False)
+    for root in (roots.raw, roots.archive):
+        under = under | path.startswith(root.rstrip("/") + "/")
+    clean = ~path.rlike(r"(^|/)\.\.(/|$)") & ~path.contains("//") & ~path.rlike(r"/\.(/|$)")
+    return path.isNull() | (under & clean)
+
+
 def apply_plan(
     spark: SparkSession,
     plan_path: str,
@@ -99,9 +108,18 @@ def apply_plan(
     status_path: str,
     executor: Executor = dry_run,
 ) -> DataFrame:
-    """Apply a saved plan's archive and purge actions inside Spark tasks; save and return statuses."""
+    """Apply a saved plan's archive and purge actions inside Spark tasks; save and return statuses.
+
+    The dry-run executor needs no Python worker: its statuses are computed
+    as column expressions.
+    """
     acted = spark.read.parquet(plan_path).where(F.col("action").isin(ARCHIVE, PURGE))
     acted = acted.select("zone", "name", "action", "source", "target")
+    if executor is dry_run:
+        allowed = _inside_zones(F.col("source"), roots) & _inside_zones(F.col("target"), roots)
+        status = F.when(allowed, F.concat(F.lit("would_"), F.col("action"))).otherwise(F.lit("refused"))
+        acted.withColumn("status", status).write.mode("overwrite").parquet(status_path)
+        return spark.read.parquet(status_path)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
