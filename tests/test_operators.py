@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from transitflow.functions.labels import format_metric, processed_name
 from transitflow.operators.enrich import enrich_trips, normalize_clocks, with_delay_category, with_peak_label
