@@ -223,3 +223,19 @@ def test_dry_run_statuses_and_refusals(spark, scratch):
     got = {r.name: r.status for r in statuses.collect()}
     assert got == {"a.csv": "would_archive", "old.csv": "would_purge", "../escape.csv": "refused"}
     assert os.path.exists(f"{scratch}") and not os.path.exists(f"{scratch}/lake")
+
+
+def test_upsert_replaces_a_changed_delivery(spark, sf001, scratch):
+    trips = tables.trip_records(spark, sf001)
+    root = scratch + "/table"
+    I.merge_route_daily_stats(trips, root, buckets=4)
+    name = trips.select("source_file").first()[0]
+    # A corrected delivery of one file: only its first route-day rows remain.
+    one = trips.where(F.col("source_file") == name)
+    corrected = one.orderBy(*one.columns).limit(10)
+    I.merge_route_daily_stats(corrected, root, buckets=4)
+    got = I.read_route_daily_stats(spark, root)
+    expected = I.daily_contributions(trips.where(F.col("source_file") != name).unionByName(corrected), 4)
+    want = expected.groupBy("Route", "Date").agg(F.sum("trips").alias("trips"), F.count(F.lit(1)).alias("files"))
+    have = got.select("Route", "Date", "trips", "files")
+    assert have.exceptAll(want).count() == 0 and want.exceptAll(have).count() == 0

@@ -310,12 +310,16 @@ DAILY_CONTRIBUTION_SCHEMA = T.StructType(
         T.StructField("passengers", T.LongType()),
         T.StructField("delay_sum", T.LongType()),
         T.StructField(SOURCE_COLUMN, T.StringType()),
+        T.StructField("bucket", T.IntegerType()),
     ]
 )
 
+# Files are spread over this many buckets of the route-by-day table.
+UPSERT_BUCKETS = 64
 
-def daily_contributions(deliveries: DataFrame) -> DataFrame:
-    """Per delivered file, its (Route, Date) totals: trips, passengers, delay sum."""
+
+def daily_contributions(deliveries: DataFrame, buckets: int = UPSERT_BUCKETS) -> DataFrame:
+    """Per delivered file, its (Route, Date) totals, tagged with the file's bucket."""
     return (
         deliveries.where(F.col("Route").isNotNull() & F.col("Date").isNotNull())
         .groupBy(SOURCE_COLUMN, "Route", "Date")
@@ -324,19 +328,35 @@ def daily_contributions(deliveries: DataFrame) -> DataFrame:
             F.coalesce(F.sum("Passengers"), F.lit(0)).cast("bigint").alias("passengers"),
             F.coalesce(F.sum("Delay"), F.lit(0)).cast("bigint").alias("delay_sum"),
         )
-        .select("Route", "Date", "trips", "passengers", "delay_sum", SOURCE_COLUMN)
+        .withColumn("bucket", F.pmod(F.xxhash64(SOURCE_COLUMN), F.lit(buckets)).cast("int"))
+        .select(*DAILY_CONTRIBUTION_SCHEMA.names)
     )
 
 
-def merge_route_daily_stats(deliveries: DataFrame, table_root: str) -> None:
+def merge_route_daily_stats(deliveries: DataFrame, table_root: str, buckets: int = UPSERT_BUCKETS) -> None:
     """Merge delivered files into the persistent route-by-day table.
 
-    The table stores each file's contribution under that file's partition.
-    Merging a file replaces its previous contribution in one atomic job
-    commit, so merging the same file again changes nothing and a failed
-    merge leaves the table as it was.
+    The table keeps each file's (Route, Date) contribution, stored in one of
+    ``buckets`` partitions chosen by a hash of the file name, so the folder
+    count stays fixed however many files arrive. A merge rewrites only the
+    buckets of the delivered files: it keeps the other files' rows of those
+    buckets, drops the delivered files' earlier rows and adds their new
+    ones. Dynamic partition overwrite commits the rewritten buckets when the
+    job succeeds, so merging a file again changes nothing and a failed merge
+    leaves the table as it was.
     """
-    write_batches(daily_contributions(deliveries), table_root, key=SOURCE_COLUMN)
+    spark = deliveries.sparkSession
+    new = daily_contributions(deliveries, buckets)
+    try:
+        old = spark.read.schema(DAILY_CONTRIBUTION_SCHEMA).parquet(table_root)
+    except Exception:
+        old = None
+    if old is not None:
+        touched = new.select("bucket").distinct()
+        delivered = deliveries.select(SOURCE_COLUMN).distinct()
+        kept = old.join(touched, "bucket", "left_semi").join(delivered, SOURCE_COLUMN, "left_anti")
+        new = kept.select(*DAILY_CONTRIBUTION_SCHEMA.names).unionByName(new)
+    write_batches(new, table_root, key="bucket")
 
 
 def read_route_daily_stats(spark: SparkSession, table_root: str) -> DataFrame:
