@@ -69,7 +69,7 @@ def repair_clock(minutes: Column, overflow: str = "wrap") -> Column:
 
     ``wrap`` takes the minutes modulo 24 hours (25:10 becomes 01:10).
     ``zero`` sets any hour above 23 to 00 and keeps the minutes
-    (25:10 becomes 00:10), which is how the original notebooks repaired it.
+    (25:10 becomes 00:10), for comparison with outputs repaired that way.
     """
     if overflow == "wrap":
         return F.pmod(minutes, F.lit(MINUTES_PER_DAY))
