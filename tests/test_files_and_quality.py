@@ -17,6 +17,7 @@ CASES = [
     (Z.zone_reconciliation, Z.ZONE_RECONCILIATION_SQL),
     (Z.zone_storage_usage, Z.ZONE_STORAGE_USAGE_SQL),
     (Z.file_arrival_lag, Z.FILE_ARRIVAL_LAG_SQL),
+    (Z.feed_delivery_report, Z.FEED_DELIVERY_REPORT_SQL),
     (Q.validate_trip_rows, Q.VALIDATE_TRIP_ROWS_SQL),
     (Q.file_quality_report, Q.FILE_QUALITY_REPORT_SQL),
     (Q.dedupe_trip_rows, Q.DEDUPE_TRIP_ROWS_SQL),

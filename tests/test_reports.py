@@ -43,6 +43,8 @@ CASES = [
     (R.delay_streaks, R.DELAY_STREAKS_SQL),
     (R.same_station_trips, R.SAME_STATION_TRIPS_SQL),
     (R.clock_overflow_report, R.CLOCK_OVERFLOW_REPORT_SQL),
+    (R.route_punctuality_by_hour, R.ROUTE_PUNCTUALITY_BY_HOUR_SQL),
+    (R.station_pair_travel_time, R.STATION_PAIR_TRAVEL_TIME_SQL),
 ]
 
 

@@ -460,3 +460,34 @@ def clock_overflow_report(trips: DataFrame) -> DataFrame:
         .agg(_count().alias("trips"))
         .withColumn("rule_differs", F.col("arrival_hour") >= 25)
     )
+
+
+def route_punctuality_by_hour(trips: DataFrame, on_time_within: int = 5) -> DataFrame:
+    """Per route and departure hour: trips with a known delay and the share at most ``on_time_within`` minutes late."""
+    t = with_clock_minutes(trips).withColumn("hour", (F.col("dep_min") / 60).cast("int"))
+    t = t.where(_nonnull("Route", "hour", "Delay"))
+    return (
+        t.groupBy("Route", "hour")
+        .agg(
+            _count().alias("trips"),
+            F.count_if(F.col("Delay") <= on_time_within).alias("punctual"),
+            F.avg("Delay").alias("mean_delay"),
+        )
+        .withColumn("punctual_share", F.col("punctual") / F.col("trips"))
+        .select("Route", "hour", "trips", "punctual", "punctual_share", "mean_delay")
+    )
+
+
+def station_pair_travel_time(trips: DataFrame) -> DataFrame:
+    """Per origin-destination pair: trips, exact median and p90 running time net of delay, in minutes.
+
+    Running time is elapsed minutes (modulo one day) minus the delay, over
+    rows with both clocks valid and a delay; percentiles come from a
+    per-(pair, minutes) histogram.
+    """
+    keys = ["DepartureStation", "ArrivalStation"]
+    t = with_clock_minutes(trips).where(_nonnull(*keys, "dep_min", "arr_min", "Delay"))
+    running = (elapsed_minutes(F.col("dep_min"), F.col("arr_min")) - F.col("Delay")).alias("running")
+    hist = t.groupBy(*keys, running).agg(_count().alias("w"))
+    out = nearest_rank_from_histogram(hist, keys, "running", "w", {"median_running": 50, "p90_running": 90})
+    return out.select(*keys, F.col("n").cast("bigint").alias("trips"), "median_running", "p90_running")

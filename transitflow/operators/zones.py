@@ -147,3 +147,36 @@ def file_arrival_lag(listing: DataFrame) -> DataFrame:
         month_end_ms.alias("month_end_ms"),
         ((F.col("modified_ms") - month_end_ms) / MS_PER_DAY).alias("lag_days"),
     )
+
+
+def feed_delivery_report(listing: DataFrame) -> DataFrame:
+    """Per feed folder of the raw zone: monthly files, months covered, gaps, copies and mean arrival lag.
+
+    A feed folder is the first path segment of a raw file's name. Monthly
+    files are names ending in ``DataOf_MM_YYYY.csv``; a copy is a monthly
+    file whose month the feed already delivered under another name.
+    """
+    raw = files_of(listing, "raw").where(F.col("name").contains("/"))
+    lagged = file_arrival_lag(raw.select(*listing.columns)).withColumn("feed", F.substring_index("name", "/", 1))
+    month_index = F.expr("CAST(month_end_ms / 86400000 AS INT)")
+    per_month = lagged.withColumn("_month", month_index)
+    months = per_month.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("monthly_files"),
+        F.count_distinct("_month").alias("months"),
+        F.min("month_end_ms").alias("_first_end"),
+        F.max("month_end_ms").alias("_last_end"),
+        F.avg("lag_days").alias("mean_lag_days"),
+    )
+    first = F.date_add(F.date_from_unix_date((F.col("_first_end") / MS_PER_DAY).cast("int")), -1)
+    last = F.date_add(F.date_from_unix_date((F.col("_last_end") / MS_PER_DAY).cast("int")), -1)
+    span = (F.months_between(F.trunc(last, "month"), F.trunc(first, "month")).cast("int") + 1)
+    return months.select(
+        "feed",
+        "monthly_files",
+        "months",
+        F.date_format(first, "yyyy-MM").alias("first_month"),
+        F.date_format(last, "yyyy-MM").alias("last_month"),
+        (span - F.col("months")).cast("bigint").alias("missing_months"),
+        (F.col("monthly_files") - F.col("months")).cast("bigint").alias("copies"),
+        "mean_lag_days",
+    )

@@ -508,3 +508,44 @@ GROUP BY Route, arrival_hour
 def clock_overflow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals past midnight per route and hour, showing where the repair rules differ."""
     return R.clock_overflow_report(_trips(spark, data_dir))
+
+
+ROUTE_PUNCTUALITY_BY_HOUR_SQL = (
+    CLOCK_SQL_MACROS
+    + """
+SELECT Route, CAST(dep_min // 60 AS INT) AS hour, count(*) AS trips,
+       count(*) FILTER (WHERE Delay <= 5) AS punctual,
+       (count(*) FILTER (WHERE Delay <= 5)) / count(*) AS punctual_share, avg(Delay) AS mean_delay
+FROM clocks WHERE Route IS NOT NULL AND dep_min IS NOT NULL AND Delay IS NOT NULL GROUP BY 1, 2
+"""
+)
+
+
+def route_punctuality_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of trips at most five minutes late per route and departure hour, to plan timetable slack."""
+    return R.route_punctuality_by_hour(_trips(spark, data_dir))
+
+
+STATION_PAIR_TRAVEL_TIME_SQL = (
+    CLOCK_SQL_MACROS
+    + f"""
+, h AS (
+  SELECT DepartureStation, ArrivalStation, {_DUR} - Delay AS running, count(*) AS w FROM clocks
+  WHERE DepartureStation IS NOT NULL AND ArrivalStation IS NOT NULL AND dep_min IS NOT NULL
+    AND arr_raw IS NOT NULL AND Delay IS NOT NULL
+  GROUP BY 1, 2, 3
+), r AS (
+  SELECT *, sum(w) OVER (PARTITION BY DepartureStation, ArrivalStation ORDER BY running) AS run,
+            sum(w) OVER (PARTITION BY DepartureStation, ArrivalStation) AS n FROM h
+)
+SELECT DepartureStation, ArrivalStation, CAST(max(n) AS BIGINT) AS trips,
+       min(running) FILTER (WHERE run * 100 >= n * 50) AS median_running,
+       min(running) FILTER (WHERE run * 100 >= n * 90) AS p90_running
+FROM r GROUP BY 1, 2
+"""
+)
+
+
+def station_pair_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and p90 running time net of delay per origin-destination pair, to spot slow links."""
+    return R.station_pair_travel_time(_trips(spark, data_dir))

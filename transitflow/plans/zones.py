@@ -134,3 +134,29 @@ SELECT name, month_end_ms, (modified_ms - month_end_ms) / 86400000.0 AS lag_days
 def file_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from the end of its month to the arrival of each monthly raw file."""
     return Z.file_arrival_lag(tables.zone_files(spark, data_dir))
+
+
+FEED_DELIVERY_REPORT_SQL = """
+WITH f AS (
+  SELECT split_part(name, '/', 1) AS feed, modified_ms,
+         make_date(CAST(regexp_extract(name, 'DataOf_([0-9]{2})_([0-9]{4})\\.csv$', 2) AS INT),
+                   CAST(regexp_extract(name, 'DataOf_([0-9]{2})_([0-9]{4})\\.csv$', 1) AS INT), 1) AS month_start
+  FROM zone_files
+  WHERE zone = 'raw' AND NOT is_dir AND contains(name, '/')
+    AND regexp_matches(name, 'DataOf_[0-9]{2}_[0-9]{4}\\.csv$')
+    AND CAST(regexp_extract(name, 'DataOf_([0-9]{2})_([0-9]{4})\\.csv$', 1) AS INT) BETWEEN 1 AND 12
+), l AS (
+  SELECT *, (modified_ms - epoch_ms(CAST(month_start + INTERVAL 1 MONTH AS TIMESTAMP))) / 86400000.0 AS lag_days FROM f
+)
+SELECT feed, count(*) AS monthly_files, count(DISTINCT month_start) AS months,
+       strftime(min(month_start), '%Y-%m') AS first_month, strftime(max(month_start), '%Y-%m') AS last_month,
+       CAST(date_diff('month', min(month_start), max(month_start)) + 1 - count(DISTINCT month_start) AS BIGINT) AS missing_months,
+       CAST(count(*) - count(DISTINCT month_start) AS BIGINT) AS copies,
+       avg(lag_days) AS mean_lag_days
+FROM l GROUP BY feed
+"""
+
+
+def feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed folder: monthly files, months covered, missing months, copies and mean arrival lag."""
+    return Z.feed_delivery_report(tables.zone_files(spark, data_dir))
