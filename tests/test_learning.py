@@ -75,3 +75,13 @@ def test_route_profiles_cover_routes(spark, sf001):
     assert out.Route.is_unique
     assert set(out.profile_label) <= {"night", "commuter", "all-day"}
     assert ((out.rush_share >= 0) & (out.rush_share <= 1)).all()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_storm_day_forecast_ranks_storm_days_first(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    out = L.storm_day_forecast(spark, data_dir).toPandas()
+    assert out.Date.is_unique and out.p_storm.between(0, 1).all()
+    assert out.storm.any() and (~out.storm).any()
+    auc = _auc(out.storm.astype(int).to_numpy(), out.p_storm.to_numpy())
+    assert auc >= 0.9, auc

@@ -184,3 +184,40 @@ def route_load_clusters(trips: DataFrame, k: int = 3, seed: int = 7) -> DataFram
         sum((F.col("profile")[h] for h in RUSH_HOURS), F.lit(0.0)).alias("rush_share"),
         sum((F.col("profile")[h] for h in NIGHT_HOURS), F.lit(0.0)).alias("night_share"),
     )
+
+
+def early_day_profile(trips: DataFrame, before_hour: int = 9) -> DataFrame:
+    """Per date: trips departing before ``before_hour`` with a delay, their mean delay and long-delay share."""
+    t = with_clock_minutes(trips).where(
+        F.col("Date").isNotNull() & F.col("Delay").isNotNull() & (F.col("dep_min") < before_hour * 60)
+    )
+    return t.groupBy("Date").agg(
+        F.count(F.lit(1)).alias("early_trips"),
+        F.avg("Delay").alias("early_mean_delay"),
+        F.avg((F.col("Delay") > LONG_DELAY).cast("double")).alias("early_long_share"),
+    )
+
+
+def storm_day_forecast(trips: DataFrame, cutoff: dt.date, before_hour: int = 9, storm_mean: float = 25.0) -> DataFrame:
+    """Chance that each date from ``cutoff`` on is a storm day, from its trips departing before ``before_hour``.
+
+    A storm day has a mean delay of ``storm_mean`` minutes or more over all
+    its trips. A logistic model learns the link from dates before ``cutoff``;
+    scoring uses only the early trips of each date, so a warning can go out
+    in the morning.
+    """
+    days = with_clock_minutes(trips).where(F.col("Date").isNotNull() & F.col("Delay").isNotNull())
+    label = days.groupBy("Date").agg((F.avg("Delay") >= storm_mean).cast("double").alias("label"))
+    early = early_day_profile(trips, before_hour)
+    data = early.join(label, "Date").fillna({"early_long_share": 0.0})
+    assembler = VectorAssembler(inputCols=["early_mean_delay", "early_long_share"], outputCol="features")
+    train = assembler.transform(data.where(F.col("Date") < F.lit(cutoff)))
+    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=100).fit(train)
+    scored = model.transform(assembler.transform(data.where(F.col("Date") >= F.lit(cutoff))))
+    return scored.select(
+        "Date",
+        "early_trips",
+        "early_mean_delay",
+        vector_to_array("probability")[1].alias("p_storm"),
+        (F.col("label") == 1.0).alias("storm"),
+    )

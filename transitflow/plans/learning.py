@@ -33,3 +33,8 @@ def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_load_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes clustered by hourly passenger profile into night, commuter and all-day lines."""
     return L.route_load_clusters(tables.trip_records(spark, data_dir))
+
+
+def storm_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each date from April 2024 is a storm day, judged from its trips before 09:00."""
+    return L.storm_day_forecast(tables.trip_records(spark, data_dir), SCORING_START)
