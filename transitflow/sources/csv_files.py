@@ -121,11 +121,15 @@ def write_monthly(trips: DataFrame, root: str, fmt: CsvFormat = LOSSLESS_CSV) ->
     Folders are ``year_month=yyyy-MM`` (NULL dates go to Spark's default
     partition). Dynamic partition overwrite replaces only the months present
     in ``trips``; other months stay as they were. Rows are clustered by
-    month first so each task writes few files.
+    month and by a hash of the whole row, so each task writes few files and
+    a month holding most of the rows is still written by many tasks; the
+    hash is deterministic, so a retried task writes the same rows.
     """
     monthly = trips.select(*RAW_COLUMNS).withColumn("year_month", year_month("Date"))
+    spread = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64(*RAW_COLUMNS), F.lit(spread))
     (
-        monthly.repartition("year_month")
+        monthly.repartition(spread, "year_month", salt)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**fmt.writer_options())
