@@ -239,3 +239,15 @@ def test_upsert_replaces_a_changed_delivery(spark, sf001, scratch):
     want = expected.groupBy("Route", "Date").agg(F.sum("trips").alias("trips"), F.count(F.lit(1)).alias("files"))
     have = got.select("Route", "Date", "trips", "files")
     assert have.exceptAll(want).count() == 0 and want.exceptAll(have).count() == 0
+
+
+def test_hot_month_is_written_by_many_tasks(spark, sf001, scratch):
+    from transitflow.sources.csv_files import read_monthly, write_monthly
+
+    # Every row moved into one month, as if one month held all the data.
+    trips = tables.trip_records(spark, sf001).withColumn("Date", F.lit("2023-05-01").cast("date"))
+    root = scratch + "/hot"
+    write_monthly(trips, root)
+    parts = [f for f in os.listdir(root + "/year_month=2023-05") if f.endswith(".csv")]
+    assert len(parts) > 1
+    assert read_monthly(spark, root).count() == trips.count()
