@@ -44,10 +44,7 @@ def test_write_enriched_equals_per_file_enrichment(spark, sf0001):
 
 
 def test_generator_stages_add_one_anomaly_each(spark, sf001):
-    small = "trips_per_day < 10000"
-
     def stats(df):
-        df = df.join(spark.read.parquet(f"{sf001}/synth_requests.parquet").where(small).select("request_id"), "request_id")
         return df.agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(F.col("DepartureTime").startswith("03:")).alias("night"),
@@ -63,7 +60,7 @@ def test_generator_stages_add_one_anomaly_each(spark, sf001):
 
 
 def test_generator_step_profiles(spark, sf001):
-    requests = {r.request_id: r for r in spark.read.parquet(f"{sf001}/synth_requests.parquet").collect()}
+    requests = {r.request_id: r for r in S.feed_twin_requests(spark, sf001).collect()}
     base = {r.request_id: r for r in S.base_trip_profile(spark, sf001).collect()}
     for rid, r in base.items():
         assert r.min_hour >= 5 and r.max_hour <= 22 and r.min_running >= 10 and r.max_running <= 120 and r.max_delay <= 15
@@ -78,3 +75,22 @@ def test_generator_step_profiles(spark, sf001):
     assert all(r.latest_arrival <= "26:14" for r in arrivals.values())
     assert S.night_bus_profile(spark, sf001).where("night_share > 0.3").count() == 0
     assert S.short_trip_profile(spark, sf001).where("short_share > 0.1").count() == 0
+
+
+def test_feed_twins_mirror_each_feed(spark, sf001):
+    from helpers import duck
+
+    twins = {r.request_id: r for r in S.feed_twin_requests(spark, sf001).collect()}
+    rows = duck(sf001).execute(
+        """SELECT split_part(source_file, '/', 1), min(Date), max(Date), count(*),
+                  count(DISTINCT Route), count(DISTINCT DepartureStation)
+           FROM trip_records WHERE Date IS NOT NULL GROUP BY 1"""
+    ).fetchall()
+    assert set(twins) == {r[0] for r in rows}
+    for feed, lo, hi, n, routes, stations in rows:
+        t = twins[feed]
+        days = (hi - lo).days + 1
+        assert (t.start_date, t.end_date) == (lo, hi)
+        assert t.trips_per_day >= 1 and abs(t.trips_per_day - max(1.0, n / days)) <= 0.5 + 1e-9
+        assert (t.routes, t.stations) == (routes, stations)
+        assert set(t.modes) <= {"Bus", "Train", "Tram", "Metro"} and t.modes

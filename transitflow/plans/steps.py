@@ -243,28 +243,38 @@ def write_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Generator steps over the synthetic-trip requests.
+# Generator steps over synthetic twins of the feeds in the trip table: one
+# request per feed folder mirroring its span and volume (see
+# ``operators.synth.twin_requests``), so the work grows with the data.
+
+
+def feed_twin_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One synthetic-trip request per feed folder, shaped like that feed."""
+    return S.twin_requests(tables.trip_records(spark, data_dir))
 
 
 def calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day of every request's inclusive range."""
-    return S.request_days(tables.synth_requests(spark, data_dir)).select("request_id", "Date")
+    """Every day of each feed twin's range: the feed's first to last trip date."""
+    return S.request_days(feed_twin_requests(spark, data_dir)).select("request_id", "Date")
 
 
 CALENDAR_DAYS_SQL = """
-SELECT request_id, CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS Date
-FROM synth_requests WHERE end_date >= start_date
+WITH f AS (
+  SELECT split_part(source_file, '/', 1) AS request_id, min(Date) AS s, max(Date) AS e
+  FROM trip_records WHERE Date IS NOT NULL GROUP BY 1
+)
+SELECT request_id, CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS Date FROM f
 """
 
 
 def weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The storm days drawn for each request and calendar month."""
-    days = S.sample_weather_days(S.request_days(tables.synth_requests(spark, data_dir)))
+    """The storm days drawn for each feed twin and calendar month."""
+    days = S.sample_weather_days(S.request_days(feed_twin_requests(spark, data_dir)))
     return days.where(F.col("storm")).select("request_id", "Date")
 
 
 def _stage(spark: SparkSession, data_dir: str, night: bool, short: bool, weather: bool) -> DataFrame:
-    days = S.sample_weather_days(S.request_days(tables.synth_requests(spark, data_dir)))
+    days = S.sample_weather_days(S.request_days(feed_twin_requests(spark, data_dir)))
     trips = S.base_trips(S.expand_trips(days))
     if night:
         trips = S.inject_night_buses(trips)
@@ -287,7 +297,7 @@ def _stage(spark: SparkSession, data_dir: str, night: bool, short: bool, weather
 
 
 def base_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request's trips as normal service draws, before any planted anomaly."""
+    """Each feed twin's trips as normal service draws, before any planted anomaly."""
     return _stage(spark, data_dir, night=False, short=False, weather=False)
 
 
@@ -348,7 +358,7 @@ def short_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request, storm days and mean delay on storm days against other days."""
-    days = S.sample_weather_days(S.request_days(tables.synth_requests(spark, data_dir))).select("request_id", "Date", "storm")
+    days = S.sample_weather_days(S.request_days(feed_twin_requests(spark, data_dir))).select("request_id", "Date", "storm")
     t = trips_with_weather(spark, data_dir).join(days, ["request_id", "Date"])
     return t.groupBy("request_id").agg(
         F.count_distinct(F.when(F.col("storm"), F.col("Date"))).alias("storm_days"),
