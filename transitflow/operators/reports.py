@@ -491,3 +491,22 @@ def station_pair_travel_time(trips: DataFrame) -> DataFrame:
     hist = t.groupBy(*keys, running).agg(_count().alias("w"))
     out = nearest_rank_from_histogram(hist, keys, "running", "w", {"median_running": 50, "p90_running": 90})
     return out.select(*keys, F.col("n").cast("bigint").alias("trips"), "median_running", "p90_running")
+
+
+def route_headway_regularity(trips: DataFrame) -> DataFrame:
+    """Per route and departure hour: gaps between consecutive departures from the same station and day.
+
+    A gap belongs to the hour of the later departure. ``cv`` (standard
+    deviation over mean) near 0 means even spacing; large values mean
+    bunching. The window holds one route's departures from one station on
+    one day.
+    """
+    t = with_clock_minutes(trips).where(_nonnull("Route", "DepartureStation", "Date", "dep_min"))
+    w = Window.partitionBy("Route", "DepartureStation", "Date").orderBy("dep_min")
+    gaps = t.select("Route", "dep_min", (F.col("dep_min") - F.lag("dep_min").over(w)).alias("gap"))
+    gaps = gaps.where(F.col("gap").isNotNull()).withColumn("hour", (F.col("dep_min") / 60).cast("int"))
+    return (
+        gaps.groupBy("Route", "hour")
+        .agg(_count().alias("gaps"), F.avg("gap").alias("mean_gap_min"), F.stddev_pop("gap").alias("sd_gap_min"))
+        .withColumn("cv", F.when(F.col("mean_gap_min") > 0, F.col("sd_gap_min") / F.col("mean_gap_min")))
+    )

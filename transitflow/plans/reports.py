@@ -549,3 +549,25 @@ FROM r GROUP BY 1, 2
 def station_pair_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and p90 running time net of delay per origin-destination pair, to spot slow links."""
     return R.station_pair_travel_time(_trips(spark, data_dir))
+
+
+ROUTE_HEADWAY_REGULARITY_SQL = (
+    CLOCK_SQL_MACROS
+    + """
+, g AS (
+  SELECT Route, dep_min,
+         dep_min - lag(dep_min) OVER (PARTITION BY Route, DepartureStation, Date ORDER BY dep_min) AS gap
+  FROM clocks
+  WHERE Route IS NOT NULL AND DepartureStation IS NOT NULL AND Date IS NOT NULL AND dep_min IS NOT NULL
+)
+SELECT Route, CAST(dep_min // 60 AS INT) AS hour, count(*) AS gaps, avg(gap) AS mean_gap_min,
+       stddev_pop(gap) AS sd_gap_min,
+       CASE WHEN avg(gap) > 0 THEN stddev_pop(gap) / avg(gap) END AS cv
+FROM g WHERE gap IS NOT NULL GROUP BY 1, 2
+"""
+)
+
+
+def route_headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of gaps between consecutive departures per route and hour, to find bunching."""
+    return R.route_headway_regularity(_trips(spark, data_dir))
