@@ -46,6 +46,7 @@ CASES = [
     (R.route_punctuality_by_hour, R.ROUTE_PUNCTUALITY_BY_HOUR_SQL),
     (R.station_pair_travel_time, R.STATION_PAIR_TRAVEL_TIME_SQL),
     (R.route_headway_regularity, R.ROUTE_HEADWAY_REGULARITY_SQL),
+    (R.station_transfer_load, R.STATION_TRANSFER_LOAD_SQL),
 ]
 
 

@@ -510,3 +510,34 @@ def route_headway_regularity(trips: DataFrame) -> DataFrame:
         .agg(_count().alias("gaps"), F.avg("gap").alias("mean_gap_min"), F.stddev_pop("gap").alias("sd_gap_min"))
         .withColumn("cv", F.when(F.col("mean_gap_min") > 0, F.col("sd_gap_min") / F.col("mean_gap_min")))
     )
+
+
+def station_transfer_load(trips: DataFrame) -> DataFrame:
+    """Per station and hour: passengers arriving (arrival clock wrapped to the day) against passengers departing.
+
+    Arrivals and departures are aggregated separately, each combined
+    map-side, then joined on (station, hour): a hub station meets in one
+    row per hour, never as raw trips.
+    """
+    t = with_clock_minutes(trips)
+    arr_hour = (F.pmod(F.col("arr_min"), F.lit(1440)) / 60).cast("int")
+    arrivals = (
+        t.where(_nonnull("ArrivalStation", "arr_min"))
+        .groupBy(F.col("ArrivalStation").alias("station"), arr_hour.alias("hour"))
+        .agg(_count().alias("arrivals"), _sum0("Passengers").alias("arriving_passengers"))
+    )
+    departures = (
+        t.where(_nonnull("DepartureStation", "dep_min"))
+        .groupBy(F.col("DepartureStation").alias("station"), (F.col("dep_min") / 60).cast("int").alias("hour"))
+        .agg(_count().alias("departures"), _sum0("Passengers").alias("departing_passengers"))
+    )
+    both = arrivals.join(departures, ["station", "hour"], "full")
+    return both.select(
+        "station",
+        "hour",
+        F.coalesce("arrivals", F.lit(0)).cast("bigint").alias("arrivals"),
+        F.coalesce("arriving_passengers", F.lit(0)).cast("bigint").alias("arriving_passengers"),
+        F.coalesce("departures", F.lit(0)).cast("bigint").alias("departures"),
+        F.coalesce("departing_passengers", F.lit(0)).cast("bigint").alias("departing_passengers"),
+        F.try_divide(F.col("arriving_passengers"), F.col("departing_passengers")).alias("transfer_ratio"),
+    )

@@ -571,3 +571,31 @@ FROM g WHERE gap IS NOT NULL GROUP BY 1, 2
 def route_headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread of gaps between consecutive departures per route and hour, to find bunching."""
     return R.route_headway_regularity(_trips(spark, data_dir))
+
+
+STATION_TRANSFER_LOAD_SQL = (
+    CLOCK_SQL_MACROS
+    + """
+, a AS (
+  SELECT ArrivalStation AS station, CAST(arr_min // 60 AS INT) AS hour, count(*) AS arrivals,
+         coalesce(sum(Passengers), 0) AS arriving_passengers
+  FROM clocks WHERE ArrivalStation IS NOT NULL AND arr_min IS NOT NULL GROUP BY 1, 2
+), d AS (
+  SELECT DepartureStation AS station, CAST(dep_min // 60 AS INT) AS hour, count(*) AS departures,
+         coalesce(sum(Passengers), 0) AS departing_passengers
+  FROM clocks WHERE DepartureStation IS NOT NULL AND dep_min IS NOT NULL GROUP BY 1, 2
+)
+SELECT coalesce(a.station, d.station) AS station, coalesce(a.hour, d.hour) AS hour,
+       CAST(coalesce(arrivals, 0) AS BIGINT) AS arrivals,
+       CAST(coalesce(arriving_passengers, 0) AS BIGINT) AS arriving_passengers,
+       CAST(coalesce(departures, 0) AS BIGINT) AS departures,
+       CAST(coalesce(departing_passengers, 0) AS BIGINT) AS departing_passengers,
+       CASE WHEN departing_passengers <> 0 THEN arriving_passengers / departing_passengers END AS transfer_ratio
+FROM a FULL JOIN d ON a.station = d.station AND a.hour = d.hour
+"""
+)
+
+
+def station_transfer_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers arriving at each station per hour against passengers departing, to size transfers."""
+    return R.station_transfer_load(_trips(spark, data_dir))
