@@ -98,3 +98,10 @@ def test_enrich_plan_has_no_python_and_one_scan_per_side(spark, sf001):
 
     plan = enrich_trips_per_file(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Window" not in plan
+
+
+def test_route_summary_plan_has_no_join(spark, sf001):
+    from transitflow.plans.enrichment import route_summary_all
+
+    plan = route_summary_all(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Python" not in plan
