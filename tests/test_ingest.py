@@ -251,3 +251,8 @@ def test_hot_month_is_written_by_many_tasks(spark, sf001, scratch):
     parts = [f for f in os.listdir(root + "/year_month=2023-05") if f.endswith(".csv")]
     assert len(parts) > 1
     assert read_monthly(spark, root).count() == trips.count()
+
+
+def test_batch_run_ids_stay_below_stream_ids(spark):
+    ledger = spark.createDataFrame([("a", 3, 0), ("b", I.STREAM_RUN_BASE + 7, 0)], "name string, run_id bigint, processed_ms bigint")
+    assert I.next_run_id(ledger) == 4

@@ -132,9 +132,17 @@ def record_in_ledger(spark: SparkSession, names: DataFrame, outputs: IngestOutpu
     write_batches(rows, outputs.ledger, key="run_id")
 
 
+# Run ids from this value up belong to streamed micro-batches (see ``streaming``).
+STREAM_RUN_BASE = 1 << 40
+
+
 def next_run_id(ledger: DataFrame) -> int:
-    """One more than the largest run id recorded (1 for an empty ledger)."""
-    top = ledger.agg(F.max("run_id")).first()[0]
+    """One more than the largest batch run id recorded (1 for an empty ledger).
+
+    Streamed micro-batches record ids from ``STREAM_RUN_BASE`` up; batch runs
+    stay below, so the two never collide in a shared ledger.
+    """
+    top = ledger.agg(F.max(F.when(F.col("run_id") < STREAM_RUN_BASE, F.col("run_id")))).first()[0]
     return 1 if top is None else int(top) + 1
 
 
