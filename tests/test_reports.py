@@ -47,6 +47,7 @@ CASES = [
     (R.station_pair_travel_time, R.STATION_PAIR_TRAVEL_TIME_SQL),
     (R.route_headway_regularity, R.ROUTE_HEADWAY_REGULARITY_SQL),
     (R.station_transfer_load, R.STATION_TRANSFER_LOAD_SQL),
+    (R.delay_propagation, R.DELAY_PROPAGATION_SQL),
 ]
 
 

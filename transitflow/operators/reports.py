@@ -541,3 +541,45 @@ def station_transfer_load(trips: DataFrame) -> DataFrame:
         F.coalesce("departing_passengers", F.lit(0)).cast("bigint").alias("departing_passengers"),
         F.try_divide(F.col("arriving_passengers"), F.col("departing_passengers")).alias("transfer_ratio"),
     )
+
+
+def delay_propagation(trips: DataFrame, late_after: int = 10) -> DataFrame:
+    """Per station: late-departure share in hours after a late arrival against other hours.
+
+    Hours are absolute (date and clock hour; an arrival past midnight falls
+    in the next day). A departure hour "follows a late arrival" when some
+    trip arrived at the station more than ``late_after`` minutes late in the
+    hour before. Arrivals and departures are aggregated per (station, hour)
+    and joined once, so no trips are paired.
+    """
+    t = with_clock_minutes(trips).where(F.col("Date").isNotNull() & F.col("Delay").isNotNull())
+    day_hours = F.unix_date("Date").cast("bigint") * 24
+    late_arrivals = (
+        t.where(_nonnull("ArrivalStation", "arr_min") & (F.col("Delay") > late_after))
+        .groupBy(F.col("ArrivalStation").alias("station"), (day_hours + F.floor(F.col("arr_min") / 60) + 1).alias("k"))
+        .agg(_count().alias("late_arrivals"))
+    )
+    departures = (
+        t.where(_nonnull("DepartureStation", "dep_min"))
+        .groupBy(F.col("DepartureStation").alias("station"), (day_hours + F.floor(F.col("dep_min") / 60)).alias("k"))
+        .agg(_count().alias("departures"), F.count_if(F.col("Delay") > late_after).alias("late_departures"))
+    )
+    hours = departures.join(late_arrivals, ["station", "k"], "left")
+    after_late = F.col("late_arrivals").isNotNull()
+    out = hours.groupBy("station").agg(
+        F.count_if(after_late).alias("hours_after_late"),
+        F.sum(F.when(after_late, F.col("late_departures"))).alias("_ld_after"),
+        F.sum(F.when(after_late, F.col("departures"))).alias("_d_after"),
+        F.count_if(~after_late).alias("hours_after_calm"),
+        F.sum(F.when(~after_late, F.col("late_departures"))).alias("_ld_calm"),
+        F.sum(F.when(~after_late, F.col("departures"))).alias("_d_calm"),
+    )
+    share_after = F.try_divide(F.col("_ld_after"), F.col("_d_after"))
+    share_calm = F.try_divide(F.col("_ld_calm"), F.col("_d_calm"))
+    return out.select(
+        "station",
+        "hours_after_late",
+        share_after.alias("late_share_after_late"),
+        "hours_after_calm",
+        share_calm.alias("late_share_after_calm"),
+    )

@@ -599,3 +599,32 @@ FROM a FULL JOIN d ON a.station = d.station AND a.hour = d.hour
 def station_transfer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers arriving at each station per hour against passengers departing, to size transfers."""
     return R.station_transfer_load(_trips(spark, data_dir))
+
+
+DELAY_PROPAGATION_SQL = (
+    CLOCK_SQL_MACROS
+    + """
+, t AS (SELECT * FROM clocks WHERE Date IS NOT NULL AND Delay IS NOT NULL),
+la AS (
+  SELECT ArrivalStation AS station, (Date - DATE '1970-01-01') * 24 + arr_raw // 60 + 1 AS k, count(*) AS late_arrivals
+  FROM t WHERE ArrivalStation IS NOT NULL AND arr_raw IS NOT NULL AND Delay > 10 GROUP BY 1, 2
+), d AS (
+  SELECT DepartureStation AS station, (Date - DATE '1970-01-01') * 24 + dep_min // 60 AS k,
+         count(*) AS departures, count(*) FILTER (WHERE Delay > 10) AS late_departures
+  FROM t WHERE DepartureStation IS NOT NULL AND dep_min IS NOT NULL GROUP BY 1, 2
+), h AS (
+  SELECT d.*, la.late_arrivals IS NOT NULL AS after_late FROM d LEFT JOIN la ON d.station = la.station AND d.k = la.k
+)
+SELECT station,
+  count(*) FILTER (WHERE after_late) AS hours_after_late,
+  sum(late_departures) FILTER (WHERE after_late) / sum(departures) FILTER (WHERE after_late) AS late_share_after_late,
+  count(*) FILTER (WHERE NOT after_late) AS hours_after_calm,
+  sum(late_departures) FILTER (WHERE NOT after_late) / sum(departures) FILTER (WHERE NOT after_late) AS late_share_after_calm
+FROM h GROUP BY station
+"""
+)
+
+
+def delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, late-departure share in hours after a late arrival against other hours."""
+    return R.delay_propagation(_trips(spark, data_dir))
