@@ -105,3 +105,11 @@ def test_route_summary_plan_has_no_join(spark, sf001):
 
     plan = route_summary_all(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Python" not in plan
+
+
+def test_peak_label_without_broadcast_gives_same_labels(spark):
+    rows = [("a", 10), ("a", 20), ("a", 30), ("b", 70), ("b", 90), ("b", None)]
+    df = spark.createDataFrame(rows, "batch_id string, Passengers int")
+    small = {(r.batch_id, r.Passengers): r.peakHours for r in with_peak_label(df, by=["batch_id"]).collect()}
+    large = {(r.batch_id, r.Passengers): r.peakHours for r in with_peak_label(df, by=["batch_id"], max_broadcast_rows=0).collect()}
+    assert small == large
