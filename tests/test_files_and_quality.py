@@ -53,3 +53,35 @@ def test_infer_file_schema_types(spark, sf0001):
     assert by_col["DepartureTime"] <= {"string", "timestamp"}
     files = out.select("source_file").distinct().count()
     assert out.count() == files * 9
+
+
+def test_feed_schema_drift_against_brute_force(spark, sf001):
+    from collections import Counter
+
+    types = [r.asDict() for r in Q.infer_file_schema(spark, sf001).collect()]
+    expected = set()
+    by_feed_col = {}
+    for t in types:
+        feed = t["source_file"].split("/")[0]
+        by_feed_col.setdefault((feed, t["column_name"]), []).append(t)
+    for (feed, col), rows in by_feed_col.items():
+        counts = Counter(r["inferred_type"] for r in rows)
+        usual = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
+        for r in rows:
+            if r["inferred_type"] != usual:
+                expected.add((feed, r["source_file"], col, r["inferred_type"], usual))
+    got = {tuple(r) for r in Q.feed_schema_drift(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_feed_schema_drift_flags_a_changed_file(spark):
+    from transitflow.operators.quality import feed_schema_drift
+    from transitflow.schema import TRIP_SCHEMA
+
+    # Two made-up files of one feed; the second carries text in its clocks.
+    good = [("f/DataOf_01_2024.csv", None, "Bus", "R", "08:00", "09:00", 1, "A", "B", 0)] * 2
+    other = [("f/DataOf_03_2024.csv", None, "Bus", "R", "08:00", "09:00", 1, "A", "B", 0)]
+    bad = [("f/DataOf_02_2024.csv", None, "Bus", "R", "ab:cd", "09:00", 1, "A", "B", 0)]
+    df = spark.createDataFrame(good + other + bad, TRIP_SCHEMA)
+    got = [tuple(r) for r in feed_schema_drift(df).collect()]
+    assert got == [("f", "f/DataOf_02_2024.csv", "DepartureTime", "string", "timestamp")]

@@ -161,3 +161,8 @@ def label_variants_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_file_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw file and column, the type a CSV reader would infer from the file's text."""
     return Q.infer_file_types(tables.trip_records(spark, data_dir))
+
+
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw files whose column types differ from what their feed usually delivers, to catch format changes."""
+    return Q.feed_schema_drift(tables.trip_records(spark, data_dir))
