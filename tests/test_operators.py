@@ -113,3 +113,23 @@ def test_peak_label_without_broadcast_gives_same_labels(spark):
     small = {(r.batch_id, r.Passengers): r.peakHours for r in with_peak_label(df, by=["batch_id"]).collect()}
     large = {(r.batch_id, r.Passengers): r.peakHours for r in with_peak_label(df, by=["batch_id"], max_broadcast_rows=0).collect()}
     assert small == large
+
+
+def test_headway_gaps_with_repeated_minutes(spark):
+    import statistics
+
+    from transitflow.operators.reports import route_headway_regularity
+    from transitflow.schema import TRIP_SCHEMA
+
+    clocks = ["08:00"] * 5 + ["08:10", "08:40", "09:05", "09:05"]
+    rows = [("f.csv", __import__("datetime").date(2024, 1, 1), "Bus", "R", c, "10:00", 1, "S", "T", 0) for c in clocks]
+    got = {r.hour: r for r in route_headway_regularity(spark.createDataFrame(rows, TRIP_SCHEMA)).collect()}
+    mins = sorted(int(c[:2]) * 60 + int(c[3:]) for c in clocks)
+    gaps = {}
+    for prev, cur in zip(mins, mins[1:]):
+        gaps.setdefault(cur // 60, []).append(cur - prev)
+    assert set(got) == set(gaps)
+    for hour, g in gaps.items():
+        assert got[hour].gaps == len(g)
+        assert got[hour].mean_gap_min == pytest.approx(statistics.mean(g))
+        assert got[hour].sd_gap_min == pytest.approx(statistics.pstdev(g))

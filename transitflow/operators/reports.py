@@ -498,17 +498,37 @@ def route_headway_regularity(trips: DataFrame) -> DataFrame:
 
     A gap belongs to the hour of the later departure. ``cv`` (standard
     deviation over mean) near 0 means even spacing; large values mean
-    bunching. The window holds one route's departures from one station on
-    one day.
+    bunching. Departures are first counted per (route, station, day,
+    minute), so the window over a station-day holds at most 1,440 rows
+    however busy the route: ``c`` departures in one minute give ``c - 1``
+    gaps of 0 and one gap back to the previous departure minute. Means and
+    deviations come from weighted sums, the variance in exact decimals.
     """
-    t = with_clock_minutes(trips).where(_nonnull("Route", "DepartureStation", "Date", "dep_min"))
-    w = Window.partitionBy("Route", "DepartureStation", "Date").orderBy("dep_min")
-    gaps = t.select("Route", "dep_min", (F.col("dep_min") - F.lag("dep_min").over(w)).alias("gap"))
-    gaps = gaps.where(F.col("gap").isNotNull()).withColumn("hour", (F.col("dep_min") / 60).cast("int"))
-    return (
-        gaps.groupBy("Route", "hour")
-        .agg(_count().alias("gaps"), F.avg("gap").alias("mean_gap_min"), F.stddev_pop("gap").alias("sd_gap_min"))
-        .withColumn("cv", F.when(F.col("mean_gap_min") > 0, F.col("sd_gap_min") / F.col("mean_gap_min")))
+    keys = ["Route", "DepartureStation", "Date"]
+    t = with_clock_minutes(trips).where(_nonnull(*keys, "dep_min"))
+    minutes = t.groupBy(*keys, "dep_min").agg(_count().alias("c"))
+    w = Window.partitionBy(*keys).orderBy("dep_min")
+    step = minutes.withColumns(
+        {"_gap": F.col("dep_min") - F.lag("dep_min").over(w), "hour": (F.col("dep_min") / 60).cast("int")}
+    )
+    # Per minute row: (c - 1) gaps of 0, plus one gap to the previous minute when there is one.
+    n = F.col("c") - 1 + F.when(F.col("_gap").isNotNull(), 1).otherwise(0)
+    s1 = F.coalesce(F.col("_gap"), F.lit(0))
+    per_hour = step.groupBy("Route", "hour").agg(
+        F.sum(n).cast("decimal(38,0)").alias("_n"),
+        F.sum(s1).cast("decimal(38,0)").alias("_s1"),
+        F.sum(s1 * s1).cast("decimal(38,0)").alias("_s2"),
+    ).where(F.col("_n") > 0)
+    mean = F.col("_s1").cast("double") / F.col("_n").cast("double")
+    var_num = F.col("_n") * F.col("_s2") - F.col("_s1") * F.col("_s1")
+    sd = F.sqrt((var_num.cast("double")) / (F.col("_n").cast("double") * F.col("_n").cast("double")))
+    return per_hour.select(
+        "Route",
+        "hour",
+        F.col("_n").cast("bigint").alias("gaps"),
+        mean.alias("mean_gap_min"),
+        sd.alias("sd_gap_min"),
+        F.when(mean > 0, sd / mean).alias("cv"),
     )
 
 
