@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from transitflow.functions.labels import format_metric, processed_name
@@ -122,7 +124,7 @@ def test_headway_gaps_with_repeated_minutes(spark):
     from transitflow.schema import TRIP_SCHEMA
 
     clocks = ["08:00"] * 5 + ["08:10", "08:40", "09:05", "09:05"]
-    rows = [("f.csv", __import__("datetime").date(2024, 1, 1), "Bus", "R", c, "10:00", 1, "S", "T", 0) for c in clocks]
+    rows = [("f.csv", dt.date(2024, 1, 1), "Bus", "R", c, "10:00", 1, "S", "T", 0) for c in clocks]
     got = {r.hour: r for r in route_headway_regularity(spark.createDataFrame(rows, TRIP_SCHEMA)).collect()}
     mins = sorted(int(c[:2]) * 60 + int(c[3:]) for c in clocks)
     gaps = {}
