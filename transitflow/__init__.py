@@ -16,3 +16,9 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+from transitflow.operators.enrich import enrich_trips
+from transitflow.operators.summary import route_summary
+from transitflow.sources.csv_files import read_trip_file, read_trips
+
+__all__ = ["enrich_trips", "route_summary", "read_trip_file", "read_trips"]
