@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitflow.llm import language_id, lm_scoring, quality
+from transitflow.llm import language_id, lm_scoring, near_duplicates, quality
 from transitflow.sources.tables import load
 
 
@@ -49,3 +49,13 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = load(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), (~held_out).alias("learn"), "text")
     found = lm_scoring.score_texts(documents, "learn", keep=["doc_id", "held_out"])
     return found.select("row.*", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80% of their four-word shingles, directly or through others.
+
+    Columns: doc_id, n_shingles, component_id (smallest id of the group), kept (whether the document is that one).
+    """
+    found = near_duplicates.near_duplicate_groups(load(spark, data_dir, "documents"), "doc_id", words=4)
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))
+    return found.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
