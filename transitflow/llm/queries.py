@@ -6,12 +6,35 @@ digest row for each input row, unless its docstring says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitflow.llm import language_id, lm_scoring, near_duplicates, quality
+from transitflow.llm import (
+    chat_format,
+    decontamination,
+    language_id,
+    lm_scoring,
+    mixing,
+    near_duplicates,
+    quality,
+    token_counts,
+    url_filter,
+)
 from transitflow.sources.tables import load
 
+#: Tokens that a training sequence holds.
+TOKEN_LIMIT = 2048
+#: Site rules: host with its subdomains, start of the path, verdict.
+SITE_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 
 def _remainder(modulus: int, value: int) -> Column:
     """Whether the checksum of the document's id leaves this remainder; false for a null id."""
@@ -59,3 +82,74 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     found = near_duplicates.near_duplicate_groups(load(spark, data_dir, "documents"), "doc_id", words=4)
     kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))
     return found.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
+def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document under the lower-casing word tokenizer in the folder ``TOKENIZER_DIR``.
+
+    Columns: doc_id, n_bytes, n_tokens, over_limit (more than 2,048 tokens),
+    fit_chars (characters of the longest prefix within the limit).
+    """
+    documents = load(spark, data_dir, "documents").select("doc_id", "text")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = token_counts.count_tokens(documents, tokenizer, TOKEN_LIMIT, keep=["doc_id"])
+    return found.select("row.*", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"), "fit_chars")
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of 1.5 times the corpus takes of each document, sources weighted 5, 2, 1 in turn.
+
+    Columns: doc_id, size (words), source_size and target (of its source), taken.
+    """
+    documents = load(spark, data_dir, "documents")
+    sized = documents.select("doc_id", "source", mixing.document_size(F.col("text")).alias("size"), mixing.document_hash(F.col("doc_id")).alias("place"))
+    plan = mixing.mixing_plan(sized)
+    mixed = mixing.with_copies(sized, plan, F.col("source"), F.col("place"))
+    return mixed.select("row.doc_id", "row.size", "plan.source_size", "plan.target", (F.col("row.size") * F.col("copies")).alias("taken"))
+
+
+def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every crawled page by the longest of the site rules that fits its URL.
+
+    Columns: page_id, host, path, rule (null without one), verdict.
+    """
+    pages = load(spark, data_dir, "pages").select(F.col("page_id").alias("key"), "url")
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(pages, rules).withColumnRenamed("key", "page_id")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations for training and read them back.
+
+    ``turns`` has conv_id, turn, role and text. Columns: conv_id, n_turns,
+    turns_sha256 (of role and text of each turn, a line break after both),
+    loss_chars and loss_sha256 (of what the assistant says), formatted_chars.
+    """
+    parts = turns.select("conv_id", "turn", "role", chat_format.text_part(F.col("text")).alias("parts"))
+    done = chat_format.format_conversations(parts)
+    done = done.select("conv_id", "formatted", chat_format.read_turns(F.col("formatted")).alias("turns"), chat_format.read_loss(F.col("formatted"), F.col("loss_spans")).alias("loss"))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return done.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in ten-word passages of benchmark items.
+
+    Columns: doc_id, n_words, n_hit, n_items, items_sha256 (of the items' ids, joined by commas), contaminated.
+    """
+    found = decontamination.find_passages(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"), "doc_id")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
