@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitflow.llm.rows import column, keys_small_enough
+from transitflow.llm.rows import column, keys_small_enough, packed
 from transitflow.sources.workspace import ensure_checkpoint_dir
 
 #: Words in a hash that fingerprints are chosen from.
@@ -125,3 +125,10 @@ def find_passages(documents: DataFrame, items: DataFrame, key: str, text: str =
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
     )
+
+
+def without_passages(documents: DataFrame, items: DataFrame, key: str, text: str = "text", span: int = 10) -> DataFrame:
+    """``documents`` without the rows that hold a passage of ``items`` (see ``find_passages``)."""
+    found = find_passages(documents, items, key, text, span).where("n_hit > 0").select("text_hash").distinct()
+    source = documents.select(packed(documents).alias("row"), F.xxhash64(column(text).cast("string")).alias("text_hash"))
+    return source.join(keys_small_enough(found.checkpoint()), "text_hash", "left_anti").select("row.*")

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitflow.llm.rows import keys_small_enough
+from transitflow.llm.rows import column, keys_small_enough
 from transitflow.sources.workspace import ensure_checkpoint_dir
 
 #: Hash digits: ``LEVELS`` of ``BITS`` bits each.
@@ -95,3 +95,15 @@ def with_copies(df: DataFrame, plan: DataFrame, source: Column, place: Column) -
     plan = keys_small_enough(plan).select(F.struct("*").alias("plan"))
     copies = F.col("plan.rounds") + (F.col("_place") < F.col("plan.threshold")).cast("long")
     return rows.join(plan, F.col("_source").eqNullSafe(F.col("plan.source"))).select("row", "plan", copies.alias("copies"))
+
+
+def mixed_documents(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that the mix takes, with ``copies``, how often it repeats each.
+
+    ``documents`` has ``doc_id``, ``source`` and ``text``. A column of its own
+    called ``copies`` is replaced.
+    """
+    documents = documents.select(*[column(c) for c in documents.columns if c.lower() != "copies"])
+    place = document_hash(F.col("doc_id"))
+    plan = mixing_plan(documents.select("source", document_size(F.col("text")).alias("size"), place.alias("place")))
+    return with_copies(documents, plan, F.col("source"), place).where("copies > 0").select("row.*", "copies")

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitflow.llm.context_tree import TextStream
-from transitflow.llm.rows import column, keys_small_enough, measured
+from transitflow.llm.rows import column, keys_small_enough, measured, packed
 from transitflow.llm.words import mixed, word_hashes
 from transitflow.operators.components import components
 from transitflow.sources.workspace import ensure_checkpoint_dir
@@ -135,9 +135,10 @@ def near_duplicate_groups(df: DataFrame, key: str, text: str = "text", words: in
 
     Texts are linked if their sets of ``words``-word shingles have at least
     ``percent`` percent of their union in common. Returns, for each row,
-    ``key``, ``text_hash``, ``n_shingles`` and ``component_id``, the smallest
-    ``key`` in its group. A text without words, or null, is linked with
-    nothing. A null ``key`` joins a group but never names it.
+    ``key``, ``text_hash``, ``n_shingles``, ``group`` and ``component_id``, the
+    smallest ``key`` in its group. A text without words, or null, is linked
+    with nothing and has no group. A null ``key`` joins a group but never
+    names it.
     """
     ensure_checkpoint_dir(df.sparkSession)
     fields = "n long, class long, one array<long>, two array<long>, s1 long, s2 long"
@@ -180,8 +181,32 @@ def near_duplicate_groups(df: DataFrame, key: str, text: str = "text", words: in
 
     names = classes.select("class", "least").join(groups, F.col("class") == F.col("node"), "left").select("class", "least", F.coalesce("component", "class").alias("component"))
     smallest = names.groupBy("component").agg(F.min("least").alias("component_id"))
-    names = names.join(smallest, "component").select("class", "component_id")
+    names = names.join(smallest, "component").select("class", F.col("component").alias("group"), "component_id")
     plain = signed.select("key", "text_hash", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("class")).alias("class"))
     return plain.join(names, "class", "left").select(
-        F.col("key").alias(key), "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id")
+        F.col("key").alias(key), "text_hash", "n_shingles", "group", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id")
     )
+
+
+def without_near_duplicates(df: DataFrame, key: str, text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """``df`` with one row of each group of near-duplicates, that with the smallest ``key``.
+
+    Rows without words all stay. Of rows with the same ``key`` and text, one stays.
+    """
+    found = near_duplicate_groups(df, key, text, words, percent).where(F.col("group").isNotNull())
+    row = F.struct(column(key).isNull().alias("last"), column(key).alias("key"), "text_hash")
+    rows = found.groupBy("group", row.alias("row")).agg(F.count("*").alias("times")).checkpoint()
+    first = rows.groupBy("group").agg(F.min("row").alias("first"))
+    rows = rows.join(first, "group").withColumn("stays", F.col("row") == F.col("first"))
+    marks = rows.where(~F.col("stays") | (F.col("times") > 1)).select("row.key", "row.text_hash", "stays").checkpoint()
+
+    source = df.select(packed(df).alias("row"), column(key).alias("_key"), F.xxhash64(column(text).cast("string")).alias("_hash"))
+
+    def same(marks: DataFrame) -> tuple[DataFrame, Column]:
+        return keys_small_enough(marks), (F.col("_hash") == F.col("text_hash")) & F.col("_key").eqNullSafe(F.col("key"))
+
+    kept = source.join(*same(marks), "left_anti")
+    repeated = marks.where("stays")
+    if not repeated.isEmpty():
+        kept = kept.unionAll(source.join(*same(repeated), "left_semi").dropDuplicates(["_key", "_hash"]))
+    return kept.select("row.*")

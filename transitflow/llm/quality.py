@@ -97,3 +97,8 @@ def judge_quality(df: DataFrame, model: QualityModel, keep: Sequence[str] | None
     return perplexities(df, model, keep=kept).select(
         "row", "perplexity", highest.alias("highest"), (F.col("perplexity") <= highest).alias("accepted")
     )
+
+
+def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that a model of those called good in ``labels`` accepts."""
+    return judge_quality(documents, learn_quality(documents, labels)).where("accepted").select("row.*")

@@ -21,6 +21,7 @@ from transitflow.llm import (
     quality,
     token_counts,
     url_filter,
+    vector_duplicates,
 )
 from transitflow.sources.tables import load
 
@@ -153,3 +154,12 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def link_near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups among embeddings of one label with a cosine of at least 0.98.
+
+    Columns: vec_id, n_links, component_id (smallest id of the group), kept (whether the vector is that one).
+    """
+    found = vector_duplicates.near_duplicate_vectors(load(spark, data_dir, "embeddings"), "vec_id", "embedding", "label")
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))

@@ -29,14 +29,15 @@ def measured(
     measure: Callable[[pa.Array], Sequence[pa.Array]],
     fields: str,
     keep: Sequence[str] | None = None,
+    kind: str = "string",
 ) -> DataFrame:
     """``(row, *fields)``: what ``measure`` finds for the text of each row.
 
     ``row`` holds the columns named in ``keep``, or all of them; one output row
     for each input row. ``measure`` gets the texts of a batch and returns one
-    array for each of ``fields``.
+    array for each of ``fields``. ``kind`` is the type they read ``text`` as.
     """
-    source = df.select(packed(df, keep).alias("row"), column(text).cast("string").alias("text"))
+    source = df.select(packed(df, keep).alias("row"), column(text).cast(kind).alias("text"))
     added = T._parse_datatype_string(fields)
     schema = T.StructType([source.schema["row"], *added.fields])
 
