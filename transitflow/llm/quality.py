@@ -33,11 +33,12 @@ class QualityModel:
     limit: float = float("inf")
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        """Perplexity of a byte of each text, its end included."""
+        """Perplexity of a byte of each text, its end included, under each model of the scorer."""
         if self.scorer is None:
-            return [pa.array(np.ones(len(texts)))]
+            return [pa.array([[1.0]] * len(texts), pa.list_(pa.float64()))]
         bits, lengths = self.scorer(texts)
-        return [pa.array(np.exp2(-bits / (lengths + 1)))]
+        found = np.exp2(-bits.reshape(len(texts), -1) / (lengths + 1)[:, None])
+        return [pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), found.shape[1]).cast(pa.list_(pa.float64()))]
 
     def limit_of(self, language: Column) -> Column:
         """Highest accepted perplexity for the language in a column."""
@@ -49,9 +50,9 @@ class QualityModel:
 
 
 def perplexities(df: DataFrame, model: QualityModel, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
-    """``(row, perplexity)`` for every row; a null text counts as empty."""
+    """``(row, perplexity)`` for every row, one value for each model; a null text counts as empty."""
     shared = df.sparkSession.sparkContext.broadcast(model)
-    return measured(df, text, lambda texts: shared.value(texts), "perplexity double", keep)
+    return measured(df, text, lambda texts: shared.value(texts), "perplexity array<double>", keep)
 
 
 def learn_quality(
@@ -75,13 +76,23 @@ def learn_quality(
     )
     trusted = documents.select("doc_id", "lang", "text").join(keys_small_enough(good), "doc_id", "left_semi")
     trusted = trusted.where(F.length("text") > 0)
-    depth, counts = load_counts(gram_counts(trusted.select(F.lit("all").alias("label"), "text"), depth, lower=False), depth)
-    if not counts:
+    # Copies of a text fall into one half, so neither half's model knows the other's texts.
+    trusted = trusted.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int"))
+    depth, halves = load_counts(gram_counts(trusted.select(F.col("half").alias("label"), "text"), depth, lower=False), depth)
+    if not halves:
         return QualityModel(None)
-    (grams, n), = counts.values()
+    grams, n = (np.concatenate(part) for part in zip(*halves.values()))
     tree = ContextTree(grams, n, depth, Alphabet(grams, n, symbols), max_contexts=100_000)
-    model = QualityModel(Scorer(tree, smoothed_tables(tree, tree.counted(grams, n, kinds=True)), lower=False))
-    found = perplexities(trusted, model, keep=["lang"]).select(F.col("row.lang").alias("lang"), "perplexity")
+
+    def smoothed(grams: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
+        return smoothed_tables(tree, tree.counted(grams, n, kinds=True))
+
+    model = QualityModel(Scorer(tree, smoothed(grams, n), lower=False))
+    # A text that a model has learned is predicted too well to set a limit, so each half judges the other.
+    others = [smoothed(*halves.get(other, (grams, n))) for other in ("1", "0")]
+    judge = QualityModel(Scorer(tree, [np.stack(level, axis=-1) for level in zip(*others)], lower=False))
+    found = perplexities(trusted, judge, keep=["lang", "half"])
+    found = found.select(F.col("row.lang").alias("lang"), F.get("perplexity", F.col("row.half")).alias("perplexity"))
     at = F.percentile_approx("perplexity", quantile, 10_000).alias("limit")
     # One row for each language, and one over all of them.
     rows = found.groupingSets([[F.col("lang")], []], "lang").agg(F.grouping("lang").alias("over_all"), at).collect()
@@ -94,7 +105,8 @@ def judge_quality(df: DataFrame, model: QualityModel, keep: Sequence[str] | None
     """``(row, perplexity, highest, accepted)`` for every row of ``df``, which has ``lang`` and ``text``."""
     kept = None if keep is None else list(dict.fromkeys([*keep, "lang"]))
     highest = model.limit_of(F.col("row").getField("lang"))
-    return perplexities(df, model, keep=kept).select(
+    found = perplexities(df, model, keep=kept).select("row", F.get("perplexity", F.lit(0)).alias("perplexity"))
+    return found.select(
         "row", "perplexity", highest.alias("highest"), (F.col("perplexity") <= highest).alias("accepted")
     )
 
