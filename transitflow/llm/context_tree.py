@@ -29,7 +29,9 @@ from pyspark.sql import functions as F
 #: Marks the end of a text and everything before its start; never a byte of UTF-8.
 END = 0xFF
 #: Positions worked on at once, which bounds the memory of a task.
-BLOCK = 1 << 21
+BLOCK = 1 << 19
+#: Distinct runs that a task holds before it adds up equal ones.
+MERGED = 3_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -118,10 +120,10 @@ def gram_counts(texts: DataFrame, depth: int, lower: bool = True) -> DataFrame:
                 for a, b in stream.blocks():
                     grams = stream.context(a, b, depth, _RAW, 256) * 256 + stream.symbols[a:b]
                     held.setdefault(label, []).append(np.unique(grams, return_counts=True))
-                if sum(len(k) for k, _ in held[label]) > 4 * BLOCK:
-                    held[label] = [_combined(held[label])]
-                    if len(held[label][0][0]) > 2 * BLOCK:
-                        yield rows(label)
+                    if sum(len(k) for k, _ in held[label]) > MERGED:
+                        held[label] = [_combined(held[label])]
+                        if len(held[label][0][0]) > MERGED // 2:
+                            yield rows(label)
         for label in list(held):
             yield rows(label)
 
@@ -143,13 +145,11 @@ def load_counts(grams: DataFrame, depth: int, max_grams: int = 8_000_000) -> tup
         grams = grams.groupBy("label", shorter.alias("gram")).agg(F.sum("n").alias("n")).checkpoint()
         depth -= 1
     table = grams.toArrow().combine_chunks()
-    labels = table["label"].to_pandas()
+    labels = table["label"].combine_chunks().dictionary_encode()
+    index = labels.indices.fill_null(-1).to_numpy(zero_copy_only=False)
     keys, n = table["gram"].to_numpy(), table["n"].to_numpy()
-    out = {}
-    for label in sorted(labels.dropna().unique()) + [None] * bool(labels.isna().any()):
-        mine = (labels.isna() if label is None else labels == label).to_numpy()
-        out[label] = (keys[mine], n[mine])
-    return depth, out
+    names = {i: label for i, label in enumerate(labels.dictionary.to_pylist())} | ({-1: None} if -1 in index else {})
+    return depth, {label: (keys[index == i], n[index == i]) for i, label in sorted(names.items(), key=lambda x: str(x[1]))}
 
 
 class Alphabet:
@@ -184,14 +184,17 @@ class ContextTree:
     #: Contexts up to this depth are looked up in one step.
     DIRECT = 3
 
-    def __init__(self, grams: np.ndarray, n: np.ndarray, depth: int, alphabet: Alphabet, max_contexts: int = 200_000):
+    def __init__(self, grams: np.ndarray, n: np.ndarray, depth: int, alphabet: Alphabet, max_contexts: int = 120_000):
         size, self.depth, self.alphabet = alphabet.size, depth, alphabet
         code, _ = self._digits(grams)
-        found = [np.unique(code // size ** (depth - d), return_inverse=True) for d in range(depth + 1)]
-        totals = [np.bincount(row, weights=n) for _, row in found]
+        found, totals = [], []
+        for d in range(depth + 1):
+            contexts, row = np.unique(code // size ** (depth - d), return_inverse=True)
+            found.append(contexts)
+            totals.append(np.bincount(row, weights=n))
         ranked = np.sort(np.concatenate(totals))[::-1]
         least = ranked[max_contexts] + 1 if len(ranked) > max_contexts else 0
-        self.contexts = [c[(t >= least) | (d == 0)] for d, ((c, _), t) in enumerate(zip(found, totals))]
+        self.contexts = [c[(t >= least) | (d == 0)] for d, (c, t) in enumerate(zip(found, totals))]
         self.parent = [np.searchsorted(self.contexts[d - 1], c // size) if d else np.zeros(len(c), int) for d, c in enumerate(self.contexts)]
         self.first = np.cumsum([0] + [len(c) for c in self.contexts])
         self.counts = self.counted(grams, n)
@@ -220,7 +223,7 @@ class ContextTree:
             row = np.minimum(np.searchsorted(contexts, here), max(len(contexts) - 1, 0))
             mine = contexts[row] == here if len(contexts) else np.zeros(len(here), bool)
             cells = row[mine] * size + then[mine]
-            out.append(np.bincount(cells, weights=None if weight is None else weight[mine], minlength=len(contexts) * size).reshape(-1, size).astype(float))
+            out.append(np.bincount(cells, weights=None if weight is None else weight[mine], minlength=len(contexts) * size).reshape(-1, size).astype(np.float32))
         return out
 
     def direct(self) -> np.ndarray:

@@ -6,6 +6,8 @@ import numpy as np
 
 from transitflow.llm.context_tree import ContextTree
 
+_LOG_HALF = np.log(0.5)
+
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """Natural log of the gamma function for ``x >= 0.5`` (Stirling's series after eight shifts)."""
@@ -22,7 +24,7 @@ def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     zeros, ones = [], []
     width = size // 2
     while width:
-        halves = counts.reshape(rows, -1, 2, width).sum(axis=3)
+        halves = counts.reshape(rows, -1, 2, width).sum(axis=3, dtype=float)
         zeros.append(halves[:, :, 0])
         ones.append(halves[:, :, 1])
         width //= 2
@@ -37,25 +39,25 @@ def weighted_tables(tree: ContextTree) -> list[np.ndarray]:
     of stopping there against going deeper follows from how well either coded
     the training text. A context without deeper statistics stops.
     """
-    log_half = np.log(0.5)
-    estimate, stop = [], []
+    inner = tree.alphabet.size - 1
+    estimate = [np.empty((len(c), inner), dtype=np.float32) for c in tree.contexts]
+    stop = [np.ones((len(c), inner), dtype=np.float32) for c in tree.contexts]
     below = None
     for d in range(tree.depth, -1, -1):
-        zeros, ones = _decisions(tree.counts[d])
-        own = _block_probability(zeros, ones)
-        estimate.append(((ones + 0.5) / (zeros + ones + 1)).astype(np.float32))
-        if below is None:
-            weighted, halt = own, np.ones_like(own)
-        else:
-            # Contexts too rare for a row of their own count as one more child.
-            deeper, rest_zeros, rest_ones = below
-            deeper += _block_probability(zeros - rest_zeros, ones - rest_ones)
-            weighted = np.logaddexp(log_half + own, log_half + deeper)
-            halt = np.exp(log_half + own - weighted)
-        stop.append(halt.astype(np.float32))
-        if d:
-            below = tuple(_added(x, tree.parent[d], len(tree.contexts[d - 1])) for x in (weighted, zeros, ones))
-    estimate, stop = estimate[::-1], stop[::-1]
+        above = [np.zeros((len(tree.contexts[d - 1]), inner)) for _ in range(3)] if d else []
+        for part in _parts(len(tree.contexts[d])):
+            zeros, ones = _decisions(tree.counts[d][part])
+            weighted = own = _block_probability(zeros, ones)
+            estimate[d][part] = (ones + 0.5) / (zeros + ones + 1)
+            if below is not None:
+                # Contexts too rare for a row of their own count as one more child.
+                deeper, listed_zeros, listed_ones = (x[part] for x in below)
+                deeper = deeper + _block_probability(np.maximum(zeros - listed_zeros, 0), np.maximum(ones - listed_ones, 0))
+                weighted = np.logaddexp(_LOG_HALF + own, _LOG_HALF + deeper)
+                stop[d][part] = np.exp(_LOG_HALF + own - weighted)
+            for total, rows in zip(above, (weighted, zeros, ones)):
+                _add_to_parents(total, rows, tree.parent[d][part])
+        below = above
 
     tables = []
     reach, mixed = np.ones_like(stop[0]), np.zeros_like(stop[0])
@@ -64,22 +66,27 @@ def weighted_tables(tree: ContextTree) -> list[np.ndarray]:
             up = tree.parent[d]
             mixed = (mixed + reach * stop[d - 1] * estimate[d - 1])[up]
             reach = (reach * (1 - stop[d - 1]))[up]
-        tables.append(_symbol_bits(mixed + reach * estimate[d]))
+        table = np.empty((len(reach), inner + 1), dtype=np.float32)
+        for part in _parts(len(table)):
+            table[part] = _symbol_bits(mixed[part] + reach[part] * estimate[d][part])
+        tables.append(table)
     return tables
 
 
+def _parts(rows: int) -> list[slice]:
+    """Slices that keep temporary tables small."""
+    return [slice(i, i + 8192) for i in range(0, rows, 8192)]
+
+
 def _block_probability(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log of the Krichevsky-Trofimov probability of a sequence with these counts."""
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1)
 
 
-def _added(rows: np.ndarray, parent: np.ndarray, parents: int) -> np.ndarray:
-    """Sum of the rows of each parent; ``parent`` is sorted."""
-    out = np.zeros((parents, rows.shape[1]))
-    if len(rows):
-        cuts = np.flatnonzero(np.concatenate([[True], parent[1:] != parent[:-1]]))
-        out[parent[cuts]] = np.add.reduceat(rows, cuts, axis=0)
-    return out
+def _add_to_parents(totals: np.ndarray, rows: np.ndarray, parent: np.ndarray) -> None:
+    """Add each row to its parent's; ``parent`` is sorted."""
+    cuts = np.flatnonzero(np.concatenate([[True], parent[1:] != parent[:-1]]))
+    totals[parent[cuts]] += np.add.reduceat(rows, cuts, axis=0)
 
 
 def _symbol_bits(one: np.ndarray) -> np.ndarray:

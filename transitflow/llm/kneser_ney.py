@@ -27,10 +27,11 @@ def smoothed_tables(tree: ContextTree, counts: list[np.ndarray]) -> list[np.ndar
     shorter = np.full((1, tree.alphabet.size), 1 / tree.alphabet.size)
     tables = []
     for d, seen in enumerate(counts):
+        seen = seen.astype(float)
         below = shorter[tree.parent[d]] if d else shorter
         taken = np.minimum(_discounts(seen)[np.minimum(seen, 3).astype(int)], seen)
         total = seen.sum(axis=1, keepdims=True)
         p = (seen - taken + taken.sum(axis=1, keepdims=True) * below) / np.maximum(total, 1)
         shorter = np.where(total > 0, p, below)
-        tables.append(np.log2(shorter))
+        tables.append(np.log2(shorter).astype(np.float32))
     return tables

@@ -9,7 +9,7 @@ by word, and only their counts return to the batches.
 
 from __future__ import annotations
 
-import uuid
+import secrets
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -54,7 +54,7 @@ def score_texts(df: DataFrame, learn: str, text: str = "text", keep: list[str] |
     row = source.schema["row"].dataType
     texts = T.StructType([T.StructField("row", row), T.StructField("words", T.LongType()), T.StructField("score", T.DoubleType())])
     schema = T._parse_datatype_string(
-        "batch string, learned long, learned_texts long, words binary, dictionary array<struct<word: long, n: long>>"
+        "batch long, learned long, learned_texts long, words binary, dictionary array<struct<word: long, n: long>>"
     ).add("texts", T.ArrayType(texts))
 
     def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +74,7 @@ def score_texts(df: DataFrame, learn: str, text: str = "text", keep: list[str] |
             )
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([uuid.uuid4().hex]),
+                    pa.array([secrets.randbits(63)]),
                     pa.array([int(mine.sum())]),
                     pa.array([int(learned.sum())]),
                     pa.array([index.astype(np.int32).tobytes()], pa.binary()),

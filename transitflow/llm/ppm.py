@@ -18,6 +18,7 @@ def matched_tables(tree: ContextTree, counts: list[np.ndarray]) -> list[np.ndarr
     shorter = np.full((1, tree.alphabet.size), 1 / tree.alphabet.size)
     tables = []
     for d, seen in enumerate(counts):
+        seen = seen.astype(float)
         below = shorter[tree.parent[d]] if d else shorter
         kinds, total = (seen > 0).sum(axis=1, keepdims=True), seen.sum(axis=1, keepdims=True)
         unseen = np.where(seen > 0, 0, below)
@@ -26,5 +27,5 @@ def matched_tables(tree: ContextTree, counts: list[np.ndarray]) -> list[np.ndarr
         escape = np.where(left > 0, kinds / np.maximum(total + kinds, 1), 0)
         p = (1 - escape) * seen / np.maximum(total, 1) + escape * unseen / np.where(left > 0, left, 1)
         shorter = np.where(total > 0, p, below)
-        tables.append(np.log2(shorter))
+        tables.append(np.log2(shorter).astype(np.float32))
     return tables

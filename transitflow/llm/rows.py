@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 
 #: Most rows of one number each that a join sends to every executor (about 32 MB).
 BROADCAST_ROWS = 2_000_000
+#: About how much text is measured at once, which bounds the memory of a task.
+SLICE_BYTES = 8_000_000
 
 
 def column(name: str) -> Column:
@@ -43,9 +45,10 @@ def measured(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = measure(batch.column("text")) if batch.num_rows else None
-            if found is not None:
-                yield pa.RecordBatch.from_arrays([batch.column("row"), *found], names=["row", *added.names])
+            rows = max(1, int(batch.num_rows * SLICE_BYTES / max(batch.column("text").nbytes, 1)))
+            for first in range(0, batch.num_rows, rows):
+                part = batch.slice(first, rows)
+                yield pa.RecordBatch.from_arrays([part.column("row"), *measure(part.column("text"))], names=["row", *added.names])
 
     return source.mapInArrow(run, schema)
 
