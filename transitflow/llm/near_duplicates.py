@@ -5,17 +5,19 @@ computed; a table key combines one pair of each, so eight and eight pairs (32
 hash functions) give 64 keys of four hash values, which would otherwise take
 256. At a similarity of 0.8, two documents share a key with a chance of 99.9%.
 
-Documents with the same set form one class, and only classes are compared.
-Members of a bucket are first held against one of them, in a few turns with
-another one each time; what these links join needs no further comparison. Then
-every pair in a bucket that is still apart is tried. Groups of copies of any
-size therefore cost one comparison per member, not one per pair. Every link is
-confirmed on the full sets.
+Documents with the same set form one class, and only classes are compared. In
+each turn, every bucket names one member: first the most central one, which is
+often what the others were copied from, then a random one. A class is compared
+with those of its up to 64 buckets' members that are most like it and not yet
+in its group, and the links join groups. Turns go on until one finds no link.
+Groups of copies of any size therefore cost a few comparisons per member, not
+one per pair. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +34,13 @@ from transitflow.sources.workspace import ensure_checkpoint_dir
 PAIRS = 8
 _FACTORS = mixed(np.arange(1000, 1000 + 4 * PAIRS)) | np.uint64(1)
 _PLACES = mixed(np.arange(2000, 2064)) | np.uint64(1)
-#: Of 32 four-bit parts of the hash values, how many may differ. At a similarity
-#: of 0.8, six do on average, and more than 16 for one pair of documents in 100,000.
-MAX_PARTS_APART = 16
-#: Comparisons with a single member of each bucket before all pairs still apart are tried.
-TURNS = 3
+#: Sketch of a set: its least hash in each of 128 ranges, in four bits, or 0 for
+#: an empty range. The share of equal ranges estimates the similarity.
+SKETCH = [f"s{i}" for i in range(8)]
+#: Standard deviations by which an estimate may miss the similarity; linked sets do once in 300,000 pairs.
+MARGIN = 4.5
+#: Partners that a class is compared with in a turn.
+PARTNERS = 8
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +73,7 @@ def _set_ids(shingles: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 
 
 def _signatures(texts: pa.Array, words: int) -> list[pa.Array]:
-    """Set size, set number, both collections of MinHash pairs and two numbers of four-bit parts."""
+    """Set size, set number, both collections of MinHash pairs and the sketch."""
     shingles, firsts = shingle_sets(texts, words)
     sizes = np.diff(firsts)
     filled = sizes > 0
@@ -81,26 +85,38 @@ def _signatures(texts: pa.Array, words: int) -> list[pa.Array]:
         if filled.any():
             least[filled, f] = np.minimum.reduceat(values, firsts[:-1][filled])
     pairs = mixed(least[:, ::2] ^ mixed(least[:, 1::2])).view(np.int64)
-    parts = (mixed(least) & np.uint64(15)) << np.tile(np.arange(0, 64, 4, dtype=np.uint64), 2)
     lists = [pa.FixedSizeListArray.from_arrays(pa.array(half.ravel()), PAIRS).cast(pa.list_(pa.int64())) for half in (pairs[:, :PAIRS], pairs[:, PAIRS:])]
-    sketch = [pa.array(np.bitwise_or.reduce(half, axis=1).view(np.int64)) for half in (parts[:, :16], parts[:, 16:])]
-    return [pa.array(sizes), pa.array(_set_ids(shingles, firsts)), *lists, *sketch]
+    return [pa.array(sizes), pa.array(_set_ids(shingles, firsts)), *lists, *_sketches(shingles, sizes)]
+
+
+def _sketches(shingles: np.ndarray, sizes: np.ndarray) -> list[pa.Array]:
+    """The columns ``SKETCH``; shingles are ascending within a text, so the first in a range is the least."""
+    span = np.repeat(np.arange(len(sizes)), sizes) * 128 + (shingles >> np.uint64(57)).astype(np.int64)
+    first = np.flatnonzero(np.diff(span, prepend=-1))
+    span, four_bits = span[first], shingles[first] % np.uint64(15) + np.uint64(1)
+    out = np.zeros(len(sizes) * 8, dtype=np.uint64)
+    np.add.at(out, span // 16, four_bits << (span % 16 * 4).astype(np.uint64))
+    return [pa.array(c) for c in out.reshape(-1, 8).T.copy().view(np.int64)]
+
+
+def _ranges(number: Column) -> Column:
+    """How many of the 16 groups of four bits are not 0."""
+    some = number.bitwiseOR(F.shiftrightunsigned(number, 1))
+    some = some.bitwiseOR(F.shiftrightunsigned(some, 2))
+    return F.bit_count(some.bitwiseAND(F.lit(0x1111111111111111)))
 
 
 def _parts_apart(x: str, y: str) -> Column:
-    """In how many of their 32 four-bit parts two sketches differ."""
-    out = F.lit(0)
-    for half in ("s1", "s2"):
-        d = F.col(f"{x}.{half}").bitwiseXOR(F.col(f"{y}.{half}"))
-        any_bit = d.bitwiseOR(F.shiftrightunsigned(d, 1)).bitwiseOR(F.shiftrightunsigned(d, 2)).bitwiseOR(F.shiftrightunsigned(d, 3))
-        out = out + F.bit_count(any_bit.bitwiseAND(F.lit(0x1111111111111111)))
-    return out
+    """In how many ranges two sketches differ."""
+    return sum((_ranges(F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}"))) for s in SKETCH), F.lit(0))
 
 
 def _may_link(x: str, y: str, percent: int) -> Column:
     """Whether two sets are close enough in size and sketch to be compared."""
     n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (_parts_apart(x, y) <= MAX_PARTS_APART)
+    filled = sum((_ranges(F.col(f"{x}.{s}").bitwiseOR(F.col(f"{y}.{s}"))) for s in SKETCH), F.lit(0))
+    p = 1 - percent / 100
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (_parts_apart(x, y) <= p * filled + MARGIN * F.sqrt(p * (1 - p) * filled))
 
 
 def _sets(df: DataFrame, text: str, words: int, wanted: DataFrame) -> DataFrame:
@@ -141,41 +157,44 @@ def near_duplicate_groups(df: DataFrame, key: str, text: str = "text", words: in
     names it.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    fields = "n long, class long, one array<long>, two array<long>, s1 long, s2 long"
+    fields = "n long, class long, one array<long>, two array<long>, " + ", ".join(f"{s} long" for s in SKETCH)
     source = df.select(column(key).alias("key"), column(text).cast("string").alias("text")).withColumn("text_hash", F.xxhash64("text"))
     signed = measured(source, "text", lambda texts: _signatures(texts, words), fields, keep=["key", "text_hash"])
     signed = signed.select("row.*", *fields.replace(",", "").split()[::2]).checkpoint()
 
-    classes = signed.where("n > 0").groupBy("class", "n", "s1", "s2").agg(F.min("key").alias("least"), F.min("text_hash").alias("text_hash"), F.min("one").alias("one"), F.min("two").alias("two"))
+    classes = signed.where("n > 0").groupBy("class", "n", *SKETCH).agg(F.min("key").alias("least"), F.min("text_hash").alias("text_hash"), F.min("one").alias("one"), F.min("two").alias("two"))
     classes = classes.checkpoint()
-    keyed = classes.select("class", "n", "s1", "s2", "two", F.posexplode("one").alias("i", "a"))
-    keyed = keyed.select("class", "n", "s1", "s2", "i", "a", F.posexplode("two").alias("j", "b"))
-    keyed = keyed.select(F.xxhash64("i", "j", "a", "b").alias("bucket"), "class", "n", "s1", "s2")
-    shared = keyed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket").checkpoint()
-    members = keyed.join(keys_small_enough(shared), "bucket", "left_semi").checkpoint()
+    keyed = classes.select("class", "two", F.posexplode("one").alias("i", "a"))
+    keyed = keyed.select("class", "i", "a", F.posexplode("two").alias("j", "b"))
+    keyed = keyed.select(F.xxhash64("i", "j", "a", "b").alias("bucket"), "class")
+    shared = keyed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").checkpoint()
+    members = keyed.join(keys_small_enough(shared), "bucket").checkpoint()
+    # What many copies were made from shares more buckets with them than they do with each other.
+    central = members.groupBy("class").agg(F.sum("members").alias("central"))
+    members = members.drop("members").join(central.join(classes.select("class", "n", *SKETCH), "class"), "class").checkpoint()
 
     wanted = classes.join(members.select("class").distinct(), "class", "left_semi").select("text_hash").distinct()
     sets = _sets(df, text, words, wanted.checkpoint()).checkpoint()
     links = None
     groups = members.select(F.col("class").alias("node"), F.col("class").alias("component")).limit(0)
-    for turn in range(TURNS + 1):
+    for turn in count():
         placed = members.join(groups, members["class"] == groups["node"], "left").select(
             *members.columns, F.coalesce("component", "class").alias("component")
         )
-        mine = F.struct("class", "n", "s1", "s2", "component")
+        mine = F.struct("class", "n", *SKETCH, "component")
         x = placed.select("bucket", mine.alias("x"))
-        if turn < TURNS:
-            y = placed.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("class", F.lit(turn)).alias("order"), mine.alias("y"))).alias("y")).select("bucket", "y.y")
-        else:
-            y = x.withColumnRenamed("x", "y")
+        # First the most central member of a bucket, then any other one.
+        first = F.struct(-F.col("central") if turn == 0 else F.lit(0), F.xxhash64("bucket", "class", F.lit(turn)))
+        y = placed.groupBy("bucket").agg(F.min_by(mine, first).alias("y"))
         apart = (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent)
-        pairs = x.join(y, "bucket").where(apart & (F.col("x.class") < F.col("y.class") if turn == TURNS else F.lit(True)))
-        pairs = pairs.select(F.col("x.class").alias("x"), F.col("y.class").alias("y"))
-        # One comparison for each member and turn, then all that are left.
-        pairs = pairs.groupBy("x").agg(F.min("y").alias("y")) if turn < TURNS else pairs.distinct()
+        near = F.struct(_parts_apart("x", "y").alias("apart"), F.col("y.class").alias("y"))
+        pairs = x.join(y, "bucket").where(apart).select(F.col("x.class").alias("x"), near.alias("y"))
+        # A class is in 64 buckets at most; the partners most like it are tried.
+        pairs = pairs.groupBy("x").agg(F.slice(F.sort_array(F.collect_set("y")), 1, PARTNERS).alias("y"))
+        pairs = pairs.select("x", F.explode("y.y").alias("y"))
         found = _confirmed(pairs, sets, percent).checkpoint()
         if found.isEmpty():
-            continue
+            break
         links = found if links is None else links.unionAll(found)
         groups = components(links)
 
