@@ -71,33 +71,20 @@ def heavy_od_pairs(trips: DataFrame, min_share: float = 0.01, slack: float = 0.0
 def stratified_sample(trips: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataFrame:
     """Keep each row independently with probability ``fraction``, reproducibly.
 
-    Identical lines are grouped with their multiplicity ``c``; copy ``i``
-    of a line is kept when ``unit_draw(seed, line, i) < fraction``. The
-    number of kept copies is drawn in the JVM without expanding all ``c``
-    copies: exactly for ``c`` up to 4096, and from a normal approximation
-    of the binomial above, so a line repeated millions of times costs the
-    same as any other. Every stratum (each Route value, NULL included) is
-    thus sampled at the same rate.
+    Identical lines are grouped with their multiplicity; copy ``i`` of a line
+    is kept when ``unit_draw(seed, line, i) < fraction``. The copies of a
+    line are drawn in chunks, so a line repeated millions of times is spread
+    over many rows. Every stratum (each Route value, NULL included) is thus
+    sampled at the same rate.
     """
     cols = trips.columns
     lines = trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
     key = F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in cols])
-    lines = lines.withColumn("_key", key)
-    c = F.col("_c")
-    exact = F.aggregate(
-        F.sequence(F.lit(1), F.least(c, F.lit(4096)).cast("int")),
-        F.lit(0),
-        lambda acc, i: acc + F.when(unit_draw(seed, F.col("_key"), i) < fraction, 1).otherwise(0),
-    )
-    # Irwin-Hall: twelve uniform draws minus six approximate a standard normal.
-    z = sum((unit_draw(seed, F.col("_key"), F.lit(-k)) for k in range(1, 13)), F.lit(0.0)) - 6.0
-    mean = c * fraction
-    sd = F.sqrt(c * fraction * (1 - fraction))
-    approx = F.greatest(F.lit(0), F.least(c, F.round(mean + z * sd))).cast("int")
-    kept = F.when(c <= 4096, exact).otherwise(approx)
-    return lines.withColumn("_kept", kept).where(F.col("_kept") > 0).select(
-        *cols, F.explode(F.array_repeat(F.lit(1), F.col("_kept"))).alias("_copy")
-    ).select(*cols)
+    chunks = F.sequence(F.lit(1).cast("bigint"), F.col("_c"), F.lit(4096).cast("bigint"))
+    lines = lines.select("*", key.alias("_key"), F.explode(chunks).alias("_first"))
+    copies = F.sequence(F.col("_first"), F.least(F.col("_c"), F.col("_first") + 4095))
+    kept = F.filter(copies, lambda i: unit_draw(seed, F.col("_key"), i.cast("int")) < fraction)
+    return lines.select(*cols, F.explode(kept).alias("_copy")).select(*cols)
 
 
 def stratum_counts(df: DataFrame, by: str = "Route") -> DataFrame:

@@ -31,7 +31,7 @@ def _to_smaller_neighbours(links: DataFrame) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node that has a link to another one.
+    """``(node, component)`` for every node that can reach a smaller one.
 
     ``links`` has two columns of one ordered type, whatever their names; their
     order, repeats, self-links and nulls do not matter. ``component`` is the

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from transitflow.functions.clock import elapsed_minutes, render_clock, repair_clock, with_clock_minutes
 from transitflow.functions.labels import OFF_PEAK, PEAK, delay_category
-from transitflow.sources.workspace import ensure_checkpoint_dir
 
 
 def normalize_clocks(
@@ -58,17 +57,13 @@ def with_peak_label(
     by: Sequence[str] = (),
     passengers: str = "Passengers",
     out: str = "peakHours",
-    max_broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
     """Label each row against the mean load of the input or of its group.
 
     Below the mean is off-peak; otherwise, including NULL loads and groups
     without any load, the row is peak. With ``by`` empty the mean is a scalar
     subquery computed once. With ``by`` it is a grouped mean joined back on
-    the keys: the mean table (one row per file, say) is materialised and
-    counted, and broadcast when it has at most ``max_broadcast_rows`` rows,
-    so the trips are never shuffled to attach it; a larger table falls back
-    to a shuffled join with AQE's skew handling.
+    the keys; Spark broadcasts it if its measured size allows.
     """
     p = F.col(passengers)
     if not by:
@@ -76,24 +71,11 @@ def with_peak_label(
         return df.withColumn(out, F.when(p < mean, OFF_PEAK).otherwise(PEAK))
     keys = list(by)
     means = df.groupBy(*keys).agg(F.avg(p).alias("__mean_load"))
-    labelled = df.join(broadcast_if_bounded(means, max_broadcast_rows), keys, "left")
+    labelled = df.join(means, keys, "left")
     label = F.when(p < F.col("__mean_load"), OFF_PEAK).otherwise(PEAK)
     return labelled.withColumn(out, label).select(*df.columns, out)
 
 
-def broadcast_if_bounded(small: DataFrame, max_rows: int) -> DataFrame:
-    """``small`` marked for broadcast when it has at most ``max_rows`` rows, else as is.
-
-    The table is checkpointed first, so the count and the join read the same
-    materialised rows and the check costs one pass over the table only.
-    """
-    ensure_checkpoint_dir(small.sparkSession)
-    materialised = small.checkpoint(eager=True)
-    if materialised.count() <= max_rows:
-        return F.broadcast(materialised)
-    return materialised
-
-
 def enrich_trips(
     df: DataFrame,
     peak_by: Sequence[str] = (),

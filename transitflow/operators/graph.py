@@ -10,9 +10,12 @@ size stay constant and a lost executor only repeats the current round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitflow.operators.components import components
 from transitflow.sources.workspace import ensure_checkpoint_dir
 
 ORIGIN, DESTINATION = "DepartureStation", "ArrivalStation"
@@ -39,33 +42,11 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(spark: SparkSession, trips: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Each station with the smallest label of its undirected component and the component size.
-
-    Min-label propagation: every round, a station takes the smallest label
-    among itself and its neighbours; it stops when no label changes. Rounds
-    are bounded by the graph's diameter.
-    """
-    ensure_checkpoint_dir(spark)
-    edges = weighted_edges(trips).where(F.col("src") != F.col("dst")).select("src", "dst")
-    both = edges.unionAll(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = _cut(both)
-    labels = _cut(station_vertices(trips).select("station", F.col("station").alias("component")))
-    for _ in range(max_rounds):
-        offers = both.join(labels, both["src"] == labels["station"]).select(
-            F.col("dst").alias("station"), F.col("component").alias("offer")
-        )
-        best = offers.groupBy("station").agg(F.min("offer").alias("offer"))
-        nxt = labels.join(best, "station", "left").select(
-            "station",
-            F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
-            (F.col("offer") < F.col("component")).alias("_changed"),
-        )
-        nxt = _cut(nxt)
-        changed = nxt.where(F.col("_changed")).limit(1).count()
-        labels = nxt.select("station", "component")
-        if changed == 0:
-            break
+def connected_components(trips: DataFrame) -> DataFrame:
+    """Each station with the smallest label of its undirected component and the component size."""
+    joined = components(weighted_edges(trips).select("src", "dst"))
+    labels = station_vertices(trips).join(joined, F.col("station") == F.col("node"), "left")
+    labels = labels.select("station", F.coalesce("component", "station").alias("component"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("station", "component", "size")
 
@@ -75,7 +56,6 @@ def pagerank(
     trips: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_rounds: int = 500,
 ) -> DataFrame:
     """Weighted PageRank of stations; ranks sum to 1.
 
@@ -94,7 +74,7 @@ def pagerank(
     has_out = _cut(out.select(F.col("src").alias("station"), F.lit(True).alias("has_out")))
     ranks = _cut(vertices.select("station", F.lit(1.0 / n).alias("rank")))
     base = (1.0 - damping) / n
-    for _ in range(max_rounds):
+    while True:
         flows = links.join(ranks, links["src"] == ranks["station"]).groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("inflow")
         )
@@ -112,14 +92,14 @@ def pagerank(
     return ranks
 
 
-def hops_from(spark: SparkSession, trips: DataFrame, hub: str, max_rounds: int = 100000) -> DataFrame:
+def hops_from(spark: SparkSession, trips: DataFrame, hub: str) -> DataFrame:
     """Fewest directed trips from ``hub`` to each reachable station (breadth-first search)."""
     ensure_checkpoint_dir(spark)
     edges = _cut(weighted_edges(trips).select("src", "dst"))
     present = station_vertices(trips).where(F.col("station") == hub)
     visited = _cut(present.select("station", F.lit(0).alias("hops")))
     frontier = visited
-    for depth in range(1, max_rounds + 1):
+    for depth in count(1):
         reached = frontier.join(edges, frontier["station"] == edges["src"]).select(F.col("dst").alias("station")).distinct()
         new = _cut(reached.join(visited, "station", "left_anti").select("station", F.lit(depth).alias("hops")))
         if new.limit(1).count() == 0:

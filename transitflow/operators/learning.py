@@ -131,7 +131,7 @@ def seasonal_forecast(
     ).where(F.col("_days") >= min_history_days)
     calendar = per_route.select("Route", "_dow_sums", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("Date"))
     forecast = F.element_at(F.col("_dow_sums"), F.dayofweek("Date")) / F.lit(float(weeks))
-    return calendar.select("Route", "Date", forecast.cast("double").alias("forecast"))
+    return calendar.select("Route", "Date", F.greatest(forecast.cast("double"), F.lit(0.0)).alias("forecast"))
 
 
 # Hours that make up the morning and evening rush, and night service.
@@ -140,7 +140,7 @@ NIGHT_HOURS = [0, 1, 2, 3, 4, 22, 23]
 PROFILE_LABELS = ["night", "commuter", "all-day"]
 
 
-def hourly_profiles(trips: DataFrame, min_trips: int = 20) -> DataFrame:
+def hourly_profiles(trips: DataFrame) -> DataFrame:
     """Per route: share of its passengers departing in each hour 0-23, and its trip count."""
     t = trips.where(F.col("Route").isNotNull() & F.col("Passengers").isNotNull() & (F.col("Passengers") > 0))
     hourly = with_clock_minutes(t).withColumn("hour", (F.col("dep_min") / 60).cast("int")).where(F.col("hour").isNotNull()).groupBy("Route", "hour").agg(
@@ -150,7 +150,7 @@ def hourly_profiles(trips: DataFrame, min_trips: int = 20) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("hour", "p"))).alias("_m"),
         F.sum("p").alias("_total"),
         F.sum("n").alias("trips"),
-    ).where(F.col("trips") >= min_trips)
+    )
     shares = F.array(*[F.coalesce(F.col("_m")[h], F.lit(0)) / F.col("_total") for h in range(24)])
     return per_route.select("Route", "trips", shares.alias("profile"))
 

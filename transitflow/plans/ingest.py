@@ -42,7 +42,7 @@ from transitflow.sources.csv_files import (
     write_batches,
     write_monthly,
 )
-from transitflow.sources.workspace import run_folder
+from transitflow.sources.workspace import read_if_present, run_folder
 
 ENRICHED_SCHEMA = T.StructType(
     [
@@ -97,31 +97,45 @@ class IngestOutputs:
 
 def read_enriched(spark: SparkSession, outputs: IngestOutputs) -> DataFrame:
     """Enriched rows written so far, with ``batch_id`` kept as text."""
-    return spark.read.schema(ENRICHED_SCHEMA).parquet(outputs.enriched)
+    return _read_present(spark, outputs.enriched, ENRICHED_SCHEMA)
 
 
 def read_summaries(spark: SparkSession, outputs: IngestOutputs) -> DataFrame:
     """Route summaries written so far, one set per ``batch_id``."""
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(outputs.summaries)
+    return _read_present(spark, outputs.summaries, SUMMARY_SCHEMA)
+
+
+def _read_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table written with ``_write_present``, without its marks."""
+    marked = T.StructType([*schema.fields, T.StructField("present", T.BooleanType())])
+    return spark.read.schema(marked).parquet(path).where("present").select(*schema.names)
+
+
+def _write_present(df: DataFrame, names: DataFrame, path: str) -> None:
+    """Replace the output of every batch in ``names``, also of those without any row now."""
+    marks = names.select(F.col("name").alias("batch_id"), F.lit(False).alias("present"))
+    write_batches(df.withColumn("present", F.lit(True)).unionByName(marks, allowMissingColumns=True), path)
 
 
 def read_ledger(spark: SparkSession, outputs: IngestOutputs, prior: DataFrame | None = None) -> DataFrame:
     """Ledger rows written by runs into ``outputs``, plus an optional prior ledger."""
-    try:
-        own = spark.read.schema(LEDGER_SCHEMA).parquet(outputs.ledger)
-    except Exception:
-        own = spark.createDataFrame([], LEDGER_SCHEMA)
+    own = read_if_present(spark, outputs.ledger, LEDGER_SCHEMA)
+    own = spark.createDataFrame([], LEDGER_SCHEMA) if own is None else own
     own = own.select("name", "run_id", "processed_ms")
     return own if prior is None else prior.select("name", "run_id", "processed_ms").unionByName(own)
 
 
-def write_batch_outputs(batches: DataFrame, outputs: IngestOutputs) -> None:
-    """Enrich and summarise each batch and write both outputs, replacing those batches' earlier output."""
+def write_batch_outputs(batches: DataFrame, outputs: IngestOutputs, names: DataFrame | None = None) -> None:
+    """Enrich and summarise each batch and write both outputs, replacing those batches' earlier output.
+
+    ``names`` lists the batches delivered, by default those with rows.
+    """
+    names = batches.select(F.col("batch_id").alias("name")).distinct() if names is None else names
     enriched = enrich_trips(batches.select("batch_id", *RAW_COLUMNS), peak_by=["batch_id"])
     enriched = enriched.select(*RAW_COLUMNS, *ENRICHED_EXTRA, "batch_id")
-    write_batches(enriched, outputs.enriched)
+    _write_present(enriched, names, outputs.enriched)
     summary = route_summary(batches, by=["batch_id"]).select("Route", "RetardMoyen", "PassagersMoyen", "VoyagesTotal", "batch_id")
-    write_batches(summary, outputs.summaries)
+    _write_present(summary, names, outputs.summaries)
 
 
 def record_in_ledger(spark: SparkSession, names: DataFrame, outputs: IngestOutputs, run_id: int, now_ms: int) -> None:
@@ -163,9 +177,9 @@ def process_batches(
     now_ms = int(time.time() * 1000) if now_ms is None else now_ms
     cached = batches.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_batch_outputs(cached, outputs)
         if names is None:
             names = cached.select(F.col("batch_id").alias("name")).distinct()
+        write_batch_outputs(cached, outputs, names)
         record_in_ledger(spark, names, outputs, run_id, now_ms)
     finally:
         cached.unpersist()
@@ -303,7 +317,7 @@ def write_route_summary_per_file(spark: SparkSession, data_dir: str) -> DataFram
     """Route summaries of every raw file, written per batch apart from enriched rows and read back."""
     outputs = IngestOutputs(run_folder(spark, "route_summary_per_file"))
     batches = tables.trips_as_batches(spark, data_dir)
-    write_batches(route_summary(batches, by=["batch_id"]), outputs.summaries)
+    _write_present(route_summary(batches, by=["batch_id"]), batches.select(F.col("batch_id").alias("name")).distinct(), outputs.summaries)
     return read_summaries(spark, outputs).select("batch_id", "Route", "RetardMoyen", "PassagersMoyen", "VoyagesTotal")
 
 
@@ -355,13 +369,15 @@ def merge_route_daily_stats(deliveries: DataFrame, table_root: str, buckets: int
     """
     spark = deliveries.sparkSession
     new = daily_contributions(deliveries, buckets)
-    try:
-        old = spark.read.schema(DAILY_CONTRIBUTION_SCHEMA).parquet(table_root)
-    except Exception:
-        old = None
+    # One row without a route marks each delivered file, so that its bucket is
+    # rewritten even if the new version has no valid trip.
+    delivered = deliveries.select(SOURCE_COLUMN).distinct()
+    bucket = F.pmod(F.xxhash64(SOURCE_COLUMN), F.lit(buckets)).cast("int").alias("bucket")
+    marks = delivered.select(SOURCE_COLUMN, bucket)
+    new = new.unionByName(marks, allowMissingColumns=True)
+    old = read_if_present(spark, table_root, DAILY_CONTRIBUTION_SCHEMA)
     if old is not None:
-        touched = new.select("bucket").distinct()
-        delivered = deliveries.select(SOURCE_COLUMN).distinct()
+        touched = marks.select("bucket").distinct()
         kept = old.join(touched, "bucket", "left_semi").join(delivered, SOURCE_COLUMN, "left_anti")
         new = kept.select(*DAILY_CONTRIBUTION_SCHEMA.names).unionByName(new)
     write_batches(new, table_root, key="bucket")
@@ -369,7 +385,7 @@ def merge_route_daily_stats(deliveries: DataFrame, table_root: str, buckets: int
 
 def read_route_daily_stats(spark: SparkSession, table_root: str) -> DataFrame:
     """Current route-by-day totals folded from every file's contribution."""
-    parts = spark.read.schema(DAILY_CONTRIBUTION_SCHEMA).parquet(table_root)
+    parts = spark.read.schema(DAILY_CONTRIBUTION_SCHEMA).parquet(table_root).where(F.col("Route").isNotNull())
     return parts.groupBy("Route", "Date").agg(
         F.sum("trips").cast("bigint").alias("trips"),
         F.sum("passengers").cast("bigint").alias("passengers"),

@@ -30,7 +30,7 @@ SELECT station, component, count(*) OVER (PARTITION BY component) AS size FROM c
 
 def station_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations grouped into networks linked by trips in either direction."""
-    return G.connected_components(spark, tables.trip_records(spark, data_dir))
+    return G.connected_components(tables.trip_records(spark, data_dir))
 
 
 def station_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

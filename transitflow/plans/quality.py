@@ -42,7 +42,9 @@ def validate_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = Q.with_reasons(tables.trip_records(spark, data_dir))
     quality = F.when(Q.is_clean(), F.lit("clean")).otherwise(F.lit("quarantine"))
     flagged.withColumn("quality", quality).write.mode("overwrite").partitionBy("quality").parquet(out)
-    return spark.read.parquet(out + "/quality=quarantine").select(*TRIP_COLUMNS, "reasons")
+    # With every row clean, or none at all, the schema still makes an empty result.
+    written = spark.read.schema(flagged.schema.add("quality", "string")).parquet(out)
+    return written.where(F.col("quality") == "quarantine").select(*TRIP_COLUMNS, "reasons")
 
 
 FILE_QUALITY_REPORT_SQL = f"""

@@ -1,12 +1,15 @@
 """Raw trip files: readers and writers for header CSV.
 
-Two CSV conventions are supported:
+Three CSV conventions are supported:
 
 - ``FEED_CSV``, how operator feeds deliver raw files: a NULL is an empty
   field. An empty string cannot be told apart from NULL in this format.
 - ``LOSSLESS_CSV``, for files this package writes: a NULL is ``\\N``, so an
   empty string (written ``""``) reads back as an empty string. Surrounding
   spaces are kept on both write and read.
+- ``ESCAPED_CSV``, the default for monthly files and exports: as before, and line
+  breaks, quotes and backslashes are percent codes. Any text reads back as it
+  was, and files can be split at line ends.
 
 Readers always apply an explicit schema; nothing is inferred from the data,
 so a clock such as ``25:10`` stays text. With ``enforceSchema`` off, Spark
@@ -33,6 +36,8 @@ class CsvFormat:
     """Header CSV with a given text for NULL."""
 
     null_value: str = ""
+    #: Whether characters that end a line, quote or escape are written as percent codes.
+    escaped: bool = False
 
     def reader_options(self) -> dict[str, str]:
         return {
@@ -56,6 +61,30 @@ class CsvFormat:
 
 FEED_CSV = CsvFormat("")
 LOSSLESS_CSV = CsvFormat("\\N")
+ESCAPED_CSV = CsvFormat("\\N", escaped=True)
+
+#: Percent codes of what could break a line or be taken for the NULL marker; the percent sign comes first.
+PERCENT_CODES = {"%": "%25", "\\": "%5C", "\n": "%0A", "\r": "%0D", '"': "%22"}
+
+
+def _encoded(df: DataFrame, fmt: CsvFormat) -> DataFrame:
+    """Text columns as ``fmt`` writes them."""
+    return _replaced(df, list(PERCENT_CODES.items())) if fmt.escaped else df
+
+
+def _decoded(df: DataFrame, fmt: CsvFormat) -> DataFrame:
+    """Text columns as they were before ``_encoded``."""
+    return _replaced(df, [(code, char) for char, code in reversed(PERCENT_CODES.items())]) if fmt.escaped else df
+
+
+def _replaced(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    columns = {}
+    for name, kind in df.dtypes:
+        if kind == "string":
+            columns[name] = F.col(name)
+            for old, new in pairs:
+                columns[name] = F.replace(columns[name], F.lit(old), F.lit(new))
+    return df.withColumns(columns)
 
 
 def read_trip_file(spark: SparkSession, path: str, fmt: CsvFormat = FEED_CSV) -> DataFrame:
@@ -115,7 +144,7 @@ def infer_schema(spark: SparkSession, path: str, fmt: CsvFormat = FEED_CSV) -> D
     return spark.createDataFrame(rows, schema)
 
 
-def write_monthly(trips: DataFrame, root: str, fmt: CsvFormat = LOSSLESS_CSV) -> None:
+def write_monthly(trips: DataFrame, root: str, fmt: CsvFormat = ESCAPED_CSV) -> None:
     """Write the nine raw columns as header CSV, one folder per month of ``Date``.
 
     Folders are ``year_month=yyyy-MM`` (NULL dates go to Spark's default
@@ -125,7 +154,7 @@ def write_monthly(trips: DataFrame, root: str, fmt: CsvFormat = LOSSLESS_CSV) ->
     a month holding most of the rows is still written by many tasks; the
     hash is deterministic, so a retried task writes the same rows.
     """
-    monthly = trips.select(*RAW_COLUMNS).withColumn("year_month", year_month("Date"))
+    monthly = _encoded(trips.select(*RAW_COLUMNS), fmt).withColumn("year_month", year_month("Date"))
     spread = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt = F.pmod(F.xxhash64(*RAW_COLUMNS), F.lit(spread))
     (
@@ -138,10 +167,10 @@ def write_monthly(trips: DataFrame, root: str, fmt: CsvFormat = LOSSLESS_CSV) ->
     )
 
 
-def read_monthly(spark: SparkSession, root: str, fmt: CsvFormat = LOSSLESS_CSV) -> DataFrame:
+def read_monthly(spark: SparkSession, root: str, fmt: CsvFormat = ESCAPED_CSV) -> DataFrame:
     """Read folders written by :func:`write_monthly`, with ``year_month`` from the folder name."""
     schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("year_month", T.StringType())])
-    return spark.read.options(**fmt.reader_options()).schema(schema).csv(root)
+    return _decoded(spark.read.options(**fmt.reader_options()).schema(schema).csv(root), fmt)
 
 
 def write_batches(df: DataFrame, root: str, key: str = "batch_id", format: str = "parquet") -> None:
@@ -152,16 +181,16 @@ def write_batches(df: DataFrame, root: str, key: str = "batch_id", format: str =
     writer.format(format).save(root)
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False, fmt: CsvFormat = LOSSLESS_CSV) -> None:
+def export_csv(df: DataFrame, path: str, single_file: bool = False, fmt: CsvFormat = ESCAPED_CSV) -> None:
     """Write a whole table to ``path`` as header CSV, replacing what was there.
 
     ``single_file`` funnels every row through one task to produce one file;
     use it only for outputs known to be small.
     """
-    out = df.repartition(1) if single_file else df
+    out = _encoded(df.repartition(1) if single_file else df, fmt)
     out.write.mode("overwrite").options(**fmt.writer_options()).csv(path)
 
 
-def read_export(spark: SparkSession, path: str, fmt: CsvFormat = LOSSLESS_CSV) -> DataFrame:
+def read_export(spark: SparkSession, path: str, fmt: CsvFormat = ESCAPED_CSV) -> DataFrame:
     """Read back a table written by :func:`export_csv` with the ten-column trip schema."""
-    return spark.read.options(**fmt.reader_options()).schema(TRIP_SCHEMA).csv(path)
+    return _decoded(spark.read.options(**fmt.reader_options()).schema(TRIP_SCHEMA).csv(path), fmt)

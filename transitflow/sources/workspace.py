@@ -19,7 +19,9 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 WORK_DIR_SETTING = "spark.transitflow.workDir"
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -60,6 +62,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc.setCheckpointDir(configured or work_root(spark) + "/checkpoints")
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or ``None`` if nothing was ever written there.
+
+    Any other failure to read is raised: a denied or broken read must not look
+    like an empty table.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``; never reused, so reruns cannot collide."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
