@@ -66,8 +66,8 @@ def test_stream_reads_files_older_than_those_seen(spark, scratch):
 
 
 def test_a_long_line_is_one_component(spark):
-    links = spark.range(1500).selectExpr("id AS a", "id + 1 AS b")
-    found = components(links.unionAll(spark.createDataFrame([(9000, 9001), (5, 5)], "a long, b long")))
+    links = [(i, i + 1) for i in range(1500)] + [(9000, 9001), (5, 5), (7, None)]
+    found = components(spark.createDataFrame(links, "a long, b long"))
     sizes = {r.component: r["count"] for r in found.groupBy("component").count().collect()}
     # The smallest node of a component is its name and not listed.
     assert sizes == {0: 1500, 9000: 1}
