@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitflow.llm.context_tree import TextStream
-from transitflow.llm.rows import column, keys_small_enough, measured, packed
+from transitflow.llm.rows import BROADCAST_ROWS, column, keys_small_enough, measured, packed
 from transitflow.llm.words import mixed, word_hashes
 from transitflow.operators.components import components
 from transitflow.sources.workspace import ensure_checkpoint_dir
@@ -171,24 +171,28 @@ def near_duplicate_groups(df: DataFrame, key: str, text: str = "text", words: in
     members = keyed.join(keys_small_enough(shared), "bucket").checkpoint()
     # What many copies were made from shares more buckets with them than they do with each other.
     central = members.groupBy("class").agg(F.sum("members").alias("central"))
-    members = members.drop("members").join(central.join(classes.select("class", "n", *SKETCH), "class"), "class").checkpoint()
+    members = members.drop("members").join(central, "class").checkpoint()
+    about = central.join(classes, "class").select("class", F.struct("n", *SKETCH).alias("sketch")).checkpoint()
+    # A sketch takes as much room as nine numbers.
+    about = keys_small_enough(about, BROADCAST_ROWS // 10)
 
     wanted = classes.join(members.select("class").distinct(), "class", "left_semi").select("text_hash").distinct()
     sets = _sets(df, text, words, wanted.checkpoint()).checkpoint()
     links = None
     groups = members.select(F.col("class").alias("node"), F.col("class").alias("component")).limit(0)
     for turn in count():
-        placed = members.join(groups, members["class"] == groups["node"], "left").select(
-            *members.columns, F.coalesce("component", "class").alias("component")
+        placed = members.join(keys_small_enough(groups), F.col("class") == F.col("node"), "left").select(
+            "bucket", "class", "central", F.coalesce("component", "class").alias("component")
         )
-        mine = F.struct("class", "n", *SKETCH, "component")
-        x = placed.select("bucket", mine.alias("x"))
         # First the most central member of a bucket, then any other one.
         first = F.struct(-F.col("central") if turn == 0 else F.lit(0), F.xxhash64("bucket", "class", F.lit(turn)))
-        y = placed.groupBy("bucket").agg(F.min_by(mine, first).alias("y"))
-        apart = (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent)
-        near = F.struct(_parts_apart("x", "y").alias("apart"), F.col("y.class").alias("y"))
-        pairs = x.join(y, "bucket").where(apart).select(F.col("x.class").alias("x"), near.alias("y"))
+        named = placed.groupBy("bucket").agg(F.min_by(F.struct("class", "component"), first).alias("named"))
+        met = placed.join(named, "bucket").where(F.col("component") != F.col("named.component"))
+        met = met.select(F.col("class").alias("x"), F.col("named.class").alias("y")).distinct()
+        for side, sketch in (("x", "one"), ("y", "two")):
+            met = met.join(about.select(F.col("class").alias(side), F.col("sketch").alias(sketch)), side)
+        near = F.struct(_parts_apart("one", "two").alias("apart"), "y")
+        pairs = met.where(_may_link("one", "two", percent)).select("x", near.alias("y"))
         # A class is in 64 buckets at most; the partners most like it are tried.
         pairs = pairs.groupBy("x").agg(F.slice(F.sort_array(F.collect_set("y")), 1, PARTNERS).alias("y"))
         pairs = pairs.select("x", F.explode("y.y").alias("y"))

@@ -53,6 +53,6 @@ def measured(
     return source.mapInArrow(run, schema)
 
 
-def keys_small_enough(keys: DataFrame) -> DataFrame:
-    """``keys`` marked for broadcast if it has at most ``BROADCAST_ROWS`` rows, else as it is."""
-    return F.broadcast(keys) if keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else keys
+def keys_small_enough(keys: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """``keys`` marked for broadcast if it has at most ``most`` rows, else as it is."""
+    return F.broadcast(keys) if keys.limit(most + 1).count() <= most else keys
