@@ -9,7 +9,9 @@ Documents with the same set form one class, and only classes are compared. In
 each turn, every bucket names one member: first the most central one, which is
 often what the others were copied from, then a random one. A class is compared
 with those of its up to 64 buckets' members that are most like it and not yet
-in its group, and the links join groups. Turns go on until one finds no link.
+in its group, and the links join groups. The first turn tries the closest member
+only, which joins most copies to their origin; later turns try more, and go on
+until one finds no link.
 Groups of copies of any size therefore cost a few comparisons per member, not
 one per pair. Every link is confirmed on the full sets.
 """
@@ -39,7 +41,7 @@ _PLACES = mixed(np.arange(2000, 2064)) | np.uint64(1)
 SKETCH = [f"s{i}" for i in range(8)]
 #: Standard deviations by which an estimate may miss the similarity; linked sets do once in 300,000 pairs.
 MARGIN = 4.5
-#: Partners that a class is compared with in a turn.
+#: Partners that a class is compared with in a turn after the first.
 PARTNERS = 8
 
 
@@ -194,11 +196,13 @@ def near_duplicate_groups(df: DataFrame, key: str, text: str = "text", words: in
         near = F.struct(_parts_apart("one", "two").alias("apart"), "y")
         pairs = met.where(_may_link("one", "two", percent)).select("x", near.alias("y"))
         # A class is in 64 buckets at most; the partners most like it are tried.
-        pairs = pairs.groupBy("x").agg(F.slice(F.sort_array(F.collect_set("y")), 1, PARTNERS).alias("y"))
+        pairs = pairs.groupBy("x").agg(F.slice(F.sort_array(F.collect_set("y")), 1, PARTNERS if turn else 1).alias("y"))
         pairs = pairs.select("x", F.explode("y.y").alias("y"))
         found = _confirmed(pairs, sets, percent).checkpoint()
         if found.isEmpty():
-            break
+            if turn:
+                break
+            continue
         links = found if links is None else links.unionAll(found)
         groups = components(links)
 
