@@ -6,9 +6,11 @@ import datetime as dt
 import os
 
 from transitflow.operators.components import components
+from transitflow.operators.zones import stuck_raw_entries
 from transitflow.plans import ingest, quality
 from transitflow.schema import RAW_COLUMNS, TRIP_SCHEMA
 from transitflow.sources import csv_files
+from transitflow.sources.manifest import file_manifest
 from transitflow.streaming import trip_streams
 
 DAY = dt.date(2024, 1, 5)
@@ -65,6 +67,31 @@ def test_stream_reads_files_older_than_those_seen(spark, scratch):
     assert {r.batch_id for r in found.collect()} == {"new.csv", "old.csv"}
 
 
+def test_stream_records_files_without_rows(spark, scratch):
+    raw = scratch + "/raw"
+    os.makedirs(raw)
+    for name, text in (("header.csv", ",".join(RAW_COLUMNS) + "\n"), ("nothing.csv", "")):
+        with open(f"{raw}/{name}", "w") as file:
+            file.write(text)
+    outputs = ingest.IngestOutputs(scratch + "/out")
+    found = trip_streams.process_trip_stream(spark, trip_streams.StreamSettings(raw, scratch + "/checkpoint"), outputs)
+    assert found.count() == 0
+    assert sorted(r.name for r in ingest.read_ledger(spark, outputs).collect()) == ["header.csv", "nothing.csv"]
+
+
+def test_listing_holds_hidden_names_and_empty_folders(spark, scratch):
+    os.makedirs(scratch + "/raw/a b/empty")
+    for name in ("_hidden.csv", "a b/.note", "a b/x+1%20.csv"):
+        with open(f"{scratch}/raw/{name}", "w") as file:
+            file.write("12345")
+    found = file_manifest(spark, {"raw": scratch + "/raw", "archive": scratch + "/archive"})
+    assert {(r.name, r.is_dir, r.size_bytes) for r in found.collect()} == {
+        ("_hidden.csv", False, 5), ("a b/", True, 0), ("a b/empty/", True, 0), ("a b/.note", False, 5), ("a b/x+1%20.csv", False, 5)
+    }
+    ledger = spark.createDataFrame([("a b/.note",)], "name string")
+    assert {(r.name, r.reason) for r in stuck_raw_entries(found, ledger).collect()} == {("a b/empty/", "empty_folder")}
+
+
 def test_a_long_line_is_one_component(spark):
     links = [(i, i + 1) for i in range(1500)] + [(9000, 9001), (5, 5), (7, None)]
     found = components(spark.createDataFrame(links, "a long, b long"))

@@ -4,8 +4,11 @@ Day context. A trip's delay mostly depends on its day (storms raise every
 delay of a day). Each trip therefore gets the mean delay and the share of
 long delays of the *other* trips of its date, computed from per-date sums
 minus the trip's own contribution, so a trip's own delay never feeds its
-own features. The per-date table has one row per date and is joined back,
-so no date's trips ever meet in one task.
+own features. The per-date table is broadcast: it has one row per date, and
+the calendar bounds how many there are, so trips are not shuffled by date.
+
+Labels. Route and mode enter the models as hashed indicators, so no list of
+labels is gathered and new routes need no retraining.
 
 Models are Spark ML estimators trained on the cluster; scoring is a
 distributed ``transform``. Nothing is collected but model coefficients and
@@ -18,7 +21,7 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -29,6 +32,8 @@ from transitflow.schema import TRIP_COLUMNS
 
 LONG_DELAY = 20
 FEATURES = ["day_mean_delay", "day_long_share", "day_known", "hour", "is_peak_hour"]
+#: Places that route and mode labels are hashed to.
+LABEL_PLACES = 1024
 
 
 def with_day_context(trips: DataFrame) -> DataFrame:
@@ -39,7 +44,7 @@ def with_day_context(trips: DataFrame) -> DataFrame:
         F.sum("Delay").alias("_sum"),
         F.count_if(F.col("Delay") > LONG_DELAY).alias("_long"),
     )
-    t = with_clock_minutes(trips.join(days, "Date", "left"), dep_out="_dep", arr_out="_arr").drop("_arr")
+    t = with_clock_minutes(trips.join(F.broadcast(days), "Date", "left"), dep_out="_dep", arr_out="_arr").drop("_arr")
     own_n = F.when(known, 1).otherwise(0)
     others = F.coalesce(F.col("_n"), F.lit(0)) - own_n
     other_sum = F.col("_sum") - F.coalesce(F.col("Delay"), F.lit(0))
@@ -56,8 +61,11 @@ def with_day_context(trips: DataFrame) -> DataFrame:
     ).drop("_n", "_sum", "_long", "_dep")
 
 
-def _filled(df: DataFrame, fill_mean: float, fill_share: float) -> DataFrame:
-    return df.fillna({"day_mean_delay": fill_mean, "day_long_share": fill_share})
+def _features(df: DataFrame, fill_mean: float, fill_share: float) -> DataFrame:
+    """Add ``features``: day context, time, and the hashed route and mode; a null label has no indicator."""
+    filled = df.fillna({"day_mean_delay": fill_mean, "day_long_share": fill_share})
+    hashed = FeatureHasher(inputCols=["Route", "TransportType"], outputCol="labels", numFeatures=LABEL_PLACES).transform(filled)
+    return VectorAssembler(inputCols=[*FEATURES, "labels"], outputCol="features").transform(hashed)
 
 
 def _split(trips: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
@@ -76,11 +84,10 @@ def delay_regression(trips: DataFrame, cutoff: dt.date) -> DataFrame:
     """Predict each trip's delay from dates on or after ``cutoff``, trained on earlier trips."""
     train, score = _split(trips, cutoff)
     fill_mean, fill_share = _fills(train)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0).fit(
-        assembler.transform(_filled(train, fill_mean, fill_share)).withColumn("label", F.col("Delay").cast("double"))
+        _features(train, fill_mean, fill_share).withColumn("label", F.col("Delay").cast("double"))
     )
-    scored = model.transform(assembler.transform(_filled(score, fill_mean, fill_share)))
+    scored = model.transform(_features(score, fill_mean, fill_share))
     return scored.select(*TRIP_COLUMNS, F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_delay"))
 
 
@@ -88,12 +95,9 @@ def long_delay_classifier(trips: DataFrame, cutoff: dt.date) -> DataFrame:
     """Chance that a trip is more than 20 minutes late, for dates on or after ``cutoff``."""
     train, score = _split(trips, cutoff)
     fill_mean, fill_share = _fills(train)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    labelled = assembler.transform(_filled(train, fill_mean, fill_share)).withColumn(
-        "label", (F.col("Delay") > LONG_DELAY).cast("double")
-    )
+    labelled = _features(train, fill_mean, fill_share).withColumn("label", (F.col("Delay") > LONG_DELAY).cast("double"))
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=100).fit(labelled)
-    scored = model.transform(assembler.transform(_filled(score, fill_mean, fill_share)))
+    scored = model.transform(_features(score, fill_mean, fill_share))
     return scored.select(*TRIP_COLUMNS, vector_to_array("probability")[1].alias("p_long"))
 
 
@@ -203,21 +207,24 @@ def storm_day_forecast(trips: DataFrame, cutoff: dt.date, before_hour: int = 9,
 
     A storm day has a mean delay of ``storm_mean`` minutes or more over all
     its trips. A logistic model learns the link from dates before ``cutoff``;
-    scoring uses only the early trips of each date, so a warning can go out
-    in the morning.
+    in the morning. A date without early trips gets the share of storm days
+    before ``cutoff``; ``storm`` is null where no trip of the date has a delay.
     """
-    days = with_clock_minutes(trips).where(F.col("Date").isNotNull() & F.col("Delay").isNotNull())
-    label = days.groupBy("Date").agg((F.avg("Delay") >= storm_mean).cast("double").alias("label"))
-    early = early_day_profile(trips, before_hour)
-    data = early.join(label, "Date").fillna({"early_long_share": 0.0})
+    label = trips.where(F.col("Date").isNotNull()).groupBy("Date").agg((F.avg("Delay") >= storm_mean).cast("double").alias("label"))
+    data = label.join(early_day_profile(trips, before_hour), "Date", "left")
+    past = data.where((F.col("Date") < F.lit(cutoff)) & F.col("label").isNotNull())
+    usual = past.agg(F.avg("label")).first()[0]
     assembler = VectorAssembler(inputCols=["early_mean_delay", "early_long_share"], outputCol="features")
-    train = assembler.transform(data.where(F.col("Date") < F.lit(cutoff)))
+    train = assembler.transform(past.where(F.col("early_trips").isNotNull()))
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=100).fit(train)
-    scored = model.transform(assembler.transform(data.where(F.col("Date") >= F.lit(cutoff))))
+    days = data.where(F.col("Date") >= F.lit(cutoff)).fillna({"early_long_share": 0.0})
+    # The model needs a number; what it says about a day without early trips is not used.
+    filled = days.withColumn("seen", F.col("early_mean_delay")).fillna({"early_mean_delay": 0.0})
+    scored = model.transform(assembler.transform(filled))
     return scored.select(
         "Date",
-        "early_trips",
-        "early_mean_delay",
-        vector_to_array("probability")[1].alias("p_storm"),
+        F.coalesce("early_trips", F.lit(0)).cast("bigint").alias("early_trips"),
+        F.col("seen").alias("early_mean_delay"),
+        F.when(F.col("seen").isNull(), F.lit(usual)).otherwise(vector_to_array("probability")[1]).alias("p_storm"),
         (F.col("label") == 1.0).alias("storm"),
     )

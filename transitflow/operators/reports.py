@@ -112,18 +112,23 @@ def storm_days(trips: DataFrame, threshold: float = STORM_MEAN_DELAY) -> DataFra
 def weather_impact_by_route(trips: DataFrame, threshold: float = STORM_MEAN_DELAY) -> DataFrame:
     """Per route, count and mean delay on storm days against other days.
 
-    The storm-day table has one row per date; joining it back lets AQE
-    broadcast it when small, instead of a window over each date's trips.
+    Trips are summed by date and route first; storm days and the result both
+    come from these sums, so raw trips are never shuffled by date.
     """
-    base = trips.where(_nonnull("Date", "Delay")).select("Date", "Route", "Delay")
-    storms = storm_days(base, threshold).select("Date", F.lit(True).alias("storm"))
-    flagged = base.where(F.col("Route").isNotNull()).join(storms, "Date", "left")
-    is_storm = F.col("storm").isNotNull()
+    sums = trips.where(_nonnull("Date", "Delay")).groupBy("Date", "Route").agg(_count().alias("n"), F.sum("Delay").alias("total"))
+    storms = sums.groupBy("Date").agg((F.sum("total") / F.sum("n") >= threshold).alias("storm"))
+    flagged = sums.where(F.col("Route").isNotNull()).join(storms, "Date")
+
+    def on(days: Column) -> tuple[Column, Column]:
+        n, total = (F.sum(F.when(days, F.col(c))) for c in ("n", "total"))
+        return F.coalesce(n, F.lit(0)).cast("bigint"), total / n
+
+    (storm_trips, storm_mean), (calm_trips, calm_mean) = on(F.col("storm")), on(~F.col("storm"))
     return flagged.groupBy("Route").agg(
-        F.count_if(is_storm).alias("storm_trips"),
-        F.avg(F.when(is_storm, F.col("Delay"))).alias("storm_mean_delay"),
-        F.count_if(~is_storm).alias("calm_trips"),
-        F.avg(F.when(~is_storm, F.col("Delay"))).alias("calm_mean_delay"),
+        storm_trips.alias("storm_trips"),
+        storm_mean.alias("storm_mean_delay"),
+        calm_trips.alias("calm_trips"),
+        calm_mean.alias("calm_mean_delay"),
     )
 
 

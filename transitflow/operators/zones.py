@@ -74,6 +74,25 @@ def purge_plan(listing: DataFrame, as_of_ms: int, after_minutes: float = 6.0) ->
     return arch.where(F.col("age_minutes") >= after_minutes).select("name", "age_minutes")
 
 
+def stuck_raw_entries(listing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Raw entries that neither ingest nor retention will ever clear, with the reason.
+
+    ``not_csv``: ingest skips the file, and no ledger row lets retention take
+    it. ``empty_folder``: no file lies anywhere below the folder.
+    """
+    files, raw = files_of(listing, "raw"), listing.where(F.col("zone") == "raw")
+    done = ledger.select("name").where(F.col("name").isNotNull()).distinct()
+    others = files.where(~F.col("name").endswith(".csv")).join(done, "name", "left_anti")
+    parts = F.split("name", "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.concat(F.array_join(F.slice(parts, 1, n), "/"), F.lit("/")))
+    in_use = files.where(F.contains("name", F.lit("/"))).select(F.explode(above).alias("name")).distinct()
+    empty = raw.where("is_dir").join(in_use, "name", "left_anti")
+    columns = ["size_bytes", "modified_ms"]
+    return others.select("path", "name", F.lit("not_csv").alias("reason"), *columns).unionAll(
+        empty.select("path", "name", F.lit("empty_folder").alias("reason"), *columns)
+    )
+
+
 def processed_name_map(listing: DataFrame) -> DataFrame:
     """Raw files with their processed output name, name collisions and output presence."""
     raw = files_of(listing, "raw").select("name", processed_name("name").alias("processed_name"))

@@ -168,3 +168,8 @@ def infer_file_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw files whose column types differ from what their feed usually delivers, to catch format changes."""
     return Q.feed_schema_drift(tables.trip_records(spark, data_dir))
+
+
+def infer_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One schema that fits the values of all raw files, to check what a reader must expect."""
+    return Q.infer_raw_schema(tables.trip_records(spark, data_dir))

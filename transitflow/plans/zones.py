@@ -160,3 +160,17 @@ FROM l GROUP BY feed
 def feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed folder: monthly files, months covered, missing months, copies and mean arrival lag."""
     return Z.feed_delivery_report(tables.zone_files(spark, data_dir))
+
+
+STUCK_RAW_ENTRIES_SQL = """
+SELECT path, name, CASE WHEN is_dir THEN 'empty_folder' ELSE 'not_csv' END AS reason, size_bytes, modified_ms
+FROM zone_files z
+WHERE zone = 'raw' AND CASE
+  WHEN is_dir THEN NOT EXISTS (SELECT 1 FROM zone_files f WHERE f.zone = 'raw' AND NOT f.is_dir AND starts_with(f.name, z.name))
+  ELSE NOT suffix(name, '.csv') AND NOT EXISTS (SELECT 1 FROM file_ledger l WHERE l.name = z.name) END
+"""
+
+
+def stuck_raw_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw files and empty folders that stay forever unless someone tidies them up."""
+    return Z.stuck_raw_entries(tables.zone_files(spark, data_dir), tables.file_ledger(spark, data_dir))
