@@ -83,6 +83,19 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), least[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("part", [16, 512])
+def test_linked_pairs_among_many_similar_texts(spark, monkeypatch, part):
+    monkeypatch.setattr(near_duplicates, "PART_SETS", part)
+    rng = random.Random(4)
+    form = [f"f{i}" for i in range(74)]
+    # Any two texts have 71 of 89 shingles in common, too few for a link; every tenth has a partner with 72 of 88.
+    texts = [form + [f"t{rng.randrange(10**9)}" for _ in range(9)] for _ in range(200)]
+    texts += [t[:75] + [f"t{rng.randrange(10**9)}" for _ in range(8)] for t in texts[::10]]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "id long, text string")
+    found = {r.id: r.component_id for r in near_duplicates.near_duplicate_groups(rows, "id", words=4).collect()}
+    assert found == {i: i if i < 200 else (i - 200) * 10 for i in range(220)}
+
+
 def test_one_row_of_each_group_stays(spark, documents):
     twice = documents.unionAll(documents).withColumnRenamed("source", "group")
     kept = near_duplicates.without_near_duplicates(twice, "doc_id")

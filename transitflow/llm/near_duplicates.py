@@ -5,19 +5,17 @@ computed; a table key combines one pair of each, so eight and eight pairs (32
 hash functions) give 64 keys of four hash values, which would otherwise take
 256. At a similarity of 0.8, two documents share a key with a chance of 99.9%.
 
-Documents with the same set form one class, and only classes are compared. In
-each turn, every bucket names one member: first the most central one, which is
-often what the others were copied from, then a random one. A class is compared
-with those of its up to 64 buckets' members that are most like it and not yet
-in its group, and the links join groups. Turns go on until one finds no link.
-Groups of copies of any size therefore cost a few comparisons per member, not
-one per pair. Every link is confirmed on the full sets.
+Documents with the same set form one class, and only classes are compared.
+Buckets with the same most central member, which is often what the others were
+copied from, form one cell. All pairs of a cell are compared on their full sets,
+inside tasks that return one link for each linked member. A large cell is dealt
+out in parts of bounded size, each with its centre. Members that this does not
+join with the centre then meet every other member of the cell.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitflow.llm.context_tree import TextStream
-from transitflow.llm.rows import BROADCAST_ROWS, column, keys_small_enough, measured, packed
+from transitflow.llm.rows import column, keys_small_enough, measured, packed
 from transitflow.llm.words import mixed, word_hashes
 from transitflow.operators.components import components
 from transitflow.sources.workspace import ensure_checkpoint_dir
@@ -34,13 +32,10 @@ from transitflow.sources.workspace import ensure_checkpoint_dir
 PAIRS = 8
 _FACTORS = mixed(np.arange(1000, 1000 + 4 * PAIRS)) | np.uint64(1)
 _PLACES = mixed(np.arange(2000, 2064)) | np.uint64(1)
-#: Sketch of a set: its least hash in each of 128 ranges, in four bits, or 0 for
-#: an empty range. The share of equal ranges estimates the similarity.
-SKETCH = [f"s{i}" for i in range(8)]
-#: Standard deviations by which an estimate may miss the similarity; linked sets do once in 300,000 pairs.
-MARGIN = 4.5
-#: Partners that a class is compared with in a turn.
-PARTNERS = 8
+#: Sets, and shingles in them, that a part of a cell has at most on average.
+PART_SETS, PART_SHINGLES = 512, 1_000_000
+#: Cells of the table of sets by shingles that a task holds at once.
+TABLE_CELLS = 1 << 23
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +68,7 @@ def _set_ids(shingles: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 
 
 def _signatures(texts: pa.Array, words: int) -> list[pa.Array]:
-    """Set size, set number, both collections of MinHash pairs and the sketch."""
+    """Set size, set number, both collections of MinHash pairs."""
     shingles, firsts = shingle_sets(texts, words)
     sizes = np.diff(firsts)
     filled = sizes > 0
@@ -86,37 +81,7 @@ def _signatures(texts: pa.Array, words: int) -> list[pa.Array]:
             least[filled, f] = np.minimum.reduceat(values, firsts[:-1][filled])
     pairs = mixed(least[:, ::2] ^ mixed(least[:, 1::2])).view(np.int64)
     lists = [pa.FixedSizeListArray.from_arrays(pa.array(half.ravel()), PAIRS).cast(pa.list_(pa.int64())) for half in (pairs[:, :PAIRS], pairs[:, PAIRS:])]
-    return [pa.array(sizes), pa.array(_set_ids(shingles, firsts)), *lists, *_sketches(shingles, sizes)]
-
-
-def _sketches(shingles: np.ndarray, sizes: np.ndarray) -> list[pa.Array]:
-    """The columns ``SKETCH``; shingles are ascending within a text, so the first in a range is the least."""
-    span = np.repeat(np.arange(len(sizes)), sizes) * 128 + (shingles >> np.uint64(57)).astype(np.int64)
-    first = np.flatnonzero(np.diff(span, prepend=-1))
-    span, four_bits = span[first], shingles[first] % np.uint64(15) + np.uint64(1)
-    out = np.zeros(len(sizes) * 8, dtype=np.uint64)
-    np.add.at(out, span // 16, four_bits << (span % 16 * 4).astype(np.uint64))
-    return [pa.array(c) for c in out.reshape(-1, 8).T.copy().view(np.int64)]
-
-
-def _ranges(number: Column) -> Column:
-    """How many of the 16 groups of four bits are not 0."""
-    some = number.bitwiseOR(F.shiftrightunsigned(number, 1))
-    some = some.bitwiseOR(F.shiftrightunsigned(some, 2))
-    return F.bit_count(some.bitwiseAND(F.lit(0x1111111111111111)))
-
-
-def _parts_apart(x: str, y: str) -> Column:
-    """In how many ranges two sketches differ."""
-    return sum((_ranges(F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}"))) for s in SKETCH), F.lit(0))
-
-
-def _may_link(x: str, y: str, percent: int) -> Column:
-    """Whether two sets are close enough in size and sketch to be compared."""
-    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
-    filled = sum((_ranges(F.col(f"{x}.{s}").bitwiseOR(F.col(f"{y}.{s}"))) for s in SKETCH), F.lit(0))
-    p = 1 - percent / 100
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (_parts_apart(x, y) <= p * filled + MARGIN * F.sqrt(p * (1 - p) * filled))
+    return [pa.array(sizes), pa.array(_set_ids(shingles, firsts)), *lists]
 
 
 def _sets(df: DataFrame, text: str, words: int, wanted: DataFrame) -> DataFrame:
@@ -138,12 +103,93 @@ def _sets(df: DataFrame, text: str, words: int, wanted: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "class long, shingles array<long>").dropDuplicates(["class"])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(x, y)`` of classes whose sets reach the similarity."""
-    xs, ys = (sets.select(F.col("class").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "xy")
-    both = F.size(F.array_intersect("x_set", "y_set"))
-    joined = pairs.join(xs, "x").join(ys, "y").select("x", "y", both.alias("both"), (F.size("x_set") + F.size("y_set")).alias("sum"))
-    return joined.where(100 * F.col("both") >= percent * (F.col("sum") - F.col("both"))).select("x", "y")
+def first_linked(sets: pa.ListArray, percent: int) -> np.ndarray:
+    """For each set, the place of the first one that it is linked with, directly or through others."""
+    shingles, sizes = sets.flatten().to_numpy(), np.diff(sets.offsets.to_numpy())
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner = shingles[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+    number = np.cumsum(np.diff(shingles, prepend=shingles[:1]) != 0)
+    # What only one set has is in no intersection.
+    shared = np.bincount(number) > 1
+    owner, number = owner[shared[number]], (np.cumsum(shared) - 1)[number[shared[number]]]
+    both = np.diag(sizes.astype(np.float64))
+    step = max(1, TABLE_CELLS // len(sizes))
+    for a in range(0, int(shared.sum()), step):
+        here = slice(*np.searchsorted(number, [a, a + step]))
+        table = np.zeros((len(sizes), int(number[here][-1]) - a + 1), dtype=np.float32)
+        table[owner[here], number[here] - a] = 1
+        both += table @ table.T
+    np.fill_diagonal(both, sizes)
+    linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
+    first, before = np.arange(len(sizes)), None
+    while before is None or (first != before).any():
+        before = first
+        first = np.where(linked, first, len(first)).min(axis=1)
+        first = first[first]
+    return first
+
+
+def _links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(x, y)`` that join what is linked within each part; ``placed`` has ``cell``, ``part`` and ``class``."""
+    rows = placed.join(sets, "class").select("cell", "part", "class", "shingles")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, place, found = [], None, []
+
+        def compare() -> None:
+            part = pa.Table.from_batches(held).combine_chunks()
+            ids = part["class"].to_numpy()
+            first = first_linked(part["shingles"].combine_chunks(), percent)
+            more = first != np.arange(len(first))
+            found.append((ids[more], ids[first[more]]))
+
+        def links() -> pa.RecordBatch:
+            x, y = (np.concatenate(ids) if found else np.zeros(0, np.int64) for ids in (list(zip(*found)) or [(), ()]))
+            found.clear()
+            return pa.RecordBatch.from_arrays([pa.array(x), pa.array(y)], names=["x", "y"])
+
+        for batch in batches:
+            cell, part = batch.column("cell").to_numpy(), batch.column("part").to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], (cell[1:] != cell[:-1]) | (part[1:] != part[:-1])])[: len(cell)])
+            for a, b in zip(starts, [*starts[1:], len(cell)]):
+                if held and place != (cell[a], part[a]):
+                    compare()
+                    held.clear()
+                place = cell[a], part[a]
+                held.append(batch.slice(a, b - a))
+            yield links()
+        if held:
+            compare()
+            yield links()
+
+    return rows.repartition("cell", "part").sortWithinPartitions("cell", "part").mapInArrow(run, "x long, y long")
+
+
+def _parts(sets: Column, shingles: Column) -> Column:
+    """Into how many parts so many sets are dealt."""
+    return F.ceil(F.greatest(sets / PART_SETS, shingles / PART_SHINGLES))
+
+
+def _dealt(cells: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``(cell, part, class)``: each member in one part of its cell, the centre in all."""
+    part = F.when(F.col("class") == F.col("cell"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    part = part.otherwise(F.array(F.pmod(F.xxhash64("class"), "parts")))
+    return cells.join(sizes, "cell").select("cell", "class", F.explode(part).alias("part"))
+
+
+def _dealt_apart(cells: DataFrame, sizes: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(cell, part, class)`` such that members not in the centre's group share a part with every member of their cell."""
+    own, centre = (groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")) for c in ("class", "cell"))
+    placed = cells.join(sizes.where("parts > 1"), "cell").join(own, "class", "left").join(centre, "cell", "left")
+    apart = F.coalesce("class_group", "class") != F.coalesce("cell_group", "cell")
+    placed = placed.select("cell", "class", "n", "parts", apart.alias("apart")).checkpoint()
+    others = placed.where("apart").groupBy("cell").agg(_parts(F.count("*"), F.sum("n")).alias("others"))
+    # Parts form a grid: every member fills one row of it, and those apart one column too.
+    row, place = F.pmod(F.xxhash64("class"), "parts"), F.pmod(F.xxhash64("class", F.lit(1)), "others")
+    along = F.transform(F.sequence(F.lit(0).cast("long"), F.col("others") - 1), lambda i: row * F.col("others") + i)
+    across = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda i: i * F.col("others") + place)
+    part = F.when(F.col("apart"), F.array_union(along, across)).otherwise(along)
+    return placed.join(others, "cell").select("cell", "class", F.explode(part).alias("part"))
 
 
 def near_duplicate_groups(df: DataFrame, key: str, text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -157,50 +203,32 @@ def near_duplicate_groups(df: DataFrame, key: str, text: str = "text", words: in
     names it.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    fields = "n long, class long, one array<long>, two array<long>, " + ", ".join(f"{s} long" for s in SKETCH)
+    fields = "n long, class long, one array<long>, two array<long>"
     source = df.select(column(key).alias("key"), column(text).cast("string").alias("text")).withColumn("text_hash", F.xxhash64("text"))
     signed = measured(source, "text", lambda texts: _signatures(texts, words), fields, keep=["key", "text_hash"])
     signed = signed.select("row.*", *fields.replace(",", "").split()[::2]).checkpoint()
 
-    classes = signed.where("n > 0").groupBy("class", "n", *SKETCH).agg(F.min("key").alias("least"), F.min("text_hash").alias("text_hash"), F.min("one").alias("one"), F.min("two").alias("two"))
+    classes = signed.where("n > 0").groupBy("class", "n").agg(F.min("key").alias("least"), F.min("text_hash").alias("text_hash"), F.min("one").alias("one"), F.min("two").alias("two"))
     classes = classes.checkpoint()
-    keyed = classes.select("class", "two", F.posexplode("one").alias("i", "a"))
-    keyed = keyed.select("class", "i", "a", F.posexplode("two").alias("j", "b"))
-    keyed = keyed.select(F.xxhash64("i", "j", "a", "b").alias("bucket"), "class")
+    keyed = classes.select("class", "n", "two", F.posexplode("one").alias("i", "a"))
+    keyed = keyed.select("class", "n", "i", "a", F.posexplode("two").alias("j", "b"))
+    keyed = keyed.select(F.xxhash64("i", "j", "a", "b").alias("bucket"), "class", "n")
     shared = keyed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").checkpoint()
     members = keyed.join(keys_small_enough(shared), "bucket").checkpoint()
     # What many copies were made from shares more buckets with them than they do with each other.
     central = members.groupBy("class").agg(F.sum("members").alias("central"))
-    members = members.drop("members").join(central, "class").checkpoint()
-    about = central.join(classes, "class").select("class", F.struct("n", *SKETCH).alias("sketch")).checkpoint()
-    # A sketch takes as much room as nine numbers.
-    about = keys_small_enough(about, BROADCAST_ROWS // 10)
+    placed = members.join(central, "class").select("bucket", F.struct(-F.col("central"), "class").alias("place"))
+    centres = placed.groupBy("bucket").agg(F.min("place")["class"].alias("cell"))
+    cells = members.join(centres, "bucket").select("cell", "class", "n").distinct().checkpoint()
+    sizes = cells.groupBy("cell").agg(_parts(F.count("*"), F.sum("n")).alias("parts")).checkpoint()
 
-    wanted = classes.join(members.select("class").distinct(), "class", "left_semi").select("text_hash").distinct()
+    wanted = classes.join(central, "class", "left_semi").select("text_hash").distinct()
     sets = _sets(df, text, words, wanted.checkpoint()).checkpoint()
-    links = None
-    groups = members.select(F.col("class").alias("node"), F.col("class").alias("component")).limit(0)
-    for turn in count():
-        placed = members.join(keys_small_enough(groups), F.col("class") == F.col("node"), "left").select(
-            "bucket", "class", "central", F.coalesce("component", "class").alias("component")
-        )
-        # First the most central member of a bucket, then any other one.
-        first = F.struct(-F.col("central") if turn == 0 else F.lit(0), F.xxhash64("bucket", "class", F.lit(turn)))
-        named = placed.groupBy("bucket").agg(F.min_by(F.struct("class", "component"), first).alias("named"))
-        met = placed.join(named, "bucket").where(F.col("component") != F.col("named.component"))
-        met = met.select(F.col("class").alias("x"), F.col("named.class").alias("y")).distinct()
-        for side, sketch in (("x", "one"), ("y", "two")):
-            met = met.join(about.select(F.col("class").alias(side), F.col("sketch").alias(sketch)), side)
-        near = F.struct(_parts_apart("one", "two").alias("apart"), "y")
-        pairs = met.where(_may_link("one", "two", percent)).select("x", near.alias("y"))
-        # A class is in 64 buckets at most; the partners most like it are tried.
-        pairs = pairs.groupBy("x").agg(F.slice(F.sort_array(F.collect_set("y")), 1, PARTNERS).alias("y"))
-        pairs = pairs.select("x", F.explode("y.y").alias("y"))
-        found = _confirmed(pairs, sets, percent).checkpoint()
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionAll(found)
-        groups = components(links)
+    links = _links(_dealt(cells, sizes), sets, percent).checkpoint()
+    groups = components(links)
+    if not sizes.where("parts > 1").isEmpty():
+        more = _links(_dealt_apart(cells, sizes, groups), sets, percent).checkpoint()
+        groups = components(links.unionAll(more))
 
     names = classes.select("class", "least").join(groups, F.col("class") == F.col("node"), "left").select("class", "least", F.coalesce("component", "class").alias("component"))
     smallest = names.groupBy("component").agg(F.min("least").alias("component_id"))
