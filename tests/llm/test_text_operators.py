@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from transitflow.llm import chat_format, decontamination, language_id, lm_scoring, mixing, near_duplicates, quality
+from transitflow.llm import chat_format, context_tree, decontamination, language_id, lm_scoring, mixing, near_duplicates, quality
 from transitflow.llm import token_counts, url_filter, vector_duplicates
 from transitflow.llm.queries import conversation_digests
 
@@ -61,6 +61,22 @@ def test_word_scores_match_counting(spark, documents):
         assert r.score < 0
 
 
+def test_every_context_keeps_its_counts():
+    rng = random.Random(5)
+    text = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz0123456789") for _ in range(60_000))
+    stream = context_tree.TextStream(pa.array([text]))
+    raw = np.arange(256)
+    grams, n = np.unique(stream.context(0, len(text) + 1, 5, raw, 256) * 256 + stream.symbols, return_counts=True)
+    tree = context_tree.ContextTree(grams, n, 5, context_tree.Alphabet(grams, n, 64))
+    padded = "^" * 5 + text
+    assert [len(c) for c in tree.contexts] == [len({padded[i + 5 - d : i + 5] for i in range(len(text) + 1)}) for d in range(6)]
+    # A table that holds its own row numbers shows where each byte is looked up: in its full context.
+    rows = np.arange(tree.first[-1], dtype=np.float64)
+    tables = [np.repeat(rows[a:b, None], 64, axis=1) for a, b in zip(tree.first, tree.first[1:])]
+    full = np.searchsorted(tree.contexts[5], stream.context(0, len(text) + 1, 5, tree.alphabet.code, 64))
+    assert context_tree.Scorer(tree, tables).bits(stream)[0] == (tree.first[5] + full).sum()
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(2)
     vocabulary = [f"w{i}" for i in range(400)]

@@ -177,14 +177,15 @@ class ContextTree:
 
     ``contexts[d]`` are the sorted numbers of the contexts of depth ``d``,
     ``counts[d]`` their rows of counts, ``parent[d]`` the row at depth
-    ``d - 1`` of the same context without its farthest symbol. Rare contexts
-    are left to their suffixes, so that at most ``max_contexts`` rows remain.
+    ``d - 1`` of the same context without its farthest symbol. With
+    ``max_contexts``, rare contexts are left to their suffixes, so that at most
+    so many rows remain.
     """
 
     #: Contexts up to this depth are looked up in one step.
     DIRECT = 3
 
-    def __init__(self, grams: np.ndarray, n: np.ndarray, depth: int, alphabet: Alphabet, max_contexts: int = 120_000):
+    def __init__(self, grams: np.ndarray, n: np.ndarray, depth: int, alphabet: Alphabet, max_contexts: int | None = None):
         size, self.depth, self.alphabet = alphabet.size, depth, alphabet
         code, _ = self._digits(grams)
         found, totals = [], []
@@ -193,7 +194,7 @@ class ContextTree:
             found.append(contexts)
             totals.append(np.bincount(row, weights=n))
         ranked = np.sort(np.concatenate(totals))[::-1]
-        least = ranked[max_contexts] + 1 if len(ranked) > max_contexts else 0
+        least = ranked[max_contexts] + 1 if max_contexts is not None and len(ranked) > max_contexts else 0
         self.contexts = [c[(t >= least) | (d == 0)] for d, (c, t) in enumerate(zip(found, totals))]
         self.parent = [np.searchsorted(self.contexts[d - 1], c // size) if d else np.zeros(len(c), int) for d, c in enumerate(self.contexts)]
         self.first = np.cumsum([0] + [len(c) for c in self.contexts])
@@ -234,14 +235,15 @@ class ContextTree:
             at[self.contexts[d]] = self.first[d] + np.arange(len(self.contexts[d]), dtype=np.int32)
         return at
 
-    def steps(self) -> list[tuple[int, np.ndarray]]:
-        """For each greater depth, the first row one symbol up and where a further symbol leads from there."""
+    def steps(self) -> list[tuple[int, np.ndarray, int]]:
+        """For each greater depth, the first row one symbol up, the sorted steps from there and the row the first one leads to.
+
+        A step is numbered by the row it starts from and the further symbol.
+        """
         out, size = [], self.alphabet.size
         for d in range(self.DIRECT + 1, self.depth + 1):
-            up = np.arange(self.first[d - 1], self.first[d], dtype=np.int32)
-            to = np.repeat(up, size)
-            to[self.parent[d] * size + self.contexts[d] % size] = self.first[d] + np.arange(len(self.contexts[d]), dtype=np.int32)
-            out.append((int(self.first[d - 1]), to))
+            steps = (self.first[d - 1] + self.parent[d]) * size + self.contexts[d] % size
+            out.append((int(self.first[d - 1]), steps, int(self.first[d])))
         return out
 
 
@@ -270,9 +272,12 @@ class Scorer:
         for a, b in stream.blocks():
             here = stream.symbols[a:b]
             row = self.direct[stream.context(a, b, self.near, code, size)].astype(np.int64)
-            for j, (first, to) in enumerate(self.steps, self.near + 1):
+            for j, (first, steps, to) in enumerate(self.steps, self.near + 1):
                 on = np.flatnonzero(row >= first)
-                row[on] = to[(row[on] - first) * size + stream.before(a, b, j, code)[on]]
+                step = row[on] * size + stream.before(a, b, j, code)[on]
+                at = np.searchsorted(steps, step)
+                known = np.append(steps, -1)[at] == step
+                row[on[known]] = to + at[known]
             bits = self.table[row * size + code[here]]
             rare = self.alphabet.inside[here]
             if rare.any():
