@@ -7,23 +7,28 @@ digest row for each input row, unless its docstring says otherwise.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitflow.llm import (
     chat_format,
+    collocations,
+    dataset_manifest,
     decontamination,
     language_id,
     lm_scoring,
     mixing,
     near_duplicates,
     quality,
+    sentence_pieces,
     token_counts,
     url_filter,
     vector_duplicates,
 )
 from transitflow.sources.tables import load
+from transitflow.sources.workspace import run_folder
 
 #: Tokens that a training sequence holds.
 TOKEN_LIMIT = 2048
@@ -163,3 +168,47 @@ def link_near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame
     """
     found = vector_duplicates.near_duplicate_vectors(load(spark, data_dir, "embeddings"), "vec_id", "embedding", "label")
     return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove that every document belongs to the dataset, against a copy in which a third of the texts lost its capitals.
+
+    Columns: doc_id, leaf, subroot (of its language), root, proof_sha256 (of the
+    siblings from leaf to root), folded_root (from the copy's row), verified.
+    """
+    documents = load(spark, data_dir, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    copy = F.when(altered, F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf, suspect = (dataset_manifest.leaf_digest(*fields, text) for text in (F.col("text"), copy))
+    leaves = documents.select("doc_id", "lang", leaf.alias("leaf"), suspect.alias("suspect"))
+    manifest = dataset_manifest.write_manifest(leaves, run_folder(spark, "dataset_manifest"), "doc_id", "lang", "leaf", keep=["suspect"])
+    proofs = dataset_manifest.membership_proofs(spark, manifest)
+    siblings = F.array_join(F.transform("steps", lambda step: F.concat(step["before"], step["after"])), "")
+    folded = dataset_manifest.folded_root(F.col("row.suspect"), F.col("steps"))
+    found = proofs.select("row.doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def code_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with the merge-type SentencePiece model in the folder ``TOKENIZER_DIR``, and decode it again.
+
+    Columns: doc_id, n_tokens (the end id included), ids_sha256 (of the ids,
+    joined by spaces), decoded_sha256.
+    """
+    documents = load(spark, data_dir, "documents").select("doc_id", "text")
+    found = sentence_pieces.code_texts(documents, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), keep=["doc_id"])
+    return found.select(
+        "row.doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words in each language of the documents.
+
+    Columns: lang, rank, phrase, a, l, r, n, score.
+    """
+    return collocations.find_collocations(load(spark, data_dir, "documents"))
