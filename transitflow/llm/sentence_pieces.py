@@ -103,7 +103,10 @@ class PieceCoder:
         checks = self.processor.encode([word.removeprefix(self._prefix).replace(SPACE, " ") for word in new], num_threads=1)
         for word, check in zip(new, checks):
             ids = self.word_ids(word)
-            self._known[word] = array("i", ids if ids == check else check)
+            # The library cannot be shown a single space on its own.
+            if check and check != ids:
+                ids = check
+            self._known[word] = array("i", ids)
         self._held += sum(map(len, new))
         found = []
         for text in words:
