@@ -46,7 +46,8 @@ def test_delivery_without_valid_rows_replaces_the_earlier_one(spark, scratch):
     assert [(r.Route, r.trips, r.files) for r in ingest.read_route_daily_stats(spark, scratch + "/daily").collect()] == [("Route_1", 1, 1)]
     outputs = ingest.IngestOutputs(scratch + "/out")
     for run, delivery in enumerate((first, again.limit(0)), 1):
-        names = spark.createDataFrame([("a/DataOf_01_2024.csv",)], "name string")
+        delivered = ["a/DataOf_01_2024.csv", "b.csv"] if run == 1 else ["a/DataOf_01_2024.csv"]
+        names = spark.createDataFrame([(n,) for n in delivered], "name string")
         ingest.process_batches(spark, delivery.withColumnRenamed("source_file", "batch_id"), outputs, run, names)
     assert {r.batch_id for r in ingest.read_enriched(spark, outputs).collect()} == {"b.csv"}
     assert {r.batch_id for r in ingest.read_summaries(spark, outputs).collect()} == {"b.csv"}

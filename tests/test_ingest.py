@@ -18,6 +18,8 @@ from transitflow.sources import tables
 
 CASES = [
     (I.process_pending_files, I.PROCESS_PENDING_FILES_SQL),
+    (I.sync_processed_outputs, I.SYNC_PROCESSED_OUTPUTS_SQL),
+    (I.replace_resent_files, I.REPLACE_RESENT_FILES_SQL),
     (I.backfill_month, I.BACKFILL_MONTH_SQL),
     (I.upsert_route_daily_stats, I.UPSERT_ROUTE_DAILY_STATS_SQL),
     (I.write_monthly_files, I.WRITE_MONTHLY_FILES_SQL),
@@ -65,7 +67,9 @@ def test_rerun_after_failure_before_ledger_leaves_no_duplicates(spark, sf001, sc
     empty_ledger = spark.createDataFrame([], "name string, run_id bigint, processed_ms bigint")
     outputs = I.IngestOutputs(scratch + "/out")
     # A run that wrote both outputs but died before its ledger write.
-    I.write_batch_outputs(I.table_loader(trips)(names), outputs)
+    files = spark.createDataFrame([(n, 0) for n in names], "name string, processed_ms long")
+    I.write_batch_outputs(I.table_loader(trips)(names), outputs, files)
+    assert I.read_enriched(spark, outputs).count() == 0
     assert I.read_ledger(spark, outputs).count() == 0
     got = I.run_pending(spark, listing, empty_ledger, I.table_loader(trips), outputs)
     assert sorted(r.name for r in got.collect()) == names
@@ -228,14 +232,14 @@ def test_dry_run_statuses_and_refusals(spark, scratch):
 def test_upsert_replaces_a_changed_delivery(spark, sf001, scratch):
     trips = tables.trip_records(spark, sf001)
     root = scratch + "/table"
-    I.merge_route_daily_stats(trips, root, buckets=4)
+    I.merge_route_daily_stats(trips, root)
     name = trips.select("source_file").first()[0]
     # A corrected delivery of one file: only its first route-day rows remain.
     one = trips.where(F.col("source_file") == name)
     corrected = one.orderBy(*one.columns).limit(10)
-    I.merge_route_daily_stats(corrected, root, buckets=4)
+    I.merge_route_daily_stats(corrected, root)
     got = I.read_route_daily_stats(spark, root)
-    expected = I.daily_contributions(trips.where(F.col("source_file") != name).unionByName(corrected), 4)
+    expected = I.daily_contributions(trips.where(F.col("source_file") != name).unionByName(corrected))
     want = expected.groupBy("Route", "Date").agg(F.sum("trips").alias("trips"), F.count(F.lit(1)).alias("files"))
     have = got.select("Route", "Date", "trips", "files")
     assert have.exceptAll(want).count() == 0 and want.exceptAll(have).count() == 0
@@ -256,3 +260,73 @@ def test_hot_month_is_written_by_many_tasks(spark, sf001, scratch):
 def test_batch_run_ids_stay_below_stream_ids(spark):
     ledger = spark.createDataFrame([("a", 3, 0), ("b", I.STREAM_RUN_BASE + 7, 0)], "name string, run_id bigint, processed_ms bigint")
     assert I.next_run_id(ledger) == 4
+
+
+def test_corrected_delivery_is_found_with_its_changed_lines(spark, scratch):
+    from tests.test_planning import trip
+    from transitflow.schema import TRIP_SCHEMA
+
+    def file(name, days):
+        return [(name, *trip(day=d)[1:]) for d in days]
+
+    # "old" and its copy are corrected by "new"; "half" shares exactly half and is no version; "alone" has no entry.
+    rows = file("old.csv", range(1, 11)) + file("copy.csv", range(1, 11)) + file("new.csv", range(3, 13)) + file("half.csv", range(8, 18))
+    rows = spark.createDataFrame(rows + rows[:4] + file("alone.csv", [28]), TRIP_SCHEMA)
+    listing = _listing(spark, {"old.csv": 5, "copy.csv": 5, "new.csv": 9, "half.csv": 20})
+    output = I.Publication(scratch + "/latest")
+    found = {tuple(r) for r in I.set_aside_resent_files(rows, listing, output).collect()}
+    assert found == {("old.csv", "new.csv", 8, 2, 2), ("copy.csv", "new.csv", 8, 2, 2)}
+    changes = spark.read.parquet(output.current(spark) + "/changes").where("source_file = 'old.csv'").collect()
+    assert {(r.change, r.Date.day) for r in changes} == {("withdrawn", 1), ("withdrawn", 2), ("added", 11), ("added", 12)}
+    left = spark.read.parquet(output.current(spark) + "/trips")
+    assert {r.source_file for r in left.collect()} == {"new.csv", "half.csv", "alone.csv"} and left.count() == 21
+
+
+def _listing(spark, files):
+    return spark.createDataFrame([(f"/lake/raw/{n}", "raw", n, False, 10, ms) for n, ms in files.items()], MANIFEST_SCHEMA)
+
+
+def test_sync_takes_new_and_changed_files_once(spark, sf001, scratch, monkeypatch):
+    trips = tables.trip_records(spark, sf001)
+    a, b, c = sorted(r[0] for r in trips.select("source_file").distinct().collect())[:3]
+    ledger = spark.createDataFrame([], "name string, run_id bigint, processed_ms bigint")
+    outputs = I.IngestOutputs(scratch + "/out")
+    far = 9_000_000_000_000
+
+    def run(files, rows):
+        return {r.name: (r.action, r.trips) for r in I.sync_outputs(spark, _listing(spark, files), ledger, rows, outputs).collect()}
+
+    size = {n: trips.where(F.col("source_file") == n).count() for n in (a, b, c)}
+    # The second file is stamped far in the future, as by a storage clock that runs ahead.
+    assert run({a: 5, b: far}, trips) == {a: ("new", size[a]), b: ("new", size[b])}
+    assert run({a: 5, b: far}, trips) == {}
+    before = I.read_enriched(spark, outputs).count()
+
+    # A run that dies before its commit leaves the earlier outputs.
+    with monkeypatch.context() as broken:
+        broken.setattr(I.CommitLog, "commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run({a: 5, b: far + 1, c: 5}, trips)
+    assert I.read_enriched(spark, outputs).count() == before == size[a] + size[b]
+
+    # The changed file has no rows any more.
+    assert run({a: 5, b: far + 1, c: 5}, trips.where(F.col("source_file") != b)) == {b: ("changed", 0), c: ("new", size[c])}
+    found = I.read_enriched(spark, outputs)
+    assert {r.batch_id: r["count"] for r in found.groupBy("batch_id").count().collect()} == {a: size[a], c: size[c]}
+    assert I.read_ledger(spark, outputs).count() == 4
+
+
+def test_compaction_keeps_what_is_visible(spark, sf001, scratch):
+    trips = tables.trip_records(spark, sf001)
+    names = sorted(r[0] for r in trips.select("source_file").distinct().collect())[:3]
+    outputs = I.IngestOutputs(scratch + "/out")
+    for run, name in enumerate([*names, names[0]], 1):
+        I.process_batches(spark, I.table_loader(trips)([name]), outputs, run)
+    rows, ledger = I.read_enriched(spark, outputs).count(), I.read_ledger(spark, outputs).count()
+    I.compact_outputs(spark, outputs)
+    assert outputs.log.current_files(spark).select("run").distinct().count() == 1
+    assert (I.read_enriched(spark, outputs).count(), I.read_ledger(spark, outputs).count()) == (rows, ledger)
+    # A run that started before the compaction and commits after it still counts.
+    I.process_batches(spark, I.table_loader(trips)([names[1]]).limit(1), outputs, 5)
+    left = trips.where(F.col("source_file").isin(names[0], names[2])).count()
+    assert I.read_enriched(spark, outputs).count() == left + 1

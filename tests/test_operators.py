@@ -113,7 +113,13 @@ def test_peak_label_without_broadcast_gives_same_labels(spark):
     rows = [("a", 10), ("a", 20), ("a", 30), ("b", 70), ("b", 90), ("b", None)]
     df = spark.createDataFrame(rows, "batch_id string, Passengers int")
     small = {(r.batch_id, r.Passengers): r.peakHours for r in with_peak_label(df, by=["batch_id"]).collect()}
-    large = {(r.batch_id, r.Passengers): r.peakHours for r in with_peak_label(df, by=["batch_id"], max_broadcast_rows=0).collect()}
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        large = {(r.batch_id, r.Passengers): r.peakHours for r in with_peak_label(df, by=["batch_id"]).collect()}
+    finally:
+        spark.conf.set(setting, before)
     assert small == large
 
 

@@ -114,28 +114,33 @@ def seasonal_forecast(
     trips: DataFrame,
     start: dt.date,
     end: dt.date,
-    weeks: int = 8,
+    half_life_weeks: float = 6.0,
     min_history_days: int = 200,
 ) -> DataFrame:
     """Forecast daily passengers per route from ``start`` to ``end`` inclusive.
 
-    The forecast for a day is the mean of the same weekday over the last
-    ``weeks`` weeks before ``start``, days without trips counting 0. Only
-    routes with trips on at least ``min_history_days`` dates before
-    ``start`` are forecast.
+    The forecast for a day is a weighted mean of the same weekday in every week
+    from the route's first trip to ``start``, days without trips counting 0. A
+    week's weight halves with every ``half_life_weeks`` of age. Only routes with
+    trips on at least ``min_history_days`` dates before ``start`` are forecast.
     """
     daily = daily_passengers(trips).where(F.col("Date") < F.lit(start))
-    window_start = start - dt.timedelta(days=7 * weeks)
-    recent = F.col("Date") >= F.lit(window_start)
-    dow = F.dayofweek("Date")
-    # One aggregation per route: history length and the recent total of each weekday.
+    fade = 0.5 ** (1 / half_life_weeks)
+    # Whole weeks between a day and the last one of its weekday before the start.
+    age = F.floor((F.datediff(F.lit(start), "Date") - 1) / 7)
+    weighted = F.col("passengers") * F.pow(F.lit(fade), age)
+    # One aggregation per route: history length, first day and the weighted total of each weekday.
     per_route = daily.groupBy("Route").agg(
         F.count(F.lit(1)).alias("_days"),
-        F.array(*[F.sum(F.when(recent & (dow == d), F.col("passengers")).otherwise(0)) for d in range(1, 8)]).alias("_dow_sums"),
+        F.min("Date").alias("_first"),
+        F.array(*[F.sum(F.when(F.dayofweek("Date") == d, weighted).otherwise(0.0)) for d in range(1, 8)]).alias("_totals"),
     ).where(F.col("_days") >= min_history_days)
-    calendar = per_route.select("Route", "_dow_sums", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("Date"))
-    forecast = F.element_at(F.col("_dow_sums"), F.dayofweek("Date")) / F.lit(float(weeks))
-    return calendar.select("Route", "Date", F.greatest(forecast.cast("double"), F.lit(0.0)).alias("forecast"))
+    calendar = per_route.select("Route", "_first", "_totals", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("Date"))
+    # The same weekday occurs this often between the first day and the start.
+    back = F.pmod(F.datediff("Date", F.lit(start)), F.lit(7))
+    weeks = F.floor((F.datediff(F.lit(start), "_first") + back) / 7)
+    weight = (1 - F.pow(F.lit(fade), weeks)) / (1 - fade)
+    return calendar.select("Route", "Date", (F.element_at("_totals", F.dayofweek("Date")) / weight).alias("forecast"))
 
 
 # Hours that make up the morning and evening rush, and night service.

@@ -1,14 +1,11 @@
 """Incremental processing of raw trip files, file by file.
 
 A run finds raw CSV files that no ledger row records, takes at most a fixed
-number of them in name order, enriches and summarises each file on its own,
-writes both outputs, and only then appends one ledger row per file.
+number of them in name order, and enriches and summarises each file on its own.
 
-Outputs are partitioned by ``batch_id`` (the raw file's path relative to the
-raw zone) and written with dynamic partition overwrite, so a file's output
-replaces only that file's earlier output. The ledger is written last and is
-itself partitioned by run, so a retried run rewrites its own ledger rows:
-a failure at any point leaves no duplicate output or ledger row.
+Both outputs and the ledger rows become visible together when the run adds its
+record to the commit log (see ``sources.commits``). Until then, readers see the
+earlier outputs of its files, so a run that fails midway can be repeated.
 
 All files of a run are processed by one scan and one job per output; the
 per-file peak label comes from a grouped mean, so a file's labels never
@@ -29,9 +26,11 @@ from pyspark.sql import types as T
 from transitflow.functions.labels import PEAK
 from transitflow.operators.enrich import enrich_trips
 from transitflow.operators.summary import route_summary
-from transitflow.operators.zones import next_batch, pending_files
-from transitflow.schema import ENRICHED_EXTRA, LEDGER_SCHEMA, RAW_COLUMNS, SOURCE_COLUMN
+from transitflow.operators.versions import changed_lines, replaced_files
+from transitflow.operators.zones import next_batch, pending_files, trip_files
+from transitflow.schema import LEDGER_SCHEMA, RAW_COLUMNS, SOURCE_COLUMN
 from transitflow.sources import tables
+from transitflow.sources.commits import CommitLog, Publication
 from transitflow.sources.csv_files import (
     FEED_CSV,
     CsvFormat,
@@ -39,10 +38,9 @@ from transitflow.sources.csv_files import (
     read_trips,
     read_export,
     read_monthly,
-    write_batches,
     write_monthly,
 )
-from transitflow.sources.workspace import read_if_present, run_folder
+from transitflow.sources.workspace import ensure_checkpoint_dir, run_folder
 
 ENRICHED_SCHEMA = T.StructType(
     [
@@ -83,67 +81,44 @@ class IngestOutputs:
     root: str
 
     @property
-    def enriched(self) -> str:
-        return self.root + "/enriched"
+    def log(self) -> CommitLog:
+        return CommitLog(self.root)
 
-    @property
-    def summaries(self) -> str:
-        return self.root + "/route_summaries"
 
-    @property
-    def ledger(self) -> str:
-        return self.root + "/ledger"
+#: Tables of a processing run.
+OUTPUT_SCHEMAS = {"enriched": ENRICHED_SCHEMA, "route_summaries": SUMMARY_SCHEMA}
 
 
 def read_enriched(spark: SparkSession, outputs: IngestOutputs) -> DataFrame:
-    """Enriched rows written so far, with ``batch_id`` kept as text."""
-    return _read_present(spark, outputs.enriched, ENRICHED_SCHEMA)
+    """Enriched rows of all processed files, with the file of each in ``batch_id``."""
+    return outputs.log.read(spark, "enriched", ENRICHED_SCHEMA)
 
 
 def read_summaries(spark: SparkSession, outputs: IngestOutputs) -> DataFrame:
-    """Route summaries written so far, one set per ``batch_id``."""
-    return _read_present(spark, outputs.summaries, SUMMARY_SCHEMA)
-
-
-def _read_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A table written with ``_write_present``, without its marks."""
-    marked = T.StructType([*schema.fields, T.StructField("present", T.BooleanType())])
-    return spark.read.schema(marked).parquet(path).where("present").select(*schema.names)
+    """Route summaries of all processed files, one set per ``batch_id``."""
+    return outputs.log.read(spark, "route_summaries", SUMMARY_SCHEMA)
 
 
-def _write_present(df: DataFrame, names: DataFrame, path: str) -> None:
-    """Replace the output of every batch in ``names``, also of those without any row now."""
-    marks = names.select(F.col("name").alias("batch_id"), F.lit(False).alias("present"))
-    write_batches(df.withColumn("present", F.lit(True)).unionByName(marks, allowMissingColumns=True), path)
+def compact_outputs(spark: SparkSession, outputs: IngestOutputs) -> None:
+    """Gather the outputs of many small runs, so that reading them stays fast."""
+    outputs.log.compact(spark, OUTPUT_SCHEMAS)
 
 
 def read_ledger(spark: SparkSession, outputs: IngestOutputs, prior: DataFrame | None = None) -> DataFrame:
-    """Ledger rows written by runs into ``outputs``, plus an optional prior ledger."""
-    own = read_if_present(spark, outputs.ledger, LEDGER_SCHEMA)
-    own = spark.createDataFrame([], LEDGER_SCHEMA) if own is None else own
-    own = own.select("name", "run_id", "processed_ms")
-    return own if prior is None else prior.select("name", "run_id", "processed_ms").unionByName(own)
+    """Ledger rows of runs into ``outputs``, plus an optional prior ledger."""
+    own = outputs.log.ledger(spark)
+    return own if prior is None else prior.select(*LEDGER_SCHEMA.names).unionByName(own)
 
 
-def write_batch_outputs(batches: DataFrame, outputs: IngestOutputs, names: DataFrame | None = None) -> None:
-    """Enrich and summarise each batch and write both outputs, replacing those batches' earlier output.
+def write_batch_outputs(batches: DataFrame, outputs: IngestOutputs, files: DataFrame) -> str:
+    """Enrich and summarise each batch and write both outputs; the run's name, which a commit makes visible.
 
-    ``names`` lists the batches delivered, by default those with rows.
+    ``files`` lists all batches delivered, also those without rows, with the
+    ``processed_ms`` that the ledger gets.
     """
-    names = batches.select(F.col("batch_id").alias("name")).distinct() if names is None else names
-    enriched = enrich_trips(batches.select("batch_id", *RAW_COLUMNS), peak_by=["batch_id"])
-    enriched = enriched.select(*RAW_COLUMNS, *ENRICHED_EXTRA, "batch_id")
-    _write_present(enriched, names, outputs.enriched)
-    summary = route_summary(batches, by=["batch_id"]).select("Route", "RetardMoyen", "PassagersMoyen", "VoyagesTotal", "batch_id")
-    _write_present(summary, names, outputs.summaries)
-
-
-def record_in_ledger(spark: SparkSession, names: DataFrame, outputs: IngestOutputs, run_id: int, now_ms: int) -> None:
-    """Write the ledger rows of one run; rewriting the same run replaces its rows."""
-    rows = names.select(
-        F.col("name").cast("string"), F.lit(run_id).cast("bigint").alias("run_id"), F.lit(now_ms).cast("bigint").alias("processed_ms")
-    )
-    write_batches(rows, outputs.ledger, key="run_id")
+    enriched = enrich_trips(batches.select("batch_id", *RAW_COLUMNS), peak_by=["batch_id"]).select(*ENRICHED_SCHEMA.names)
+    summary = route_summary(batches, by=["batch_id"]).select(*SUMMARY_SCHEMA.names)
+    return outputs.log.write({"enriched": enriched, "route_summaries": summary}, files)
 
 
 # Run ids from this value up belong to streamed micro-batches (see ``streaming``).
@@ -168,19 +143,20 @@ def process_batches(
     names: DataFrame | None = None,
     now_ms: int | None = None,
 ) -> None:
-    """Write enriched rows and summaries of ``batches``, then record ``names`` in the ledger.
+    """Write enriched rows and summaries of ``batches``, then commit them with a ledger row for each of ``names``.
 
-    ``names`` defaults to the batch ids present; pass it to also record
-    files that hold no lines. The input is persisted across the two writes
-    so each file is read once.
+    ``names`` defaults to the batch ids present; pass all delivered files to
+    cover those without lines too. They may bring their own ``processed_ms``.
+    The input is persisted across the two writes so each file is read once.
     """
     now_ms = int(time.time() * 1000) if now_ms is None else now_ms
     cached = batches.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if names is None:
             names = cached.select(F.col("batch_id").alias("name")).distinct()
-        write_batch_outputs(cached, outputs, names)
-        record_in_ledger(spark, names, outputs, run_id, now_ms)
+        if "processed_ms" not in names.columns:
+            names = names.withColumn("processed_ms", F.lit(now_ms).cast("long"))
+        outputs.log.commit(spark, write_batch_outputs(cached, outputs, names), run_id)
     finally:
         cached.unpersist()
 
@@ -228,16 +204,16 @@ def run_pending(
     batches = load(chosen)
     process_batches(spark, batches, outputs, next_run_id(ledger), names=taken, now_ms=now_ms)
     done = read_enriched(spark, outputs).where(F.col("batch_id").isin(chosen))
-    counts = done.groupBy(F.col("batch_id").alias("name")).agg(
-        F.count(F.lit(1)).alias("trips"), F.count_distinct("Route").alias("routes")
-    )
-    return taken.join(counts, "name", "left").select(
-        "name",
-        F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"),
-        F.coalesce("routes", F.lit(0)).cast("bigint").alias("routes"),
+    return taken.join(_file_counts(done), "name", "left").select(
+        "name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("trips", "routes")]
     )
 
 
+def _file_counts(enriched: DataFrame) -> DataFrame:
+    """Rows and distinct routes of each file."""
+    return enriched.groupBy(F.col("batch_id").alias("name")).agg(F.count("*").alias("trips"), F.count_distinct("Route").alias("routes"))
+
+
 def process_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One run of the incremental job over the given zone listing, ledger and raw trips.
 
@@ -268,6 +244,94 @@ GROUP BY p.name
 """
 
 
+def out_of_date_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``(name, action, modified_ms)``: raw CSV files never processed (new), or modified after their last run (changed)."""
+    last = ledger.groupBy("name").agg(F.max("processed_ms").alias("last_ms"))
+    files = trip_files(listing).groupBy("name").agg(F.max("modified_ms").alias("modified_ms"))
+    action = F.when(F.col("last_ms").isNull(), "new").when(F.col("modified_ms") > F.col("last_ms"), "changed")
+    return files.join(last, "name", "left").select("name", action.alias("action"), "modified_ms").where("action is not null")
+
+
+def sync_outputs(spark: SparkSession, listing: DataFrame, prior_ledger: DataFrame, trips: DataFrame, outputs: IngestOutputs) -> DataFrame:
+    """Process every new and every changed raw file in one run; ``(name, action, trips, routes)`` for each.
+
+    A changed file's new outputs replace the earlier ones, even if it has no
+    rows now. ``trips`` holds the raw lines with their ``source_file``. A file
+    modified while the run works counts as changed in the next one.
+    """
+    started = int(time.time() * 1000)
+    ledger = read_ledger(spark, outputs, prior_ledger)
+    ensure_checkpoint_dir(spark)
+    # The ledger changes when the run commits, so what to take is settled before.
+    taken = out_of_date_files(listing, ledger).checkpoint()
+    if not taken.isEmpty():
+        # A clock behind that of the storage must not make the file look changed for ever.
+        files = taken.select("name", F.greatest(F.lit(started), "modified_ms").alias("processed_ms"))
+        batches = trips.withColumnRenamed(SOURCE_COLUMN, "batch_id").join(files.select(F.col("name").alias("batch_id")), "batch_id", "left_semi")
+        process_batches(spark, batches, outputs, next_run_id(ledger), files)
+    done = read_enriched(spark, outputs).join(taken.select(F.col("name").alias("batch_id")), "batch_id", "left_semi")
+    found = taken.select("name", "action").join(_file_counts(done), "name", "left")
+    return found.select("name", "action", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("trips", "routes")])
+
+
+def sync_processed_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring processed outputs up to date with the given zone listing, in a new run folder."""
+    outputs = IngestOutputs(run_folder(spark, "sync_processed_outputs"))
+    listing, ledger = tables.zone_files(spark, data_dir), tables.file_ledger(spark, data_dir)
+    return sync_outputs(spark, listing, ledger, tables.trip_records(spark, data_dir), outputs)
+
+
+SYNC_PROCESSED_OUTPUTS_SQL = """
+WITH last AS (SELECT name, max(processed_ms) AS last_ms FROM file_ledger GROUP BY name),
+taken AS (
+  SELECT z.name, CASE WHEN l.name IS NULL THEN 'new' ELSE 'changed' END AS action
+  FROM zone_files z LEFT JOIN last l ON l.name = z.name
+  WHERE z.zone = 'raw' AND NOT z.is_dir AND suffix(z.name, '.csv') AND (l.name IS NULL OR z.modified_ms > l.last_ms)
+)
+SELECT k.name, k.action, count(t.source_file) AS trips, count(DISTINCT t.Route) AS routes
+FROM taken k LEFT JOIN trip_records t ON t.source_file = k.name GROUP BY k.name, k.action
+"""
+
+
+def set_aside_resent_files(trips: DataFrame, listing: DataFrame, output: Publication) -> DataFrame:
+    """Find files that a later delivery repeats or corrects, and publish what is left without them.
+
+    Writes ``replaced`` (the files, as returned), ``changes`` (their withdrawn and
+    added lines) and ``trips`` (all rows of files without a later version).
+    """
+    spark, folder = trips.sparkSession, output.new_folder()
+    replaced_files(trips, listing).write.parquet(folder + "/replaced")
+    replaced = spark.read.parquet(folder + "/replaced")
+    changed_lines(trips, replaced).write.parquet(folder + "/changes")
+    trips.join(replaced.select(SOURCE_COLUMN), SOURCE_COLUMN, "left_anti").write.parquet(folder + "/trips")
+    output.publish(spark, folder)
+    return replaced
+
+
+def replace_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside raw files that a later delivery repeats or corrects, so that totals use only the latest version of each."""
+    output = Publication(run_folder(spark, "replace_resent_files"))
+    return set_aside_resent_files(tables.trip_records(spark, data_dir), tables.zone_files(spark, data_dir), output)
+
+
+REPLACE_RESENT_FILES_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT source_file AS f, CAST(json_array({', '.join(RAW_COLUMNS)}) AS VARCHAR) AS line FROM trip_records
+), sizes AS (SELECT f, count(*) AS n FROM lines GROUP BY f),
+ages AS (
+  SELECT f, n, coalesce(max(modified_ms), -9000000000000000000) AS ms
+  FROM sizes LEFT JOIN zone_files ON name = f AND zone = 'raw' GROUP BY f, n
+), common AS (SELECT a.f AS x, b.f AS y, count(*) AS kept FROM lines a JOIN lines b USING (line) WHERE a.f <> b.f GROUP BY a.f, b.f),
+later AS (
+  SELECT x, y, kept, a.n AS old_n, b.n AS new_n, row_number() OVER (PARTITION BY x ORDER BY b.ms DESC, y DESC) AS place
+  FROM common JOIN ages a ON a.f = x JOIN ages b ON b.f = y
+  WHERE 2 * kept > greatest(a.n, b.n) AND (b.ms, y) > (a.ms, x)
+)
+SELECT x AS source_file, y AS replaced_by, kept AS kept_lines, old_n - kept AS withdrawn_lines, new_n - kept AS added_lines
+FROM later WHERE place = 1
+"""
+
+
 def month_files(trips: DataFrame, month: str) -> DataFrame:
     """Rows of the files whose name contains ``DataOf_<month>`` (``month`` as ``MM_YYYY``)."""
     return trips.where(F.col(SOURCE_COLUMN).contains(f"DataOf_{month}"))
@@ -317,7 +381,9 @@ def write_route_summary_per_file(spark: SparkSession, data_dir: str) -> DataFram
     """Route summaries of every raw file, written per batch apart from enriched rows and read back."""
     outputs = IngestOutputs(run_folder(spark, "route_summary_per_file"))
     batches = tables.trips_as_batches(spark, data_dir)
-    _write_present(route_summary(batches, by=["batch_id"]), batches.select(F.col("batch_id").alias("name")).distinct(), outputs.summaries)
+    files = batches.select(F.col("batch_id").alias("name"), F.lit(None).cast("long").alias("processed_ms")).distinct()
+    summary = route_summary(batches, by=["batch_id"]).select(*SUMMARY_SCHEMA.names)
+    outputs.log.commit(spark, outputs.log.write({"route_summaries": summary}, files), 1)
     return read_summaries(spark, outputs).select("batch_id", "Route", "RetardMoyen", "PassagersMoyen", "VoyagesTotal")
 
 
@@ -331,61 +397,42 @@ DAILY_CONTRIBUTION_SCHEMA = T.StructType(
         T.StructField("trips", T.LongType()),
         T.StructField("passengers", T.LongType()),
         T.StructField("delay_sum", T.LongType()),
-        T.StructField(SOURCE_COLUMN, T.StringType()),
-        T.StructField("bucket", T.IntegerType()),
+        T.StructField("batch_id", T.StringType()),
     ]
 )
 
-# Files are spread over this many buckets of the route-by-day table.
-UPSERT_BUCKETS = 64
-
 
-def daily_contributions(deliveries: DataFrame, buckets: int = UPSERT_BUCKETS) -> DataFrame:
-    """Per delivered file, its (Route, Date) totals, tagged with the file's bucket."""
+def daily_contributions(deliveries: DataFrame) -> DataFrame:
+    """Per delivered file, its (Route, Date) totals."""
     return (
         deliveries.where(F.col("Route").isNotNull() & F.col("Date").isNotNull())
-        .groupBy(SOURCE_COLUMN, "Route", "Date")
+        .groupBy(F.col(SOURCE_COLUMN).alias("batch_id"), "Route", "Date")
         .agg(
             F.count(F.lit(1)).alias("trips"),
             F.coalesce(F.sum("Passengers"), F.lit(0)).cast("bigint").alias("passengers"),
             F.coalesce(F.sum("Delay"), F.lit(0)).cast("bigint").alias("delay_sum"),
         )
-        .withColumn("bucket", F.pmod(F.xxhash64(SOURCE_COLUMN), F.lit(buckets)).cast("int"))
         .select(*DAILY_CONTRIBUTION_SCHEMA.names)
     )
 
 
-def merge_route_daily_stats(deliveries: DataFrame, table_root: str, buckets: int = UPSERT_BUCKETS) -> None:
+def merge_route_daily_stats(deliveries: DataFrame, table_root: str) -> None:
     """Merge delivered files into the persistent route-by-day table.
 
-    The table keeps each file's (Route, Date) contribution, stored in one of
-    ``buckets`` partitions chosen by a hash of the file name, so the folder
-    count stays fixed however many files arrive. A merge rewrites only the
-    buckets of the delivered files: it keeps the other files' rows of those
-    buckets, drops the delivered files' earlier rows and adds their new
-    ones. Dynamic partition overwrite commits the rewritten buckets when the
-    job succeeds, so merging a file again changes nothing and a failed merge
-    leaves the table as it was.
+    The table keeps each file's (Route, Date) contribution. A merge only adds
+    the delivered files' new ones; its record in the commit log makes them
+    replace the earlier ones of these files in one step. So merging a file again
+    changes nothing, and a failed merge leaves the table as it was.
     """
-    spark = deliveries.sparkSession
-    new = daily_contributions(deliveries, buckets)
-    # One row without a route marks each delivered file, so that its bucket is
-    # rewritten even if the new version has no valid trip.
-    delivered = deliveries.select(SOURCE_COLUMN).distinct()
-    bucket = F.pmod(F.xxhash64(SOURCE_COLUMN), F.lit(buckets)).cast("int").alias("bucket")
-    marks = delivered.select(SOURCE_COLUMN, bucket)
-    new = new.unionByName(marks, allowMissingColumns=True)
-    old = read_if_present(spark, table_root, DAILY_CONTRIBUTION_SCHEMA)
-    if old is not None:
-        touched = marks.select("bucket").distinct()
-        kept = old.join(touched, "bucket", "left_semi").join(delivered, SOURCE_COLUMN, "left_anti")
-        new = kept.select(*DAILY_CONTRIBUTION_SCHEMA.names).unionByName(new)
-    write_batches(new, table_root, key="bucket")
+    spark, log = deliveries.sparkSession, CommitLog(table_root)
+    files = deliveries.select(F.col(SOURCE_COLUMN).alias("name"), F.lit(None).cast("long").alias("processed_ms")).distinct()
+    run = log.write({"contributions": daily_contributions(deliveries)}, files)
+    log.commit(spark, run, next_run_id(log.ledger(spark)))
 
 
 def read_route_daily_stats(spark: SparkSession, table_root: str) -> DataFrame:
     """Current route-by-day totals folded from every file's contribution."""
-    parts = spark.read.schema(DAILY_CONTRIBUTION_SCHEMA).parquet(table_root).where(F.col("Route").isNotNull())
+    parts = CommitLog(table_root).read(spark, "contributions", DAILY_CONTRIBUTION_SCHEMA)
     return parts.groupBy("Route", "Date").agg(
         F.sum("trips").cast("bigint").alias("trips"),
         F.sum("passengers").cast("bigint").alias("passengers"),

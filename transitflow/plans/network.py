@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from transitflow.operators import graph as G
+from transitflow.operators.journeys import earliest_arrivals
 from transitflow.sources import tables
 
 HUB_STATION = "Station_1"
+#: Minute of the day at which passengers leave the hub.
+HUB_START = 7 * 60
 
 STATION_COMPONENTS_SQL = """
 WITH RECURSIVE v AS (
@@ -58,3 +61,8 @@ SELECT station, CAST(min(hops) AS INT) AS hops FROM bfs GROUP BY station
 def station_hops_from_hub(spark: SparkSession, data_dir: str, hub: str = HUB_STATION) -> DataFrame:
     """Fewest trips from the hub station to each station reachable along trip directions."""
     return G.hops_from(spark, tables.trip_records(spark, data_dir), hub)
+
+
+def earliest_arrivals_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, the earliest minute at which a passenger leaving the hub at 07:00 can be at every other station."""
+    return earliest_arrivals(tables.trip_records(spark, data_dir), HUB_STATION, HUB_START)
