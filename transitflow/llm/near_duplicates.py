@@ -9,8 +9,8 @@ Documents with the same set form one class, and only classes are compared.
 Buckets with the same most central member, which is often what the others were
 copied from, form one cell. All pairs of a cell are compared on their full sets,
 inside tasks that return one link for each linked member. A large cell is dealt
-out in parts of bounded size, each with its centre. Members that this does not
-join with the centre then meet every other member of the cell.
+out in parts of bounded size, each with its centre. Members whose part does not
+join them with the centre then meet every other member of the cell.
 """
 
 from __future__ import annotations
@@ -130,7 +130,10 @@ def first_linked(sets: pa.ListArray, percent: int) -> np.ndarray:
 
 
 def _links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``(x, y)`` that join what is linked within each part; ``placed`` has ``cell``, ``part`` and ``class``."""
+    """Links ``(x, y)`` from each linked member of a part to the first one of its group there.
+
+    ``placed`` has ``cell``, ``part`` and ``class``; the centre, if there, comes first.
+    """
     rows = placed.join(sets, "class").select("cell", "part", "class", "shingles")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +165,7 @@ def _links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             compare()
             yield links()
 
-    return rows.repartition("cell", "part").sortWithinPartitions("cell", "part").mapInArrow(run, "x long, y long")
+    return rows.repartition("cell", "part").sortWithinPartitions("cell", "part", F.col("class") != F.col("cell")).mapInArrow(run, "x long, y long")
 
 
 def _parts(sets: Column, shingles: Column) -> Column:
@@ -177,11 +180,11 @@ def _dealt(cells: DataFrame, sizes: DataFrame) -> DataFrame:
     return cells.join(sizes, "cell").select("cell", "class", F.explode(part).alias("part"))
 
 
-def _dealt_apart(cells: DataFrame, sizes: DataFrame, groups: DataFrame) -> DataFrame:
-    """``(cell, part, class)`` such that members not in the centre's group share a part with every member of their cell."""
-    own, centre = (groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")) for c in ("class", "cell"))
-    placed = cells.join(sizes.where("parts > 1"), "cell").join(own, "class", "left").join(centre, "cell", "left")
-    apart = F.coalesce("class_group", "class") != F.coalesce("cell_group", "cell")
+def _dealt_apart(cells: DataFrame, sizes: DataFrame, links: DataFrame) -> DataFrame:
+    """``(cell, part, class)`` such that members not linked with the centre share a part with every member of their cell."""
+    joined = links.select(F.col("x").alias("class"), F.col("y").alias("cell"), F.lit(True).alias("joined")).distinct()
+    placed = cells.join(sizes.where("parts > 1"), "cell").join(joined, ["cell", "class"], "left")
+    apart = F.col("joined").isNull() & (F.col("class") != F.col("cell"))
     placed = placed.select("cell", "class", "n", "parts", apart.alias("apart")).checkpoint()
     others = placed.where("apart").groupBy("cell").agg(_parts(F.count("*"), F.sum("n")).alias("others"))
     # Parts form a grid: every member fills one row of it, and those apart one column too.
@@ -225,10 +228,9 @@ def near_duplicate_groups(df: DataFrame, key: str, text: str = "text", words: in
     wanted = classes.join(central, "class", "left_semi").select("text_hash").distinct()
     sets = _sets(df, text, words, wanted.checkpoint()).checkpoint()
     links = _links(_dealt(cells, sizes), sets, percent).checkpoint()
-    groups = components(links)
     if not sizes.where("parts > 1").isEmpty():
-        more = _links(_dealt_apart(cells, sizes, groups), sets, percent).checkpoint()
-        groups = components(links.unionAll(more))
+        links = links.unionAll(_links(_dealt_apart(cells, sizes, links), sets, percent))
+    groups = components(links)
 
     names = classes.select("class", "least").join(groups, F.col("class") == F.col("node"), "left").select("class", "least", F.coalesce("component", "class").alias("component"))
     smallest = names.groupBy("component").agg(F.min("least").alias("component_id"))
