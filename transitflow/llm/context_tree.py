@@ -83,7 +83,8 @@ class TextStream:
         totals[first:last] += np.add.reduceat(values, cuts, axis=0, dtype=np.float64)
 
 
-_RAW = np.arange(256, dtype=np.int64)
+#: Every byte as its own code.
+RAW_CODE = np.arange(256, dtype=np.int64)
 
 
 def _combined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +96,12 @@ def _combined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, n
 
 
 def gram_counts(texts: DataFrame, depth: int, lower: bool = True) -> DataFrame:
-    """``(label, gram, n)``: how often each run of ``depth + 1`` bytes occurs under each label.
+    """``(label, gram, n)``: how often each run of ``depth + 1`` bytes occurs under each label."""
+    return gram_parts(texts, depth, lower).groupBy("label", "gram").agg(F.sum("n").alias("n"))
+
+
+def gram_parts(texts: DataFrame, depth: int, lower: bool = True) -> DataFrame:
+    """``(label, gram, n)`` as counted by each task, so runs repeat.
 
     ``texts`` has the columns ``label`` and ``text``. A run is numbered in base
     256, the byte itself last and its context before it, nearest byte first.
@@ -118,7 +124,7 @@ def gram_counts(texts: DataFrame, depth: int, lower: bool = True) -> DataFrame:
                 label = labels.dictionary[int(i)].as_py() if i >= 0 else None
                 stream = TextStream(batch.column("text").filter(pa.array(index == i)), lower)
                 for a, b in stream.blocks():
-                    grams = stream.context(a, b, depth, _RAW, 256) * 256 + stream.symbols[a:b]
+                    grams = stream.context(a, b, depth, RAW_CODE, 256) * 256 + stream.symbols[a:b]
                     held.setdefault(label, []).append(np.unique(grams, return_counts=True))
                     if sum(len(k) for k, _ in held[label]) > MERGED:
                         held[label] = [_combined(held[label])]
@@ -127,10 +133,7 @@ def gram_counts(texts: DataFrame, depth: int, lower: bool = True) -> DataFrame:
         for label in list(held):
             yield rows(label)
 
-    counted = texts.select(F.col("label").cast("string"), F.col("text").cast("string")).mapInArrow(
-        count, "label string, gram long, n long"
-    )
-    return counted.groupBy("label", "gram").agg(F.sum("n").alias("n"))
+    return texts.select(F.col("label").cast("string"), F.col("text").cast("string")).mapInArrow(count, "label string, gram long, n long")
 
 
 def load_counts(grams: DataFrame, depth: int, max_grams: int = 8_000_000) -> tuple[int, dict[str | None, tuple]]:
