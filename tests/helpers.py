@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["trip_records", "zone_files", "file_ledger", "synth_requests", "mode_capacity"]
+TABLES = ["trip_records", "zone_files", "file_ledger", "synth_requests", "mode_capacity", "vehicle_trips"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -1,9 +1,8 @@
-"""Single-step jobs against SQL statements of their results, and generator stages."""
+"""Single-step jobs against SQL statements of their results."""
 
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import check_against_sql
 from transitflow.plans import steps as S
@@ -43,40 +42,6 @@ def test_write_enriched_equals_per_file_enrichment(spark, sf0001):
     check_against_sql(S.write_enriched(spark, sf0001), ENRICH_TRIPS_PER_FILE_SQL, sf0001, "write_enriched")
 
 
-def test_generator_stages_add_one_anomaly_each(spark, sf001):
-    def stats(df):
-        return df.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("DepartureTime").startswith("03:")).alias("night"),
-            F.max("Delay").alias("max_delay"),
-        ).first()
-
-    base = stats(S.base_trips(spark, sf001))
-    night = stats(S.trips_with_night_buses(spark, sf001))
-    weather = stats(S.trips_with_weather(spark, sf001))
-    assert base.n == night.n == weather.n
-    assert base.night == 0 and night.night > 0
-    assert base.max_delay <= 15 and weather.max_delay > 15
-
-
-def test_generator_step_profiles(spark, sf001):
-    requests = {r.request_id: r for r in S.feed_twin_requests(spark, sf001).collect()}
-    base = {r.request_id: r for r in S.base_trip_profile(spark, sf001).collect()}
-    for rid, r in base.items():
-        assert r.min_hour >= 5 and r.max_hour <= 22 and r.min_running >= 10 and r.max_running <= 120 and r.max_delay <= 15
-        assert r.rows == r.days * requests[rid].trips_per_day
-    weather = {r.request_id: r for r in S.weather_profile(spark, sf001).collect()}
-    for rid, r in weather.items():
-        if requests[rid].weather_days_per_month > 0:
-            assert r.storm_mean_delay > r.calm_mean_delay + 20
-        else:
-            assert r.storm_days == 0
-    arrivals = {r.request_id: r for r in S.arrival_profile(spark, sf001).collect()}
-    assert all(r.latest_arrival <= "26:14" for r in arrivals.values())
-    assert S.night_bus_profile(spark, sf001).where("night_share > 0.3").count() == 0
-    assert S.short_trip_profile(spark, sf001).where("short_share > 0.1").count() == 0
-
-
 def test_feed_twins_mirror_each_feed(spark, sf001):
     from helpers import duck
 

@@ -265,114 +265,3 @@ WITH f AS (
 )
 SELECT request_id, CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS Date FROM f
 """
-
-
-def weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The storm days drawn for each feed twin and calendar month."""
-    days = S.sample_weather_days(S.request_days(feed_twin_requests(spark, data_dir)))
-    return days.where(F.col("storm")).select("request_id", "Date")
-
-
-def _stage(spark: SparkSession, data_dir: str, night: bool, short: bool, weather: bool) -> DataFrame:
-    days = S.sample_weather_days(S.request_days(feed_twin_requests(spark, data_dir)))
-    trips = S.base_trips(S.expand_trips(days))
-    if night:
-        trips = S.inject_night_buses(trips)
-    if short:
-        trips = S.inject_short_trips(trips)
-    if weather:
-        trips = S.inject_weather(trips)
-    return trips.select(
-        "request_id",
-        "Date",
-        "TransportType",
-        F.concat(F.lit("Route_"), F.col("route_no").cast("string")).alias("Route"),
-        render_clock(F.col("_hour") * 60 + F.col("_minute")).alias("DepartureTime"),
-        S.arrival_clock(F.col("_hour"), F.col("_minute"), F.col("_running"), F.col("Delay")).alias("ArrivalTime"),
-        "Passengers",
-        "DepartureStation",
-        "ArrivalStation",
-        "Delay",
-    )
-
-
-def base_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed twin's trips as normal service draws, before any planted anomaly."""
-    return _stage(spark, data_dir, night=False, short=False, weather=False)
-
-
-def trips_with_night_buses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Base trips with some bus departures moved to hour 03."""
-    return _stage(spark, data_dir, night=True, short=False, weather=False)
-
-
-def trips_with_short_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips after night buses, with some running times cut to 1-5 minutes."""
-    return _stage(spark, data_dir, night=True, short=True, weather=False)
-
-
-def trips_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips after all planted anomalies, storm delays and re-routing included; arrival includes the delay."""
-    return _stage(spark, data_dir, night=True, short=True, weather=True)
-
-
-# Per-request profiles of each generator step: one row per request showing
-# what the step produced, computed over every generated trip.
-
-
-def _with_minutes(trips: DataFrame) -> DataFrame:
-    return with_clock_minutes(trips)
-
-
-def base_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per request, the normal-service draws: rows, days, and the ranges of hour, running time and delay."""
-    t = _with_minutes(base_trips(spark, data_dir)).withColumn("running", F.col("arr_min") - F.col("dep_min") - F.col("Delay"))
-    return t.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("Date").alias("days"),
-        F.min((F.col("dep_min") / 60).cast("int")).alias("min_hour"),
-        F.max((F.col("dep_min") / 60).cast("int")).alias("max_hour"),
-        F.min("running").alias("min_running"),
-        F.max("running").alias("max_running"),
-        F.max("Delay").alias("max_delay"),
-    )
-
-
-def night_bus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per request, buses and the share of them moved to a 03 departure."""
-    t = trips_with_night_buses(spark, data_dir).where(F.col("TransportType") == "Bus")
-    night = F.col("DepartureTime").startswith("03:")
-    return t.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("buses"), F.count_if(night).alias("night_buses")
-    ).withColumn("night_share", F.col("night_buses") / F.col("buses"))
-
-
-def short_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per request, trips and the share whose running time was cut to 1-5 minutes."""
-    t = _with_minutes(trips_with_short_runs(spark, data_dir))
-    short = (F.col("arr_min") - F.col("dep_min") - F.col("Delay")) <= 5
-    return t.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("trips"), F.count_if(short).alias("short_trips")
-    ).withColumn("short_share", F.col("short_trips") / F.col("trips"))
-
-
-def weather_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per request, storm days and mean delay on storm days against other days."""
-    days = S.sample_weather_days(S.request_days(feed_twin_requests(spark, data_dir))).select("request_id", "Date", "storm")
-    t = trips_with_weather(spark, data_dir).join(days, ["request_id", "Date"])
-    return t.groupBy("request_id").agg(
-        F.count_distinct(F.when(F.col("storm"), F.col("Date"))).alias("storm_days"),
-        F.count_if(F.col("storm")).alias("storm_trips"),
-        F.avg(F.when(F.col("storm"), F.col("Delay"))).alias("storm_mean_delay"),
-        F.avg(F.when(~F.col("storm"), F.col("Delay"))).alias("calm_mean_delay"),
-    )
-
-
-def arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per request, trips arriving after midnight and the latest arrival clock, hours not wrapped."""
-    t = _with_minutes(trips_with_weather(spark, data_dir))
-    return t.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.count_if(F.col("arr_min") >= 1440).alias("past_midnight"),
-        F.max("arr_min").alias("_latest"),
-    ).select("request_id", "trips", "past_midnight", render_clock(F.col("_latest")).alias("latest_arrival"))

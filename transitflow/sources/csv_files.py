@@ -131,8 +131,9 @@ def read_trips(
 
 
 def infer_schema(spark: SparkSession, path: str, fmt: CsvFormat = FEED_CSV) -> DataFrame:
-    """The column types Spark's CSV reader infers from one file's text."""
-    df = spark.read.option("header", "true").option("inferSchema", "true").option("nullValue", fmt.null_value).csv(path)
+    """The column types Spark's CSV reader infers from the text of one file, or of all raw files under a folder."""
+    reader = spark.read.options(header="true", inferSchema="true", nullValue=fmt.null_value, recursiveFileLookup="true", pathGlobFilter="*.csv")
+    df = reader.csv(path)
     rows = [(i, name, dtype) for i, (name, dtype) in enumerate(df.dtypes)]
     schema = T.StructType(
         [
