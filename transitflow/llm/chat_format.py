@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Kinds of attachments that placeholders name; any other is a ``file``.
+ATTACHMENTS = ("image", "audio", "document")
 TURN, BODY, CLOSE = "<|turn|>", "<|text|>", "<|end|>"
 #: What starts control strings here and in other common templates.
 CONTROL = ("<|", "</s>", "<s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
@@ -21,12 +23,16 @@ CONTROL = ("<|", "</s>", "<s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 PARTS = "array<struct<kind: string, text: string, ref: string, tokens: int>>"
 
 
-def escaped(text: Column, control: Sequence[str] = CONTROL) -> Column:
-    """``text`` with a mark after the first character of every control string; null becomes empty."""
-    out = F.replace(F.coalesce(text, F.lit("")), F.lit("~"), F.lit("~0"))
+def _broken_up(text: Column, control: Sequence[str]) -> Column:
+    """``text`` with a mark after the first character of every control string."""
     for word in control:
-        out = F.replace(out, F.lit(word), F.lit(f"{word[0]}~1{word[1:]}"))
-    return out
+        text = F.replace(text, F.lit(word), F.lit(f"{word[0]}~1{word[1:]}"))
+    return text
+
+
+def escaped(text: Column, control: Sequence[str] = CONTROL) -> Column:
+    """``text`` without control strings, such that ``unescaped`` gives it back; null becomes empty."""
+    return _broken_up(F.replace(F.coalesce(text, F.lit("")), F.lit("~"), F.lit("~0")), control)
 
 
 def unescaped(text: Column) -> Column:
@@ -57,10 +63,16 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     def visit(part: Column, index: Column) -> Column:
         number = F.size(F.filter(F.slice("parts", F.lit(1), index), lambda p: F.coalesce(p["kind"] != "text", F.lit(False))))
-        mark = F.concat(F.lit("<|"), part["kind"], F.lit(":"), (F.col("before") + number + 1).cast("string"), F.lit("|>"))
-        return F.when(F.coalesce(part["kind"] != "text", F.lit(False)), mark).otherwise(escaped(part["text"]))
-
-    said = numbered.withColumn("body", F.array_join(F.transform("parts", visit), ""))
+        kind = F.when(part["kind"].isin(*ATTACHMENTS), part["kind"]).otherwise("file")
+        mark = F.concat(F.lit("~2"), kind, F.lit(":"), (F.col("before") + number + 1).cast("string"), F.lit("~3"))
+        text = F.replace(F.coalesce(part["text"], F.lit("")), F.lit("~"), F.lit("~0"))
+        return F.when(F.coalesce(part["kind"] != "text", F.lit(False)), mark).otherwise(text)
+
+    # Control strings are looked for after parts are joined, as they can be spread over several.
+    body = _broken_up(F.array_join(F.transform("parts", visit), ""), CONTROL)
+    for mark, written in (("~2", "<|"), ("~3", "|>")):
+        body = F.replace(body, F.lit(mark), F.lit(written))
+    said = numbered.withColumn("body", body)
     opening = F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(BODY))
     said = said.withColumn("opening", opening).withColumn("written", F.concat("opening", "body", F.lit(CLOSE)))
     start = F.coalesce(F.sum(F.length("written")).over(upto), F.lit(0)) + F.length("opening") + 1

@@ -3,14 +3,20 @@
 The tokenizer never merges across white space, so the count at the end of each
 piece between white space is the count at the end of the piece before plus the
 tokens of the piece. These sums are built once for a text and answer where a
-token budget runs out: only the piece in which it does is looked at closer.
-Each distinct piece is encoded once per task, by the tokenizer's own library.
+token budget runs out. Inside a word, a table holds for every prefix its last
+token and how many there are: a token extends a shorter prefix's encoding
+exactly if the merges keep it apart from that one's last token. So a word costs
+time in proportion to its length, however long it is. Each distinct piece is
+encoded once per task, by the tokenizer's own library.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +29,54 @@ from transitflow.llm.rows import measured
 REMEMBERED = 1_000_000
 
 
+#: Words of up to so many characters have each prefix encoded by the library; longer ones never are contractions.
+SHORT_WORD = 16
+
+
+class Merges:
+    """Byte-pair merges of a tokenizer with marks at word ends."""
+
+    def __init__(self, model: dict):
+        self.end = model["end_of_word_suffix"]
+        self.rank = {tuple(pair.split(" ") if isinstance(pair, str) else pair): i for i, pair in enumerate(model["merges"])}
+        self.tokens = set(model["vocab"])
+        self.longest = max(len(token.removesuffix(self.end)) for token in self.tokens)
+        self._apart: dict[tuple[str, str], bool] = {}
+
+    def _characters(self, token: str) -> list[str]:
+        """What a token is merged from; the end mark belongs to the last character."""
+        plain = token.removesuffix(self.end) or token
+        return [*plain[:-1], plain[-1] + token[len(plain) :]]
+
+    def apart(self, left: str, right: str) -> bool:
+        """Whether the text of two neighbouring tokens is encoded as these two."""
+        if (left, right) not in self._apart:
+            parts = self._characters(left) + self._characters(right)
+            while True:
+                ranks = [self.rank.get(pair, len(self.rank)) for pair in zip(parts, parts[1:])]
+                first = min(ranks, default=len(self.rank))
+                if first == len(self.rank):
+                    break
+                at = ranks.index(first)
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            self._apart[left, right] = parts == [left, right]
+        return self._apart[left, right]
+
+    def prefix_counts(self, word: str) -> list[int]:
+        """Tokens of each prefix of a word, from none to all of its characters, as if the word ended there."""
+        last, inner, whole = [""], [0], [0]
+        for end in range(1, len(word) + 1):
+            for mark, counts in (("", inner), (self.end, whole)):
+                for start in range(max(0, end - self.longest), end):
+                    token = word[start:end] + mark
+                    if token in self.tokens and (not start or self.apart(last[start], token)):
+                        break
+                counts.append(inner[start] + 1)
+                if not mark:
+                    last.append(token)
+        return whole
+
+
 class PrefixCounter:
     """Token counts under a tokenizer definition (the JSON text of the ``tokenizers`` library).
 
@@ -58,20 +112,31 @@ class PrefixCounter:
             self._known.update(zip(part, map(len, self.tokenizer.encode_batch_fast(part, add_special_tokens=False))))
         return np.fromiter(map(self._known.__getitem__, pieces), dtype=np.int64, count=len(pieces))
 
+    @cached_property
+    def merges(self) -> Merges:
+        return Merges(json.loads(self.definition)["model"])
+
+    def prefix_counts(self, word: str) -> np.ndarray:
+        """Tokens of each prefix of ``word``, from none to all of its characters; white space only separates words."""
+        characters = [self.tokenizer.normalizer.normalize_str(c) for c in word]
+        # A character that is written as several can split the word.
+        if len(word) <= SHORT_WORD or unicodedata.normalize("NFC", word) != word or any(len(c) > 1 for c in characters):
+            return np.array([len(e) for e in self.tokenizer.encode_batch_fast([word[:k] for k in range(len(word) + 1)], add_special_tokens=False)])
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        (written, _), = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str("".join(characters))
+        ends = np.cumsum([0, *(len(c.encode()) for c in characters)])
+        return np.array(self.merges.prefix_counts(written))[ends]
+
     def room_in(self, piece: str, budget: int) -> int:
         """Characters of the longest prefix of ``piece`` with at most ``budget`` tokens; the piece has more."""
         found = self.tokenizer.encode(piece, add_special_tokens=False)
-        # The count is exact where the tokenizer splits; only the part across the budget is tried.
-        first = 0
-        for i in range(1, budget + 1):
-            if found.word_ids[i] is None or found.word_ids[i] != found.word_ids[i - 1]:
-                first = i
+        # The count is exact where the tokenizer splits; only the word across the budget is looked into.
+        words = found.word_ids
+        first = max((i for i in range(1, budget + 1) if words[i] is None or words[i] != words[i - 1]), default=0)
         start = found.offsets[first][0] if budget else 0
-        ends = [e for (_, e), w in zip(found.offsets[first:], found.word_ids[first:]) if w == found.word_ids[first]]
-        for end in range(max(ends) - 1, start, -1):
-            if len(self.tokenizer.encode(piece[start:end], add_special_tokens=False)) <= budget - first:
-                return end
-        return start
+        end = max(e for (_, e), w in zip(found.offsets[first:], words[first:]) if w == words[first])
+        return start + int(np.flatnonzero(self.prefix_counts(piece[start:end])[:-1] <= budget - first)[-1])
 
     def __call__(self, texts: pa.Array, budget: int) -> list[pa.Array]:
         """Bytes and tokens of each text, and the characters of its longest prefix within ``budget`` tokens."""
