@@ -41,6 +41,18 @@ def test_languages_of_held_out_texts(spark, documents):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_gibberish_is_in_no_language(spark, documents):
+    rng = random.Random(12)
+    # Made up: letters and digits without any language.
+    letters = "abcdefghijklmnopqrstuvwxyz0123456789"
+    junk = [(1000 + i, " ".join("".join(rng.choice(letters) for _ in range(rng.randint(3, 9))) for _ in range(rng.randint(5, 60))), None, "a") for i in range(100)]
+    clean = documents.where("text is not null")
+    kept = language_id.documents_in_known_languages(clean.unionAll(spark.createDataFrame(junk, DOCUMENT)))
+    assert kept.columns == documents.columns
+    ids = {r.doc_id for r in kept.collect()}
+    assert len([i for i in ids if i and i >= 1000]) <= 5 and ids >= set(range(80))
+
+
 def test_quality_rejects_what_trusted_text_is_unlike(spark, documents):
     junk = spark.createDataFrame([(200, "%%$$ ## §§ QQXX !!%% ZZ## " * 5, "en", "a")], DOCUMENT)
     labels = spark.createDataFrame([(i, 1) for i in range(80)], "doc_id long, quality int")
@@ -51,6 +63,18 @@ def test_quality_rejects_what_trusted_text_is_unlike(spark, documents):
     assert all(r.accepted for r in quality.judge_quality(documents, nothing).collect())
 
 
+def test_repetitive_text_is_rejected(spark, documents):
+    # Made up: a word or a sentence repeated over and over, at any length; a sentence that comes twice is fine.
+    texts = ["The " * 40, "the cat sat on the mat. " * 30, words(random.Random(3), ENGLISH, 20) + " cat" * 400] + ["one more cat sat here today. Then it left. One more cat sat here today."]
+    labels = spark.createDataFrame([(i, 1) for i in range(80)], "doc_id long, quality int")
+    model = quality.learn_quality(documents, labels, quantile=1.0)
+    rows = spark.createDataFrame([(300 + i, text, "en", "a") for i, text in enumerate(texts)] + ODD, DOCUMENT)
+    found = {r.row.doc_id: r.repeated for r in quality.judge_quality(rows, model).collect()}
+    assert all(found[i] > 0.5 for i in (300, 301, 302)) and found[303] < 0.5 and found[90] == found[91] == found[94] == 0
+    long = [f"w{i % 450} x{i}" for i in range(5000)]
+    assert quality.repeated_pairs(pa.array([" ".join(long), None, "a", "a b a b"])).tolist() == pytest.approx([0, 0, 0, 1 / 3])
+
+
 def test_word_scores_match_counting(spark, documents):
     rows = documents.selectExpr("*", "coalesce(doc_id % 3 <> 0, false) AS learn")
     texts = [(r.text or "").lower().split() + ["</s>"] for r in rows.collect() if r.learn]

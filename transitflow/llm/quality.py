@@ -5,6 +5,10 @@ documents, case and punctuation included. Spark sums its counts in shards; the
 finished table is bounded, so every task holds it and documents are never
 shuffled to be scored. A document is rejected when its perplexity lies above
 the limit of its language, a high quantile of the trusted documents in it.
+
+A few bytes of context do not see that a whole word or sentence is repeated over
+and over. So a document is also rejected when most of its neighbouring words
+stood together shortly before.
 """
 
 from __future__ import annotations
@@ -17,11 +21,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitflow.llm.context_tree import Alphabet, ContextTree, Scorer, gram_counts, load_counts
+from transitflow.llm.context_tree import Alphabet, ContextTree, Scorer, TextStream, gram_counts, load_counts
 from transitflow.llm.kneser_ney import smoothed_tables
 from transitflow.llm.rows import keys_small_enough, measured
+from transitflow.llm.words import mixed, sums_by_text, word_hashes
 from transitflow.sources.workspace import ensure_checkpoint_dir
 
+#: Words among which a repeated pair counts; over long stretches, normal text repeats pairs too.
+STRETCH = 500
+
+
+def repeated_pairs(texts: pa.Array) -> np.ndarray:
+    """Share of each text's pairs of neighbouring words that occur before in the same stretch of text."""
+    words, firsts = word_hashes(TextStream(texts))
+    text = np.repeat(np.arange(len(texts)), np.diff(firsts))
+    place = np.arange(len(words)) - firsts[text]
+    pairs = mixed(np.roll(words, 1)) ^ words ^ mixed((text << 32) + place // STRETCH)
+    second = np.flatnonzero(place > 0)
+    new = np.zeros(len(words))
+    new[second[np.unique(pairs[second], return_index=True)[1]]] = 1
+    return 1 - (sums_by_text(new, firsts) + (np.diff(firsts) < 2)) / np.maximum(np.diff(firsts) - 1, 1)
+
 
 @dataclass
 class QualityModel:
@@ -33,12 +53,13 @@ class QualityModel:
     limit: float = float("inf")
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        """Perplexity of a byte of each text, its end included, under each model of the scorer."""
+        """Perplexity of a byte of each text, its end included, under each model of the scorer, and its repeated pairs."""
+        repeated = pa.array(repeated_pairs(texts))
         if self.scorer is None:
-            return [pa.array([[1.0]] * len(texts), pa.list_(pa.float64()))]
+            return [pa.array([[1.0]] * len(texts), pa.list_(pa.float64())), repeated]
         bits, lengths = self.scorer(texts)
         found = np.exp2(-bits.reshape(len(texts), -1) / (lengths + 1)[:, None])
-        return [pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), found.shape[1]).cast(pa.list_(pa.float64()))]
+        return [pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), found.shape[1]).cast(pa.list_(pa.float64())), repeated]
 
     def limit_of(self, language: Column) -> Column:
         """Highest accepted perplexity for the language in a column."""
@@ -50,9 +71,9 @@ class QualityModel:
 
 
 def perplexities(df: DataFrame, model: QualityModel, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
-    """``(row, perplexity)`` for every row, one value for each model; a null text counts as empty."""
+    """``(row, perplexity, repeated)`` for every row, one perplexity for each model; a null text counts as empty."""
     shared = df.sparkSession.sparkContext.broadcast(model)
-    return measured(df, text, lambda texts: shared.value(texts), "perplexity array<double>", keep)
+    return measured(df, text, lambda texts: shared.value(texts), "perplexity array<double>, repeated double", keep)
 
 
 def learn_quality(
@@ -101,14 +122,16 @@ def learn_quality(
     return model
 
 
-def judge_quality(df: DataFrame, model: QualityModel, keep: Sequence[str] | None = None) -> DataFrame:
-    """``(row, perplexity, highest, accepted)`` for every row of ``df``, which has ``lang`` and ``text``."""
+def judge_quality(df: DataFrame, model: QualityModel, keep: Sequence[str] | None = None, most_repeated: float = 0.5) -> DataFrame:
+    """``(row, perplexity, highest, repeated, accepted)`` for every row of ``df``, which has ``lang`` and ``text``.
+
+    ``repeated`` is the share of neighbouring words that stood together shortly
+    before; ``most_repeated`` is the highest that is accepted.
+    """
     kept = None if keep is None else list(dict.fromkeys([*keep, "lang"]))
     highest = model.limit_of(F.col("row").getField("lang"))
-    found = perplexities(df, model, keep=kept).select("row", F.get("perplexity", F.lit(0)).alias("perplexity"))
-    return found.select(
-        "row", "perplexity", highest.alias("highest"), (F.col("perplexity") <= highest).alias("accepted")
-    )
+    found = perplexities(df, model, keep=kept).select("row", F.get("perplexity", F.lit(0)).alias("perplexity"), highest.alias("highest"), "repeated")
+    return found.withColumn("accepted", (F.col("perplexity") <= F.col("highest")) & (F.col("repeated") <= most_repeated))
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -60,13 +60,14 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Perplexity of every document under a model of the trusted ones, and whether its language's limit accepts it.
+    """Perplexity of every document under a model of the trusted ones, and whether it is accepted.
 
-    Columns: doc_id, lang, perplexity, highest (the limit), accepted.
+    Columns: doc_id, lang, perplexity, highest (its language's limit), repeated
+    (share of neighbouring words that stood together before), accepted.
     """
     documents = load(spark, data_dir, "documents").select("doc_id", "lang", "text")
     model = quality.learn_quality(documents, load(spark, data_dir, "labels"))
-    return quality.judge_quality(documents, model, keep=["doc_id"]).select("row.*", "perplexity", "highest", "accepted")
+    return quality.judge_quality(documents, model, keep=["doc_id"]).select("row.*", "perplexity", "highest", "repeated", "accepted")
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
