@@ -25,8 +25,10 @@ from transitflow.llm.rows import column, measured
 from transitflow.operators.components import components
 from transitflow.sources.workspace import ensure_checkpoint_dir
 
-#: Vectors that codebooks are learned from, and codes in each of the two.
-SAMPLE, CODES = 20_000, 32
+#: Vectors that codebooks are learned from, and most codes that so many can tell apart.
+SAMPLE, MOST_CODES = 20_000, 2_500
+#: Different vectors in a cell on average. More vectors get finer codebooks, not larger cells.
+CELL_VECTORS = 50
 #: Vectors on each side of a block of comparisons.
 BLOCK = 2048
 
@@ -46,9 +48,9 @@ def _distances(rows: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (rows**2).sum(axis=1)[:, None] - 2 * rows @ codes.T + (codes**2).sum(axis=1)
 
 
-def _codebook(rows: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Centres of ``CODES`` clusters, or fewer for a small sample."""
-    codes = rows[rng.choice(len(rows), min(CODES, len(rows)), replace=False)]
+def _codebook(rows: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarray:
+    """Centres of ``size`` clusters, or fewer for a small sample."""
+    codes = rows[rng.choice(len(rows), min(size, len(rows)), replace=False)]
     for _ in range(10):
         nearest = _distances(rows, codes).argmin(axis=1)
         n = np.bincount(nearest, minlength=len(codes))
@@ -85,11 +87,11 @@ class MultiIndex:
         return np.take_along_axis(order[0], i[first], axis=1) * len(self.right) + np.take_along_axis(order[1], j[first], axis=1)
 
 
-def learn_index(sample: np.ndarray, cosine: float, recall: float) -> MultiIndex:
+def learn_index(sample: np.ndarray, codes: int, cosine: float, recall: float) -> MultiIndex:
     """Codebooks for rows of length one, and the visits that find ``recall`` of the neighbours at ``cosine``."""
     rng = np.random.default_rng(0)
     size = sample.shape[1]
-    index = MultiIndex(size, _codebook(sample[:, : size // 2], rng), _codebook(sample[:, size // 2 :], rng))
+    index = MultiIndex(size, _codebook(sample[:, : size // 2], codes, rng), _codebook(sample[:, size // 2 :], codes, rng))
     rows = sample[:2000]
     away = rng.standard_normal(rows.shape) * (np.abs(rows) > 0)
     away -= (away * rows).sum(axis=1, keepdims=True) * rows
@@ -153,13 +155,14 @@ def near_duplicate_vectors(df: DataFrame, key: str, vector: str, label: str, cos
     groups = rows.where(F.col("class").isNotNull()).groupBy("class", "label", "vector")
     classes = groups.agg(F.count("*").alias("times"), F.min("key").alias("least")).checkpoint()
 
-    size = classes.agg(F.max(F.size("vector"))).first()[0]
+    size, n = classes.agg(F.max(F.size("vector")), F.count("*")).first()
     if size is None:
         alone = F.lit(0).cast("long").alias("n_links")
         return rows.select(F.col("key").alias(key), alone, F.col("key").alias("component_id"))
     size += size % 2
     sample = classes.orderBy(F.xxhash64("class")).select("vector").limit(SAMPLE).toArrow()["vector"].combine_chunks()
-    index = spark.sparkContext.broadcast(learn_index(unit_rows(sample, size), cosine, recall))
+    codes = min(int(np.ceil(np.sqrt(n / CELL_VECTORS))), MOST_CODES)
+    index = spark.sparkContext.broadcast(learn_index(unit_rows(sample, size), codes, cosine, recall))
 
     def cells(batch: pa.Array) -> list[pa.Array]:
         found = index.value.nearest_cells(unit_rows(batch, size), index.value.visits)
