@@ -108,13 +108,14 @@ def code_lengths(runs: np.ndarray, decisions: list[list[Decisions]]) -> np.ndarr
     return bits
 
 
-def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-    """The columns of whole shards, some together, from batches sorted by run."""
+def whole_shards(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[dict[str, np.ndarray]]:
+    """The columns of whole shards, some together, from batches sorted by run; runs have ``depth`` context bytes."""
+    shift = 8 * (depth + 1 - SHARD_DEPTH)
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        shard = batch.column("run").to_numpy() >> 8 * (DEPTH + 1 - SHARD_DEPTH)
+        shard = batch.column("run").to_numpy() >> shift
         if held and sum(map(len, held)) > CHUNK:
-            last = held[-1].column("run")[-1].as_py() >> 8 * (DEPTH + 1 - SHARD_DEPTH)
+            last = held[-1].column("run")[-1].as_py() >> shift
             rest = int(np.searchsorted(shard, last, "right"))
             if rest < len(shard):
                 yield _columns([*held, batch.slice(0, rest)])
@@ -130,17 +131,21 @@ def _columns(batches: list[pa.RecordBatch]) -> dict[str, np.ndarray]:
     return {name: table[name].to_numpy() for name in table.column_names}
 
 
+def in_shards(runs: DataFrame, depth: int) -> DataFrame:
+    """Rows of ``runs`` such that ``whole_shards`` finds all runs with the same nearest context bytes in one task."""
+    return runs.repartition(F.shiftright("run", 8 * (depth + 1 - SHARD_DEPTH))).sortWithinPartitions("run").checkpoint()
+
+
 def run_scores(runs: DataFrame) -> DataFrame:
     """``(run, uses, bits)`` for every run of ``DEPTH + 1`` bytes: the log2 probability of its last byte after the others.
 
     ``runs`` has ``run``, ``uses`` (occurrences in all texts) and ``n``, those in
     the texts to learn from.
     """
-    shard = F.shiftright("run", 8 * (DEPTH + 1 - SHARD_DEPTH))
-    sharded = runs.select("run", "uses", "n").repartition(shard).sortWithinPartitions("run").checkpoint()
+    sharded = in_shards(runs.select("run", "uses", "n"), DEPTH)
 
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _shards(batches):
+        for part in whole_shards(batches, DEPTH):
             for k in range(8):
                 top = levels(part["run"], part["n"], k)[0].above(k)
                 columns = [np.full(len(top.nodes), k), top.nodes, top.zeros, top.ones, top.coded]
@@ -157,7 +162,7 @@ def run_scores(runs: DataFrame) -> DataFrame:
     shared = runs.sparkSession.sparkContext.broadcast(shared)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _shards(batches):
+        for part in whole_shards(batches, DEPTH):
             decisions = [[*shared.value[k], *levels(part["run"], part["n"], k)] for k in range(8)]
             bits = code_lengths(part["run"], decisions)
             yield pa.RecordBatch.from_arrays([pa.array(part["run"]), pa.array(part["uses"]), pa.array(bits)], names=["run", "uses", "bits"])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from transitflow.llm.context_tree import RAW_CODE, TextStream, gram_parts
 from transitflow.llm.ctw import DEPTH, run_scores
-from transitflow.llm.rows import column, measured, packed
+from transitflow.llm.rows import column, measured, most_used, packed
 from transitflow.llm.words import sums_by_text, word_hashes
 from transitflow.sources.workspace import ensure_checkpoint_dir
 
@@ -94,12 +94,7 @@ class FrequentScores:
 
 def frequent_scores(table: DataFrame, most: int = FREQUENT) -> FrequentScores:
     """The most used rows of a score table, at most ``most``."""
-    size = F.floor(F.log2("uses"))
-    # One row for each power of two.
-    steps = table.groupBy(size.alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("size")).collect()
-    taken = np.cumsum([step.n for step in steps]) <= most
-    least = min((step.size for step, fits in zip(steps, taken) if fits), default=64)
-    rows = table.where(size >= least).select("key", "value").toArrow()
+    rows = most_used(table, most)[0].select("key", "value").toArrow()
     return FrequentScores(rows["key"].to_numpy(), rows["value"].to_numpy())
 
 

@@ -1,10 +1,12 @@
 """Quality filter: how well a model of trusted text predicts a document.
 
 An interpolated modified Kneser-Ney model over bytes learns from trusted
-documents, case and punctuation included. Spark sums its counts in shards; the
-finished table is bounded, so every task holds it and documents are never
-shuffled to be scored. A document is rejected when its perplexity lies above
-the limit of its language, a high quantile of the trusted documents in it.
+documents, case and punctuation included. Its counts stay in shards (see
+``kneser_ney``), which the runs of the documents join to get their
+probabilities. Those of the most frequent runs are looked up in a table of
+bounded size, the others are joined back to their documents. A document is
+rejected when its perplexity lies above the limit of its language, a high
+quantile of the trusted documents in it.
 
 A few bytes of context do not see that a whole word or sentence is repeated over
 and over. So a document is also rejected when most of its neighbouring words
@@ -21,12 +23,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitflow.llm.context_tree import Alphabet, ContextTree, Scorer, TextStream, gram_counts, load_counts
-from transitflow.llm.kneser_ney import smoothed_tables
-from transitflow.llm.rows import keys_small_enough, measured
+from transitflow.llm.context_tree import RAW_CODE, TextStream, gram_parts
+from transitflow.llm.kneser_ney import run_scores
+from transitflow.llm.rows import column, keys_small_enough, measured, most_used
 from transitflow.llm.words import mixed, sums_by_text, word_hashes
 from transitflow.sources.workspace import ensure_checkpoint_dir
 
+#: Runs that every task holds (16 bytes each, and 8 for each model).
+FREQUENT = 1_000_000
 #: Words among which a repeated pair counts; over long stretches, normal text repeats pairs too.
 STRETCH = 500
 
@@ -43,24 +47,45 @@ def repeated_pairs(texts: pa.Array) -> np.ndarray:
     return 1 - (sums_by_text(new, firsts) + (np.diff(firsts) < 2)) / np.maximum(np.diff(firsts) - 1, 1)
 
 
+class RunValues:
+    """Sums of the values of known runs over texts, for several models at once."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, depth: int):
+        order = np.argsort(keys)
+        # One more entry, which no run equals, answers searches past the end.
+        self.keys, self.depth = np.append(keys[order], np.int64(2**63 - 1)), depth
+        self.values = np.concatenate([values[order], np.zeros((1, values.shape[1]))])
+
+    def __call__(self, texts: pa.Array) -> list[pa.Array]:
+        """Summed bits, bytes with the end, repeated pairs and remaining runs of each text."""
+        stream = TextStream(texts, lower=False)
+        bits, rest, owners = np.zeros((len(texts), self.values.shape[1])), [], []
+        for a, b in stream.blocks():
+            runs = stream.context(a, b, self.depth, RAW_CODE, 256) * 256 + stream.symbols[a:b]
+            at = np.searchsorted(self.keys, runs)
+            at[self.keys[at] != runs] = len(self.keys) - 1
+            stream.per_text(a, b, self.values[at], bits)
+            left = np.flatnonzero(at == len(self.keys) - 1)
+            rest.append(runs[left])
+            owners.append(np.searchsorted(stream.starts, left + a, "right") - 1)
+        rest, owners = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (rest, owners))
+        ends = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(texts)))])
+        lengths = np.diff(np.append(stream.starts, len(stream.symbols)))
+        sums = pa.FixedSizeListArray.from_arrays(pa.array(bits.ravel()), bits.shape[1]).cast(pa.list_(pa.float64()))
+        return [sums, pa.array(lengths), pa.array(repeated_pairs(texts)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rest))]
+
+
 @dataclass
 class QualityModel:
-    """Model of trusted text with the highest accepted perplexity for each language."""
+    """Counts of runs in trusted text with the highest accepted perplexity for each language."""
 
-    scorer: Scorer | None
+    #: ``(run, every, half_0, half_1)``: how often each run occurs in all trusted text and in its halves.
+    counts: DataFrame | None
+    depth: int = 3
     limits: dict[str, float] = field(default_factory=dict)
     #: For languages without trusted documents, and for a null language.
     limit: float = float("inf")
 
-    def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        """Perplexity of a byte of each text, its end included, under each model of the scorer, and its repeated pairs."""
-        repeated = pa.array(repeated_pairs(texts))
-        if self.scorer is None:
-            return [pa.array([[1.0]] * len(texts), pa.list_(pa.float64())), repeated]
-        bits, lengths = self.scorer(texts)
-        found = np.exp2(-bits.reshape(len(texts), -1) / (lengths + 1)[:, None])
-        return [pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), found.shape[1]).cast(pa.list_(pa.float64())), repeated]
-
     def limit_of(self, language: Column) -> Column:
         """Highest accepted perplexity for the language in a column."""
         limit = F.lit(self.limit)
@@ -70,22 +95,50 @@ class QualityModel:
         return F.coalesce(F.try_element_at(table, language), limit)
 
 
-def perplexities(df: DataFrame, model: QualityModel, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
-    """``(row, perplexity, repeated)`` for every row, one perplexity for each model; a null text counts as empty."""
-    shared = df.sparkSession.sparkContext.broadcast(model)
-    return measured(df, text, lambda texts: shared.value(texts), "perplexity array<double>, repeated double", keep)
+def _run_counts(texts: DataFrame, depth: int) -> DataFrame:
+    """``(run, uses, half_0, half_1)`` of the column ``text``, by the column ``label``."""
+    of = lambda half: F.sum(F.when(F.col("label") == half, F.col("n")).otherwise(0))
+    return gram_parts(texts, depth, lower=False).groupBy(F.col("gram").alias("run")).agg(F.sum("n").alias("uses"), of("0").alias("half_0"), of("1").alias("half_1"))
+
 
+def perplexities(
+    df: DataFrame, model: QualityModel, under: Sequence[str] = ("every",), text: str = "text", keep: Sequence[str] | None = None, frequent: int = FREQUENT
+) -> DataFrame:
+    """``(row, perplexity, repeated)`` for every row; a null text counts as empty.
 
-def learn_quality(
-    documents: DataFrame, labels: DataFrame, quantile: float = 0.995, depth: int = 3, symbols: int = 128
-) -> QualityModel:
+    ``perplexity`` has one value for each of the counts in ``under``.
+    ``frequent`` bounds what every task holds and does not change the results.
+    """
+    if model.counts is None:
+        one = F.array(F.lit(1.0)).alias("perplexity")
+        return measured(df, text, lambda texts: [pa.array(repeated_pairs(texts))], "repeated double", keep).select("row", one, "repeated")
+    texts = df.select(F.lit(None).cast("string").alias("label"), column(text).alias("text"))
+    runs = _run_counts(texts, model.depth).select("run", "uses", *[F.lit(0).cast("long").alias(c) for c in under])
+    runs = runs.unionAll(model.counts.select("run", F.lit(0).cast("long"), *under)).groupBy("run").agg(*[F.sum(c).alias(c) for c in ("uses", *under)])
+    table = run_scores(runs, under, model.depth).where("uses > 0").checkpoint()
+    held, complete = most_used(table, frequent)
+    held = held.select("run", "values").toArrow()
+    values = held["values"].combine_chunks().flatten().to_numpy().reshape(-1, len(under))
+    held = df.sparkSession.sparkContext.broadcast(RunValues(held["run"].to_numpy(), values, model.depth))
+    found = measured(df, text, lambda texts: held.value(texts), "bits array<double>, symbols long, repeated double, rest array<long>", keep)
+    if not complete:
+        # Numbers follow the stored partitions, so they do not change.
+        found = found.checkpoint().withColumn("id", F.monotonically_increasing_id())
+        rest = found.select("id", F.explode("rest").alias("run")).join(table.select("run", "values"), "run")
+        rest = rest.groupBy("id").agg(F.array(*[F.sum(F.get("values", F.lit(i))) for i in range(len(under))]).alias("more"))
+        more = F.when(F.col("more").isNull(), F.col("bits")).otherwise(F.zip_with("bits", "more", lambda a, b: a + b))
+        found = found.join(rest, "id", "left").withColumn("bits", more)
+    return found.select("row", F.transform("bits", lambda b: F.pow(F.lit(2.0), -b / F.col("symbols"))).alias("perplexity"), "repeated")
+
+
+def learn_quality(documents: DataFrame, labels: DataFrame, quantile: float = 0.995, depth: int = 3) -> QualityModel:
     """Learn from the documents that ``labels`` call good, all of them.
 
     ``documents`` has ``doc_id``, ``lang`` and ``text``; ``labels`` has
     ``doc_id`` and ``quality``, 1 for good. A document with both labels, or
     a null one, is not trusted. ``quantile`` is the share of the trusted
     documents of a language that its limit accepts. Without trusted
-    documents, the model accepts everything.
+    documents, the model accepts everything but repetitive text.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     good = (
@@ -99,20 +152,14 @@ def learn_quality(
     trusted = trusted.where(F.length("text") > 0)
     # Copies of a text fall into one half, so neither half's model knows the other's texts.
     trusted = trusted.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int"))
-    depth, halves = load_counts(gram_counts(trusted.select(F.col("half").alias("label"), "text"), depth, lower=False), depth)
-    if not halves:
+    counts = _run_counts(trusted.select(F.col("half").alias("label"), "text"), depth).withColumnRenamed("uses", "every").checkpoint()
+    sizes = counts.agg(F.sum("half_0"), F.sum("half_1")).first()
+    if sizes[0] is None:
         return QualityModel(None)
-    grams, n = (np.concatenate(part) for part in zip(*halves.values()))
-    tree = ContextTree(grams, n, depth, Alphabet(grams, n, symbols), max_contexts=100_000)
-
-    def smoothed(grams: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
-        return smoothed_tables(tree, tree.counted(grams, n, kinds=True))
-
-    model = QualityModel(Scorer(tree, smoothed(grams, n), lower=False))
     # A text that a model has learned is predicted too well to set a limit, so each half judges the other.
-    others = [smoothed(*halves.get(other, (grams, n))) for other in ("1", "0")]
-    judge = QualityModel(Scorer(tree, [np.stack(level, axis=-1) for level in zip(*others)], lower=False))
-    found = perplexities(trusted, judge, keep=["lang", "half"])
+    others = [other if size else "every" for other, size in (("half_1", sizes[1]), ("half_0", sizes[0]))]
+    model = QualityModel(counts, depth)
+    found = perplexities(trusted, model, others, keep=["lang", "half"])
     found = found.select(F.col("row.lang").alias("lang"), F.get("perplexity", F.col("row.half")).alias("perplexity"))
     at = F.percentile_approx("perplexity", quantile, 10_000).alias("limit")
     # One row for each language, and one over all of them.

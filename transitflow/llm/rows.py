@@ -56,3 +56,17 @@ def measured(
 def keys_small_enough(keys: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """``keys`` marked for broadcast if it has at most ``most`` rows, else as it is."""
     return F.broadcast(keys) if keys.limit(most + 1).count() <= most else keys
+
+
+def most_used(table: DataFrame, most: int) -> tuple[DataFrame, bool]:
+    """The rows of ``table`` with the highest ``uses``, at most ``most``, and whether these are all."""
+    size = F.floor(F.log2("uses"))
+    # One row for each power of two.
+    steps = table.groupBy(size.alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("size")).collect()
+    total, least = 0, 64
+    for step in steps:
+        total += step.n
+        if total > most:
+            return table.where(size >= least), False
+        least = step.size
+    return table, True
