@@ -104,6 +104,7 @@ def hops_from(spark: SparkSession, trips: DataFrame, hub: str) -> DataFrame:
         new = _cut(reached.join(visited, "station", "left_anti").select("station", F.lit(depth).alias("hops")))
         if new.limit(1).count() == 0:
             break
-        visited = _cut(visited.unionAll(new))
+        # What is known stays where it was written; only new stations are added.
+        visited = visited.unionAll(new)
         frontier = new
     return visited
