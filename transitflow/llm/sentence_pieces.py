@@ -24,7 +24,7 @@ from transitflow.llm.rows import measured
 #: Mark that stands for a space in pieces.
 SPACE = "▁"
 #: Characters of words that a task remembers before it starts afresh.
-REMEMBERED_CHARACTERS = 20_000_000
+REMEMBERED_CHARACTERS = 10_000_000
 
 
 class PieceCoder:
@@ -119,10 +119,14 @@ class PieceCoder:
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
         """Ids of each text, and the text that they decode to."""
-        ids = self.encode(texts.fill_null("").to_pylist())
+        texts, ids, decoded = texts.fill_null("").to_pylist(), [], []
+        # A few at a time, as lists of words and numbers take far more memory than texts.
+        for i in range(0, len(texts), 100):
+            part = self.encode(texts[i : i + 100])
+            decoded += self.processor.decode([found.tolist() for found in part], num_threads=1)
+            ids += part
         ends = np.cumsum([0, *map(len, ids)])
         flat = np.concatenate([np.zeros(0, np.int32), *(np.frombuffer(i, np.int32) for i in ids)])
-        decoded = self.processor.decode([i.tolist() for i in ids], num_threads=1)
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32())), pa.array(decoded, pa.string())]
 
 
