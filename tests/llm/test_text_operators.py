@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import time
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +104,28 @@ def test_every_context_keeps_its_counts():
     assert context_tree.Scorer(tree, tables).bits(stream)[0] == (tree.first[5] + full).sum()
 
 
+def test_frequent_contexts_keep_full_depth_and_all_counts(spark):
+    rng = random.Random(6)
+    texts = [("ab"[i % 2], "".join(rng.choice("abcdefghijk") for _ in range(300))) for i in range(40)]
+    seen = {label: Counter() for label in "ab"}
+    for label, text in texts:
+        padded = "^" * 3 + text + "^"
+        seen[label].update((padded[i - d : i][::-1], padded[i]) for i in range(3, len(padded)) for d in range(4))
+    totals = Counter()
+    for (context, _), n in (seen["a"] + seen["b"]).items():
+        totals[context] += n
+    grams = context_tree.gram_counts(spark.createDataFrame(texts, "label string, text string"), 3)
+    for most in (10**6, 400):
+        least = sorted(totals.values(), reverse=True)[most] if most < len(totals) else 0
+        kept = {c for c, n in totals.items() if n > least}
+        assert {len(c) for c in kept} == {0, 1, 2, 3}
+        tree, counts = context_tree.frequent_contexts(grams, 3, 64, most)
+        assert [len(c) for c in tree.contexts] == [sum(len(c) == d for c in kept) for d in range(4)]
+        for label in "ab":
+            expected = sorted(n for (context, _), n in seen[label].items() if context in kept)
+            assert sorted(n for level in counts[label] for n in level[level > 0]) == expected
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(2)
     vocabulary = [f"w{i}" for i in range(400)]
