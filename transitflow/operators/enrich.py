@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitflow.functions.clock import elapsed_minutes, render_clock, repair_clock, with_clock_minutes
+from transitflow.functions.joins import sent_if_small
 from transitflow.functions.labels import OFF_PEAK, PEAK, delay_category
 
 
@@ -63,7 +64,7 @@ def with_peak_label(
     Below the mean is off-peak; otherwise, including NULL loads and groups
     without any load, the row is peak. With ``by`` empty the mean is a scalar
     subquery computed once. With ``by`` it is a grouped mean joined back on
-    the keys; Spark broadcasts it if its measured size allows.
+    the keys, without a shuffle of the rows unless there are very many groups.
     """
     p = F.col(passengers)
     if not by:
@@ -71,7 +72,7 @@ def with_peak_label(
         return df.withColumn(out, F.when(p < mean, OFF_PEAK).otherwise(PEAK))
     keys = list(by)
     means = df.groupBy(*keys).agg(F.avg(p).alias("__mean_load"))
-    labelled = df.join(means, keys, "left")
+    labelled = df.join(sent_if_small(means), keys, "left")
     label = F.when(p < F.col("__mean_load"), OFF_PEAK).otherwise(PEAK)
     return labelled.withColumn(out, label).select(*df.columns, out)
 
