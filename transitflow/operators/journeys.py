@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitflow.functions.clock import elapsed_minutes, with_clock_minutes
+from transitflow.functions.joins import sent_if_small
 from transitflow.sources.workspace import ensure_checkpoint_dir
 
 
@@ -25,22 +26,27 @@ def timetable(trips: DataFrame, start_minute: int) -> DataFrame:
     )
 
 
+def onward(connections: DataFrame, reached: DataFrame) -> DataFrame:
+    """``(Date, station, at)``: the earliest arrivals by one more connection from stations ``reached``."""
+    taken = connections.join(sent_if_small(reached), ["Date", "station"]).where("leaves >= at")
+    return taken.groupBy("Date", F.col("reaches").alias("station")).agg(F.min("arrives").alias("at"))
+
+
 def earliest_arrivals(trips: DataFrame, hub: str, start_minute: int) -> DataFrame:
     """``(Date, station, arrival_minute)`` for every station that a passenger at ``hub`` can reach on each day.
 
     A round takes the stations whose arrival improved in the one before, follows
     all connections that leave them later or in the same minute, and keeps what
-    improves again. So a round only costs as much as changed, and the rounds end
-    when no further change of trains helps. Minutes count from midnight of the
-    date and can pass 1,440.
+    improves again. The few stations that improved are sent to the connections,
+    which stay where they are, and the rounds end when no further change of trains
+    helps. Minutes count from midnight of the date and can pass 1,440.
     """
     ensure_checkpoint_dir(trips.sparkSession)
     connections = timetable(trips, start_minute).checkpoint()
     improved = connections.where(F.col("station") == hub).select("Date", "station", F.lit(start_minute).alias("at")).distinct().checkpoint()
     found = [improved]
     while not improved.isEmpty():
-        reached = improved.join(connections, ["Date", "station"]).where("leaves >= at")
-        reached = reached.groupBy("Date", F.col("reaches").alias("station")).agg(F.min("arrives").alias("at"))
+        reached = onward(connections, improved)
         known = _earliest(found).select("Date", "station", F.col("at").alias("known"))
         better = F.col("known").isNull() | (F.col("at") < F.col("known"))
         improved = reached.join(known, ["Date", "station"], "left").where(better).drop("known").checkpoint()
