@@ -30,3 +30,10 @@ def test_connections_stay_in_place_when_few_stations_improved(spark, capsys):
         assert [tuple(r) for r in found.collect()] == [("d", "B", 510)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
+def test_repeated_rows_meet_before_they_are_dropped(spark, capsys):
+    found = quality.dedupe_rows(spark.createDataFrame([TRIP, TRIP], TRIP_SCHEMA))
+    plan = _plan(found, capsys)
+    assert plan.rindex("Aggregate") < plan.rindex("Exchange")
+    assert [tuple(r) for r in found.collect()] == [TRIP]
