@@ -37,3 +37,10 @@ def test_repeated_rows_meet_before_they_are_dropped(spark, capsys):
     plan = _plan(found, capsys)
     assert plan.rindex("Aggregate") < plan.rindex("Exchange")
     assert [tuple(r) for r in found.collect()] == [TRIP]
+
+
+def test_station_hours_meet_before_they_are_counted(spark, capsys):
+    found = reports.delay_propagation(spark.createDataFrame([TRIP, TRIP], TRIP_SCHEMA))
+    plan = _plan(found, capsys)
+    assert plan.rindex("Aggregate") < plan.rindex("Exchange")
+    assert [tuple(r) for r in found.collect()] == [("A", 0, None, 1, 1.0)]

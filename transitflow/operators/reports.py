@@ -574,23 +574,26 @@ def delay_propagation(trips: DataFrame, late_after: int = 10) -> DataFrame:
     Hours are absolute (date and clock hour; an arrival past midnight falls
     in the next day). A departure hour "follows a late arrival" when some
     trip arrived at the station more than ``late_after`` minutes late in the
-    hour before. Arrivals and departures are aggregated per (station, hour)
-    and joined once, so no trips are paired.
+    hour before. Late arrivals and departures are counted together per (station,
+    hour), so no trips are paired. They are brought together by these two first,
+    as there are too many hours for each reading task to hold those it meets.
     """
     t = with_clock_minutes(trips).where(F.col("Date").isNotNull() & F.col("Delay").isNotNull())
     day_hours = F.unix_date("Date").cast("bigint") * 24
-    late_arrivals = (
-        t.where(_nonnull("ArrivalStation", "arr_min") & (F.col("Delay") > late_after))
-        .groupBy(F.col("ArrivalStation").alias("station"), (day_hours + F.floor(F.col("arr_min") / 60) + 1).alias("k"))
-        .agg(_count().alias("late_arrivals"))
-    )
-    departures = (
-        t.where(_nonnull("DepartureStation", "dep_min"))
-        .groupBy(F.col("DepartureStation").alias("station"), (day_hours + F.floor(F.col("dep_min") / 60)).alias("k"))
-        .agg(_count().alias("departures"), F.count_if(F.col("Delay") > late_after).alias("late_departures"))
-    )
-    hours = departures.join(late_arrivals, ["station", "k"], "left")
-    after_late = F.col("late_arrivals").isNotNull()
+    late = F.col("Delay") > late_after
+
+    def event(station: str, hour: Column, departs: bool) -> Column:
+        return F.struct(F.col(station).alias("station"), (day_hours + hour).alias("k"), F.lit(departs).alias("departs"), late.alias("late"))
+
+    arrival = F.when(_nonnull("ArrivalStation", "arr_min") & late, event("ArrivalStation", F.floor(F.col("arr_min") / 60) + 1, False))
+    departure = F.when(_nonnull("DepartureStation", "dep_min"), event("DepartureStation", F.floor(F.col("dep_min") / 60), True))
+    events = t.select(F.inline(F.array_compact(F.array(arrival, departure))))
+    hours = events.repartition("station", "k").groupBy("station", "k").agg(
+        F.count_if(~F.col("departs")).alias("late_arrivals"),
+        F.count_if("departs").alias("departures"),
+        F.count_if(F.col("departs") & F.col("late")).alias("late_departures"),
+    ).where("departures > 0")
+    after_late = F.col("late_arrivals") > 0
     out = hours.groupBy("station").agg(
         F.count_if(after_late).alias("hours_after_late"),
         F.sum(F.when(after_late, F.col("late_departures"))).alias("_ld_after"),
