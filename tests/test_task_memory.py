@@ -44,3 +44,9 @@ def test_station_hours_meet_before_they_are_counted(spark, capsys):
     plan = _plan(found, capsys)
     assert plan.rindex("Aggregate") < plan.rindex("Exchange")
     assert [tuple(r) for r in found.collect()] == [("A", 0, None, 1, 1.0)]
+
+
+def test_repeated_trips_meet_before_weekly_sums(spark, capsys):
+    found = ridership.weekly_passengers(spark.createDataFrame([TRIP, TRIP], TRIP_SCHEMA), dt.date(2024, 1, 1), 1)
+    assert "REPARTITION_BY_COL" in _plan(found, capsys)
+    assert [tuple(r) for r in found.collect()] == [("Route_1", [5])]
