@@ -50,3 +50,13 @@ def test_repeated_trips_meet_before_weekly_sums(spark, capsys):
     found = ridership.weekly_passengers(spark.createDataFrame([TRIP, TRIP], TRIP_SCHEMA), dt.date(2024, 1, 1), 1)
     assert "REPARTITION_BY_COL" in _plan(found, capsys)
     assert [tuple(r) for r in found.collect()] == [("Route_1", [5])]
+
+
+def test_checked_rows_are_written_without_sorting_them(spark, scratch, monkeypatch):
+    bad = (*TRIP[:3], None, *TRIP[4:])
+    spark.createDataFrame([TRIP, bad, bad], TRIP_SCHEMA).write.parquet(scratch + "/trip_records.parquet")
+    parted = []
+    # Spark sorts what is written by the columns of partitionBy.
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda writer, *columns: parted.append(columns) or writer)
+    found = validate_trip_rows(spark, scratch).collect()
+    assert [(tuple(r)[:-1], r.reasons) for r in found] == [(bad, ["route_null"])] * 2 and not parted

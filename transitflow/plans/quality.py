@@ -34,14 +34,15 @@ SELECT * FROM r WHERE len(reasons) > 0
 def validate_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every raw trip against the row rules; clean and quarantined rows go to separate outputs.
 
-    One pass writes both outputs as the partitions ``quality=clean`` and
-    ``quality=quarantine`` of one folder; the quarantined rows, with the
-    names of the rules they break, are returned as read back.
+    The outputs are the partitions ``quality=clean`` and ``quality=quarantine`` of
+    one folder; the quarantined rows, with the names of the rules they break, are
+    returned as read back. Each is written by a pass of its own: to part them in
+    one, Spark would have every task sort all its rows first.
     """
     out = run_folder(spark, "validate_trip_rows") + "/checked"
     flagged = Q.with_reasons(tables.trip_records(spark, data_dir))
-    quality = F.when(Q.is_clean(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    flagged.withColumn("quality", quality).write.mode("overwrite").partitionBy("quality").parquet(out)
+    flagged.where(Q.is_clean()).write.parquet(out + "/quality=clean")
+    flagged.where(~Q.is_clean()).write.parquet(out + "/quality=quarantine")
     # With every row clean, or none at all, the schema still makes an empty result.
     written = spark.read.schema(flagged.schema.add("quality", "string")).parquet(out)
     return written.where(F.col("quality") == "quarantine").select(*TRIP_COLUMNS, "reasons")
