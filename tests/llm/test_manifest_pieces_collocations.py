@@ -103,6 +103,15 @@ def test_agenda_segments_like_the_library(coder):
         assert coder.word_ids(normal) == coder.processor.encode(word), word
 
 
+def test_short_and_long_words_share_one_order_of_merges(coder):
+    rng = random.Random(4)
+    words = ["".join(rng.choice("aeinrstlo▁é日") for _ in range(n)) for n in range(1, 160) for _ in range(5)]
+    words += [letter * n for letter in "ae." for n in (2, 99, 100, 101)] + ["ab" * 50, "ab" * 51]
+    coder.processor
+    for word in words:
+        assert coder._segment_listed(word) == coder._segment_heaped(word) == coder.segment(word), word
+
+
 def test_documents_are_coded_like_the_library(spark, coder, documents, data_dir):
     found = {r.doc_id: tuple(r[1:]) for r in queries.code_documents(spark, data_dir).collect()}
     for doc_id, *_, text in documents:
